@@ -89,11 +89,10 @@ def conform_errors(bound: DataFrame) -> DataFrame:
         c = F.col(name)
         checks.append(F.struct(F.lit(header_of[name]).alias("column_name"), c.alias("value"),
                                F.when(F.length(c) > limit, "too_long").alias("reason")))
-    exploded = bound.select("file_name", "downloaded_at", "row_no",
-                            F.explode(F.array(*checks)).alias("check"))
+    ids = [c for c in ("file_name", "downloaded_at", "row_no") if c in bound.columns]
+    exploded = bound.select(*ids, F.explode(F.array(*checks)).alias("check"))
     return (exploded.where(F.col("check.reason").isNotNull())
-            .select("file_name", "downloaded_at", "row_no", "check.column_name",
-                    "check.value", "check.reason"))
+            .select(*ids, "check.column_name", "check.value", "check.reason"))
 
 
 def rejected_files(errors: DataFrame) -> DataFrame:
