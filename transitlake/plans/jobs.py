@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from transitlake import schemas
+from transitlake.schemas import table_schema
 from transitlake.functions import instant_to_wall
 from transitlake.functions.timefmt import LOCAL_ZONE
 from transitlake.operators import catalog as cat
@@ -28,7 +29,7 @@ from transitlake.sources import read_input
 
 Transform = Callable[[DataFrame], DataFrame]
 
-PROCESSED_LOG = StructType.fromDDL(
+PROCESSED_LOG = table_schema(
     "nome_arquivo string, object_key string, captured_at timestamp, reason string")
 HOUR_PARTITIONS = ("ano", "mes", "dia", "hora")
 DAY_PARTITIONS = ("ano", "mes", "dia")
@@ -144,10 +145,10 @@ def run_predictions_job(spark: SparkSession, replies: DataFrame, lake: Lake,
     raw_path = lake.path("raw", "previsao_linha")
     write_overwrite(landed.repartition("object_key"), raw_path, DAY_PARTITIONS)
 
-    raw_schema = StructType.fromDDL("object_key string, run_at timestamp, codigo_linha int, "
+    raw_schema = table_schema("object_key string, run_at timestamp, codigo_linha int, "
                                     "fetch_id bigint, body string")
     log_path = lake.path("trusted", "predictions_processed")
-    done = read_parquet_or_empty(spark, log_path, StructType.fromDDL("nome_arquivo string"))
+    done = read_parquet_or_empty(spark, log_path, table_schema("nome_arquivo string"))
     raw = (spark.read.schema(_with_parts(raw_schema, DAY_PARTITIONS)).parquet(raw_path)
            .withColumn("nome_arquivo", pred.run_file_name(F.col("run_at")))
            .join(done, "nome_arquivo", "left_anti"))
@@ -177,10 +178,10 @@ def predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- catalogues (full refresh) ------------------------------------------------
 
-LINES_RAW = StructType.fromDDL(
+LINES_RAW = table_schema(
     "cl int, lc boolean, lt string, sl int, tl string, tp string, ts string")
-STOPS_RAW = StructType.fromDDL("cp int, np string, ed string, py double, px double")
-ROUTE_STOPS_RAW = StructType.fromDDL(
+STOPS_RAW = table_schema("cp int, np string, ed string, py double, px double")
+ROUTE_STOPS_RAW = table_schema(
     "codigo_linha int, sentido int, codigo_parada int, nome_parada string, endereco string, "
     "latitude double, longitude double")
 
@@ -265,7 +266,7 @@ def route_stops_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- ridership ----------------------------------------------------------------
 
-RIDERSHIP_RAW = StructType.fromDDL(
+RIDERSHIP_RAW = table_schema(
     "file_name string, row_no int, data string, grupo string, lote string, empresa string, "
     "linha string, passageiros_pagantes string, passageiros_com_gratuidade string, "
     "tot_passageiros_transportados string")

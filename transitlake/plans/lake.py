@@ -67,7 +67,8 @@ def write_append(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -
 def land_csv(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Replace a headed raw CSV layer; quotes are escaped by doubling them."""
     writer = (df.write.mode("overwrite").option("header", True)
-              .option("quote", '"').option("escape", '"'))
+              .option("quote", '"').option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
@@ -81,6 +82,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """
     return (spark.read.schema(schema).option("header", True).option("quote", '"')
             .option("escape", '"').option("multiLine", True).option("enforceSchema", False)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))
 
 
@@ -105,7 +107,7 @@ class ServingTable:
             empty.write.mode("overwrite").partitionBy(self.LOAD).parquet(self.path)
 
     def _stored(self) -> DataFrame:
-        schema = StructType(self.schema.fields).add(self.LOAD, "string")
+        schema = StructType(list(self.schema.fields)).add(self.LOAD, "string")
         return self.spark.read.schema(schema).parquet(self.path)
 
     def read(self) -> DataFrame:

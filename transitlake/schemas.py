@@ -6,31 +6,49 @@ only the named columns and a drifting file cannot change a job's types.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (ArrayType, BooleanType, DataType, DateType, DecimalType,
+                               DoubleType, IntegerType, LongType, StringType, StructField,
+                               StructType, TimestampNTZType, TimestampType)
+
+_FLAT_TYPES: dict[str, DataType] = {
+    "string": StringType(), "int": IntegerType(), "bigint": LongType(),
+    "boolean": BooleanType(), "double": DoubleType(), "date": DateType(),
+    "timestamp": TimestampType(), "timestamp_ntz": TimestampNTZType(),
+    "decimal(12,6)": DecimalType(12, 6), "array<string>": ArrayType(StringType()),
+}
+
+
+def table_schema(columns: str) -> StructType:
+    """A flat schema from ``"name type, name type"``; no session needed at import."""
+    fields = []
+    for part in columns.split(","):
+        name, kind = part.split()
+        fields.append(StructField(name, _FLAT_TYPES[kind], True))
+    return StructType(fields)
 
 # Landed inputs, one table each.
-POSITION_DOCS = StructType.fromDDL(
+POSITION_DOCS = table_schema(
     "object_key string, captured_at timestamp, arrived_at timestamp, body string")
-SERVED_POSITIONS = StructType.fromDDL(
+SERVED_POSITIONS = table_schema(
     "horario_referencia string, letreiro_completo string, codigo_linha int, "
     "sentido_operacao int, letreiro_destino string, letreiro_origem string, "
     "quantidade_veiculos int, prefixo_veiculo int, acessivel boolean, "
     "horario_localizacao timestamp_ntz, latitude_veiculo double, longitude_veiculo double, "
     "nome_arquivo string")
-PREDICTION_REPLIES = StructType.fromDDL(
+PREDICTION_REPLIES = table_schema(
     "fetch_id bigint, run_at timestamp, codigo_linha int, attempt int, requested_at timestamp, "
     "status int, error string, body string")
-LINE_SEARCH_REPLIES = StructType.fromDDL(
+LINE_SEARCH_REPLIES = table_schema(
     "reply_id bigint, sweep_started_at timestamp, swept_at timestamp, term string, "
     "status int, body string")
 STOP_SEARCH_REPLIES = LINE_SEARCH_REPLIES
-ROUTE_STOP_REPLIES = StructType.fromDDL(
+ROUTE_STOP_REPLIES = table_schema(
     "fetch_id bigint, sweep_started_at timestamp, fetched_at timestamp, codigo_linha int, "
     "sentido int, status int, body string")
-RIDERSHIP_SHEET_ROWS = StructType.fromDDL(
+RIDERSHIP_SHEET_ROWS = table_schema(
     "file_name string, downloaded_at timestamp, row_no int, cells array<string>")
-GTFS_FILES = StructType.fromDDL("file_name string, body string")
-TODO_REPLIES = StructType.fromDDL(
+GTFS_FILES = table_schema("file_name string, body string")
+TODO_REPLIES = table_schema(
     "reply_id bigint, url string, fetched_at timestamp, status int, body string")
 
 INPUTS = {
@@ -66,19 +84,19 @@ STOP_RECORD_JSON = "struct<cp:int, np:string, ed:string, py:double, px:double>"
 
 # Serving tables, columns in serving order.
 POSITIONS_COLUMNS = [f.name for f in SERVED_POSITIONS.fields]
-PREDICTIONS = StructType.fromDDL(
+PREDICTIONS = table_schema(
     "codigo_linha int, codigo_parada int, nome_parada string, latitude_parada double, "
     "longitude_parada double, prefixo_veiculo int, horario_chegada string, acessivel boolean, "
     "horario_localizacao timestamp_ntz, latitude_veiculo double, longitude_veiculo double, "
     "nome_arquivo string")
 PREDICTIONS_COLUMNS = [f.name for f in PREDICTIONS.fields]
-LINES = StructType.fromDDL("codigo_linha int, circular boolean, sentido int, letreiro string")
-STOPS = StructType.fromDDL(
+LINES = table_schema("codigo_linha int, circular boolean, sentido int, letreiro string")
+STOPS = table_schema(
     "codigo_parada int, nome_parada string, endereco_parada string, latitude double, "
     "longitude double")
-ROUTE_STOPS = StructType.fromDDL(
+ROUTE_STOPS = table_schema(
     "codigo_linha int, codigo_parada int, nome_parada string, latitude double, longitude double")
-RIDERSHIP = StructType.fromDDL(
+RIDERSHIP = table_schema(
     "data date, grupo string, lote string, empresa string, linha string, passpag int, "
     "passgra int, passtot int, letreiro string, nome_arquivo string")
-TODOS = StructType.fromDDL("id bigint, title string")
+TODOS = table_schema("id bigint, title string")

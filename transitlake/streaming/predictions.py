@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from transitlake import schemas
+from transitlake.schemas import table_schema
 from transitlake.operators import predictions as pred
 from transitlake.plans.jobs import DAY_PARTITIONS, _local_parts
 from transitlake.plans.lake import Lake, path_exists
@@ -21,7 +22,7 @@ from transitlake.sources import read_input
 from transitlake.streaming.positions import _batches, _trigger
 from transitlake.streaming.replay import replay
 
-ATTEMPT_LOG = StructType.fromDDL(
+ATTEMPT_LOG = table_schema(
     "fetch_id bigint, run_at timestamp, codigo_linha int, attempt int, status int")
 VERSIONED_ROWS = StructType(list(schemas.PREDICTIONS.fields)).add("fetch_id", "long")
 
