@@ -110,3 +110,14 @@ def stop_catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     both = ops.two_latest_sweeps(_stops(spark, data_dir))
     rows = ops.stop_rows(both, keep=("side",)).drop(ops.SWEEP)
     return ops.catalog_changes(rows, "codigo_parada")
+
+
+# DuckDB statement over the landed table, stating what the report returns.
+ROUTE_STOP_FAILURES_SQL = """
+SELECT fetch_id, codigo_linha, sentido, fetched_at, status,
+       CASE WHEN status IS DISTINCT FROM 200 THEN 'http_status' ELSE 'bad_body' END AS reason
+FROM route_stop_replies
+WHERE sweep_started_at = (SELECT max(sweep_started_at) FROM route_stop_replies)
+  AND (status IS DISTINCT FROM 200
+       OR NOT coalesce(json_valid(body) AND json_type(body) = 'ARRAY', false))
+"""

@@ -84,3 +84,21 @@ def loaded_file_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.col("s") != F.col("r")).alias("differs"))
     present = served_here.select("nome_arquivo").distinct()
     return per_file.join(present, "nome_arquivo", "left_semi")
+
+
+# DuckDB statements over the landed tables, stating what the reports return.
+LATE_ARRIVALS_SQL = """
+SELECT DISTINCT object_key, captured_at, arrived_at,
+       (epoch_us(arrived_at) - epoch_us(captured_at)) // 1000000 AS lag_seconds
+FROM position_docs
+WHERE epoch_us(arrived_at) - epoch_us(captured_at) > 3600000000
+"""
+
+UNLOADED_FILES_SQL = """
+SELECT regexp_replace(regexp_extract(object_key, '[^/]*$'), '\\.json$', '.parquet') AS nome_arquivo,
+       min(arrived_at) AS first_arrived_at, CAST(count(DISTINCT captured_at) AS INTEGER) AS versions
+FROM position_docs
+WHERE regexp_replace(regexp_extract(object_key, '[^/]*$'), '\\.json$', '.parquet')
+      NOT IN (SELECT nome_arquivo FROM served_positions)
+GROUP BY 1
+"""

@@ -40,3 +40,13 @@ def predictions_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_arrival_per_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-bus board: soonest arrival per run and stop."""
     return ops.next_arrivals(predictions_flatten(spark, data_dir))
+
+
+# DuckDB statement over the landed table, stating what the report returns.
+RETRY_OUTCOMES_SQL = """
+SELECT run_at, codigo_linha, CAST(count(*) AS INTEGER) AS attempts,
+       coalesce(bool_or(status = 200), false) AS succeeded,
+       arg_max_null(status, attempt) AS final_status, arg_max_null(error, attempt) AS last_error,
+       min(requested_at) AS first_requested_at, max(requested_at) AS last_requested_at
+FROM prediction_replies GROUP BY run_at, codigo_linha
+"""

@@ -61,3 +61,19 @@ def ridership_expected_files(spark: SparkSession, data_dir: str, year: int = 202
     return (expected.join(present, "file_name", "left")
             .select("ano", "mes", "file_name", url_spaces(F.col("file_name")).alias("url_name"),
                     F.coalesce("present", F.lit(False)).alias("present")))
+
+
+# DuckDB statement over the landed table, stating what the report returns.
+FILE_NAMES_SQL = """
+SELECT file_name,
+       CASE WHEN regexp_full_match(file_name, 'Consolidado (\\d{2})-([^-]+)-(\\d{4})\\.xls')
+            THEN CAST(regexp_extract(file_name, '-(\\d{4})\\.xls$', 1) AS INTEGER) END AS ano,
+       CASE WHEN regexp_full_match(file_name, 'Consolidado (\\d{2})-([^-]+)-(\\d{4})\\.xls')
+            THEN CAST(regexp_extract(file_name, '^Consolidado (\\d{2})-', 1) AS INTEGER) END AS mes,
+       CASE WHEN regexp_full_match(file_name, 'Consolidado (\\d{2})-([^-]+)-(\\d{4})\\.xls')
+            THEN regexp_extract(file_name, '^Consolidado \\d{2}-([^-]+)-', 1) END AS month_name,
+       regexp_replace(file_name, '\\.xls$', '.parquet') AS nome_arquivo,
+       CAST(count(DISTINCT downloaded_at) AS INTEGER) AS downloads,
+       max(downloaded_at) AS latest_download
+FROM ridership_sheet_rows GROUP BY file_name
+"""

@@ -45,3 +45,41 @@ def accessible_fleet_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_fix_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of rows per line whose GPS fix is over ten minutes older than the poll."""
     return ops.stale_fix_share(_served(spark, data_dir))
+
+
+# DuckDB statements over the landed tables, stating what the reports return.
+DUPLICATE_ROWS_SQL = """
+SELECT horario_referencia, letreiro_completo, codigo_linha, sentido_operacao, letreiro_destino,
+       letreiro_origem, quantidade_veiculos, prefixo_veiculo, acessivel, horario_localizacao,
+       latitude_veiculo, longitude_veiculo, nome_arquivo, count(*) AS copies
+FROM served_positions GROUP BY ALL HAVING count(*) > 1
+"""
+
+FILE_SUMMARY_SQL = """
+SELECT nome_arquivo, count(*) AS rows, count(DISTINCT prefixo_veiculo) AS vehicles,
+       count(DISTINCT codigo_linha) AS lines,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM served_positions s
+                   WHERE s.nome_arquivo = p.nome_arquivo)) AS repeated_rows,
+       count(*) FILTER (WHERE latitude_veiculo IS NULL OR longitude_veiculo IS NULL)
+           AS null_coordinates
+FROM served_positions p GROUP BY nome_arquivo
+"""
+
+FLEET_PER_LINE_DAY_SQL = """
+WITH d AS (
+  SELECT *, CAST(try_strptime(regexp_extract(nome_arquivo, '(\\d{8}_\\d{4})', 1), '%Y%m%d_%H%M')
+                 AS DATE) AS service_date
+  FROM served_positions)
+SELECT service_date, codigo_linha, sentido_operacao, count(DISTINCT prefixo_veiculo) AS vehicles,
+       count(DISTINCT nome_arquivo) AS snapshots, count(*) AS rows
+FROM d WHERE service_date IS NOT NULL GROUP BY ALL
+"""
+
+ACCESSIBLE_FLEET_SQL = """
+SELECT codigo_linha, count(DISTINCT prefixo_veiculo) AS vehicles,
+       count(DISTINCT prefixo_veiculo) FILTER (WHERE acessivel) AS accessible_vehicles,
+       CASE WHEN count(DISTINCT prefixo_veiculo) > 0 THEN
+         (count(DISTINCT prefixo_veiculo) FILTER (WHERE acessivel))::DOUBLE
+         / count(DISTINCT prefixo_veiculo) END AS accessible_share
+FROM served_positions WHERE codigo_linha IS NOT NULL GROUP BY codigo_linha
+"""
