@@ -79,3 +79,12 @@ def test_approx_distinct_within_five_percent(spark):
         spark.createDataFrame(rows, schemas.SERVED_POSITIONS)).collect()
     assert abs(out[0]["vehicles_approx"] - 5000) / 5000 <= 0.05
     assert out[0]["rows"] == 5000
+
+
+def test_latest_position_tie_breaks(spark):
+    t = datetime(2024, 11, 1, 3, 5)
+    rows = [row(9, 5, ts=t, name=F1), row(9, 4, ts=t, name=F1), row(9, None, ts=t, name=F1),
+            row(9, 1, ts=t, name="a.parquet"), row(9, 3, ts=datetime(2024, 11, 1, 3, 0))]
+    out = ops.latest_positions(spark.createDataFrame(rows, schemas.SERVED_POSITIONS)).collect()
+    assert [(r["codigo_linha"], r["nome_arquivo"], r["horario_localizacao"]) for r in out] == [
+        (4, F1, t)]

@@ -42,25 +42,31 @@ def latest_positions(served: DataFrame) -> DataFrame:
 
     Greatest fix time wins; ties go to the greatest file name, then the
     smallest line, direction, latitude and longitude with nulls last.  The
-    choice is one ``max`` over a struct, combinable map-side.
+    latest time per bus is a hash aggregate over two fixed-width columns; only
+    rows at that time go on to the struct tie-break, so the sort-based step
+    sees a small fraction of the table.
     """
     def smallest_first(c: str):
         return F.struct(F.col(c).isNotNull().alias("present"),
                         (-F.col(c).cast("double")).alias("neg"))
+    rows = served.where(F.col("prefixo_veiculo").isNotNull()
+                        & F.col("horario_localizacao").isNotNull())
+    latest = rows.groupBy("prefixo_veiculo").agg(
+        F.max("horario_localizacao").alias("horario_localizacao"))
+    at_latest = rows.join(latest, ["prefixo_veiculo", "horario_localizacao"], "left_semi")
     key = F.struct(
-        F.col("horario_localizacao").alias("t"), F.col("nome_arquivo").alias("f"),
+        F.col("nome_arquivo").alias("f"),
         smallest_first("codigo_linha").alias("l"), smallest_first("sentido_operacao").alias("s"),
         smallest_first("latitude_veiculo").alias("y"),
         smallest_first("longitude_veiculo").alias("x"),
         F.struct("codigo_linha", "sentido_operacao", "latitude_veiculo",
                  "longitude_veiculo").alias("row"))
-    rows = served.where(F.col("prefixo_veiculo").isNotNull()
-                        & F.col("horario_localizacao").isNotNull())
-    return (rows.groupBy("prefixo_veiculo").agg(F.max(key).alias("best"))
+    return (at_latest.groupBy("prefixo_veiculo", "horario_localizacao")
+            .agg(F.max(key).alias("best"))
             .select("prefixo_veiculo",
                     F.col("best.row.codigo_linha").alias("codigo_linha"),
                     F.col("best.row.sentido_operacao").alias("sentido_operacao"),
-                    F.col("best.t").alias("horario_localizacao"),
+                    "horario_localizacao",
                     F.col("best.row.latitude_veiculo").alias("latitude_veiculo"),
                     F.col("best.row.longitude_veiculo").alias("longitude_veiculo"),
                     F.col("best.f").alias("nome_arquivo")))
