@@ -60,3 +60,18 @@ def test_serving_stream_equals_job(spark, small_dir):
 def test_predictions_stream_equals_batch(spark, small_dir):
     out = prstream.predictions_stream(spark, small_dir, waves=3)
     assert same_rows(out, predictions.predictions_flatten(spark, small_dir))
+
+
+def test_landing_round_trip_keeps_text_and_instants(spark, small_dir):
+    from transitlake.operators import positions as pops
+    docs = read_input(spark, small_dir, "position_docs")
+    landed = positions.position_landing(spark, small_dir)
+    assert same_rows(landed, pops.landed_objects(docs))
+
+
+def test_gtfs_job_writes_table(spark, small_dir):
+    from transitlake.operators import gtfs as gops
+    from transitlake.plans import gtfs
+    files = read_input(spark, small_dir, "gtfs_files")
+    direct = gops.calendar(gops.feed_records(files.where("file_name = 'calendar.txt'")))
+    assert same_rows(gtfs.gtfs_calendar_job(spark, small_dir), direct)

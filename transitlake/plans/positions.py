@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from transitlake import schemas
 from transitlake.operators import positions as ops
+from transitlake.plans.lake import Lake
+from transitlake.schemas import table_schema
 from transitlake.sources import read_input
 
 
@@ -35,9 +37,33 @@ def vehicle_count_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.vehicle_count_mismatch(current_documents(spark, data_dir))
 
 
+# Instants in landed JSON keep their microseconds and carry their offset.
+MICROS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+LANDED_SCHEMA = table_schema(
+    "object_key string, captured_at timestamp, body string, ano string, mes string, "
+    "dia string, hora string")
+
+
+def land_snapshots(spark: SparkSession, docs: DataFrame, raw_path: str) -> DataFrame:
+    """Land snapshots as JSON lines under ano/mes/dia/hora; return what was landed.
+
+    Bodies are stored as a text field, so the document text stays exactly as
+    received, explicit nulls included.  Partitions present in this write are
+    replaced, so a later capture of the same minute replaces the earlier object.
+    """
+    landed = ops.landed_objects(docs)
+    (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("timestampFormat", MICROS_FORMAT)
+     .partitionBy("ano", "mes", "dia", "hora").json(raw_path))
+    back = spark.read.schema(LANDED_SCHEMA).option("timestampFormat", MICROS_FORMAT).json(raw_path)
+    return back.select("object_key", "ano", "mes", "dia", "hora", "captured_at", "body")
+
+
 def position_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landing key and partitions of each snapshot; the later write in a minute wins."""
-    return ops.landed_objects(read_input(spark, data_dir, "position_docs"))
+    """Land each snapshot under its capture-time key; the later write in a minute wins."""
+    lake = Lake.fresh(spark, "position-landing")
+    return land_snapshots(spark, read_input(spark, data_dir, "position_docs"),
+                          lake.path("raw", "veiculos-posicao"))
 
 
 def raw_key_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
