@@ -124,3 +124,10 @@ def test_late_arrivals(spark):
                                schemas.POSITION_DOCS)
     out = ops.late_arrivals(df).collect()
     assert [(r["object_key"], r["lag_seconds"]) for r in out] == [("a", 7200)]
+
+
+def test_row_identity_path_matches_distinct_path(spark, small_dir):
+    from transitlake.sources import read_input
+    with_id = ops.latest_versions(read_input(spark, small_dir, "position_docs", with_row_id=True))
+    without = ops.latest_versions(read_input(spark, small_dir, "position_docs"))
+    assert rows_of(with_id) == rows_of(without)

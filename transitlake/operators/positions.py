@@ -25,15 +25,22 @@ DOC_REASONS = ("bad_json", "missing_hr", "missing_l", "bad_line")
 
 
 def latest_versions(docs: DataFrame, key: str = "object_key",
-                    version: str = "captured_at") -> DataFrame:
-    """Keep, per key, the rows of its latest version; exact copies once.
-
-    The latest version is found on the two small key columns (partial
-    aggregation absorbs a hot key), then the bodies are semi-joined against
-    it.  AQE turns that join into a broadcast when the key table is measured
-    small and keeps a shuffle join otherwise.  The final ``distinct`` reuses
-    the join's partitioning on (key, version), so bodies move at most once.
+                    version: str = "captured_at", row_id: str = "source_row") -> DataFrame:
+    """Keep, per key, the row of its latest version; exact copies once.
+
+    When ``docs`` carries a physical row identity (``row_id``), the winner is
+    one row id per key, chosen on small columns with partial aggregation, and
+    the bodies are semi-joined to it: no body is compared, and when AQE
+    measures the winner table small the join is a broadcast, so bodies do not
+    move at all.  Without a row id, the latest version is found on the key
+    columns and copies are removed with a ``distinct`` that reuses the join's
+    partitioning, so bodies move at most once.
     """
+    if row_id in docs.columns:
+        winners = (docs.groupBy(key)
+                   .agg(F.max(F.struct(version, row_id)).alias("_w"))
+                   .select(F.col(f"_w.{row_id}").alias(row_id)))
+        return docs.join(winners, row_id, "left_semi").drop(row_id)
     latest = docs.groupBy(key).agg(F.max(version).alias(version))
     return docs.join(latest, [key, version], "left_semi").distinct()
 

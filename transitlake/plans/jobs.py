@@ -100,7 +100,7 @@ def run_positions_job(spark: SparkSession, docs: DataFrame, lake: Lake,
 
 def positions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load new position snapshots on top of the existing serving table, once per file."""
-    return run_positions_job(spark, read_input(spark, data_dir, "position_docs"),
+    return run_positions_job(spark, read_input(spark, data_dir, "position_docs", with_row_id=True),
                              Lake.fresh(spark, "positions-job"),
                              prior_served=read_input(spark, data_dir, "served_positions"))
 
@@ -118,7 +118,7 @@ def replace_files(served: DataFrame, rows: DataFrame, key: str = "nome_arquivo")
 
 def positions_upsert_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table after replacing each re-flattened file's rows."""
-    docs = pos.latest_versions(read_input(spark, data_dir, "position_docs"))
+    docs = pos.latest_versions(read_input(spark, data_dir, "position_docs", with_row_id=True))
     return replace_files(read_input(spark, data_dir, "served_positions"),
                          pos.flatten_documents(docs))
 

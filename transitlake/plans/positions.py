@@ -14,7 +14,7 @@ from transitlake.sources import read_input
 
 def current_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest version of every raw position object, exact copies once."""
-    return ops.latest_versions(read_input(spark, data_dir, "position_docs"))
+    return ops.latest_versions(read_input(spark, data_dir, "position_docs", with_row_id=True))
 
 
 def positions_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
