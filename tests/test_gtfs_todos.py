@@ -5,7 +5,7 @@ from datetime import datetime, timezone
 
 from transitlake import schemas
 from transitlake.operators import gtfs, todos
-from tests.conftest import rows_of, sort_rows
+from tests.conftest import rows_of
 
 HEADER = '"agency_id","agency_name","agency_url","agency_timezone","agency_lang"'
 AGENCY_ROW = '"1","Consórcio ""Faneta"", Lote 2\nÔnibus","http://x.org","America/Sao_Paulo","pt"'

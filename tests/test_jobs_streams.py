@@ -8,7 +8,7 @@ from transitlake.plans.lake import Lake
 from transitlake.sources import read_input
 from transitlake.streaming import positions as pstream
 from transitlake.streaming import predictions as prstream
-from tests.conftest import rows_of, same_rows
+from tests.conftest import same_rows
 
 
 def test_positions_job_appends_once(spark, small_dir):

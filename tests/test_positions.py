@@ -101,7 +101,8 @@ def test_landing_key_and_partitions(spark):
     out = ops.landed_objects(df).collect()
     assert len(out) == 1
     assert out[0]["object_key"] == key("20241104_2310")
-    assert (out[0]["ano"], out[0]["mes"], out[0]["dia"], out[0]["hora"]) == ("2024", "11", "04", "23")
+    parts = (out[0]["ano"], out[0]["mes"], out[0]["dia"], out[0]["hora"])
+    assert parts == ("2024", "11", "04", "23")
 
 
 def test_raw_key_partitions_rejects_repeated_prefixes(spark):

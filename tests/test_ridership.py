@@ -4,7 +4,7 @@ from datetime import date, datetime, timezone
 
 from transitlake import schemas
 from transitlake.operators import ridership as ops
-from tests.conftest import rows_of, sort_rows
+from tests.conftest import rows_of
 
 D1 = datetime(2024, 2, 3, tzinfo=timezone.utc)
 D2 = datetime(2024, 4, 20, tzinfo=timezone.utc)

@@ -148,13 +148,16 @@ def parse_file_names(rows: DataFrame) -> DataFrame:
     """Year, month and month name of each file name, with its download history."""
     name = F.col("file_name")
     ok = name.rlike(FILE_NAME_PATTERN)
+
+    def part(i: int) -> Column:
+        return F.when(ok, F.regexp_extract(name, FILE_NAME_PATTERN, i))
+
     return (rows.groupBy("file_name")
             .agg(F.count_distinct("downloaded_at").cast("int").alias("downloads"),
                  F.max("downloaded_at").alias("latest_download"))
             .select("file_name",
-                    F.when(ok, F.regexp_extract(name, FILE_NAME_PATTERN, 3).cast("int")).alias("ano"),
-                    F.when(ok, F.regexp_extract(name, FILE_NAME_PATTERN, 1).cast("int")).alias("mes"),
-                    F.when(ok, F.regexp_extract(name, FILE_NAME_PATTERN, 2)).alias("month_name"),
+                    part(3).cast("int").alias("ano"), part(1).cast("int").alias("mes"),
+                    part(2).alias("month_name"),
                     replace_extension(name, ".xls", ".parquet").alias("nome_arquivo"),
                     "downloads", "latest_download"))
 

@@ -100,8 +100,8 @@ def run_positions_job(spark: SparkSession, docs: DataFrame, lake: Lake,
 
 def positions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load new position snapshots on top of the existing serving table, once per file."""
-    return run_positions_job(spark, read_input(spark, data_dir, "position_docs", with_row_id=True),
-                             Lake.fresh(spark, "positions-job"),
+    docs = read_input(spark, data_dir, "position_docs", with_row_id=True)
+    return run_positions_job(spark, docs, Lake.fresh(spark, "positions-job"),
                              prior_served=read_input(spark, data_dir, "served_positions"))
 
 
@@ -210,7 +210,8 @@ def run_lines_job(spark: SparkSession, replies: DataFrame, lake: Lake) -> DataFr
     refined = cat.refined_lines(spark.read.parquet(lake.path("trusted", "lines")))
     write_overwrite(refined, lake.path("refined", "lines"))
     table = ServingTable(spark, lake.path("serving", "lines"), schemas.LINES)
-    return table.replace_all(spark.read.schema(schemas.LINES).parquet(lake.path("refined", "lines")))
+    refreshed = spark.read.schema(schemas.LINES).parquet(lake.path("refined", "lines"))
+    return table.replace_all(refreshed)
 
 
 def lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,9 +232,11 @@ def run_stops_job(spark: SparkSession, replies: DataFrame, lake: Lake) -> DataFr
                             F.col("ed").alias("endereco_parada"), F.col("py").alias("latitude"),
                             F.col("px").alias("longitude"))
     write_overwrite(trusted, lake.path("trusted", "stops"))
-    write_overwrite(spark.read.parquet(lake.path("trusted", "stops")), lake.path("refined", "stops"))
+    write_overwrite(spark.read.parquet(lake.path("trusted", "stops")),
+                    lake.path("refined", "stops"))
     table = ServingTable(spark, lake.path("serving", "stops"), schemas.STOPS)
-    return table.replace_all(spark.read.schema(schemas.STOPS).parquet(lake.path("refined", "stops")))
+    refreshed = spark.read.schema(schemas.STOPS).parquet(lake.path("refined", "stops"))
+    return table.replace_all(refreshed)
 
 
 def stops_job(spark: SparkSession, data_dir: str) -> DataFrame:
