@@ -75,3 +75,30 @@ def test_gtfs_job_writes_table(spark, small_dir):
     files = read_input(spark, small_dir, "gtfs_files")
     direct = gops.calendar(gops.feed_records(files.where("file_name = 'calendar.txt'")))
     assert same_rows(gtfs.gtfs_calendar_job(spark, small_dir), direct)
+
+
+def test_once_and_interval_triggers_agree(spark, small_dir):
+    docs = read_input(spark, small_dir, "position_docs")
+    results = []
+    for trigger in ("once", "5 seconds"):
+        lake = Lake.fresh(spark, "test-trigger")
+        job = pstream.PositionsTrustedStream(spark, lake)
+        inbox = lake.path("inbox", "docs")
+        docs.write.parquet(inbox)
+        job.run(inbox, trigger=trigger)
+        results.append(job.current())
+    assert same_rows(results[0], results[1])
+
+
+def test_restart_does_not_repeat_rows(spark, small_dir):
+    docs = read_input(spark, small_dir, "position_docs")
+    lake = Lake.fresh(spark, "test-restart")
+    job = pstream.PositionsServingStream(spark, lake)
+    inbox = lake.path("inbox", "docs")
+    docs.write.parquet(inbox)
+    job.run(inbox)
+    first = job.appended().count()
+    job.run(inbox)
+    docs.write.mode("append").parquet(inbox)
+    job.run(inbox)
+    assert job.appended().count() == first
