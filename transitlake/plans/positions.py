@@ -128,3 +128,53 @@ WHERE regexp_replace(regexp_extract(object_key, '[^/]*$'), '\\.json$', '.parquet
       NOT IN (SELECT nome_arquivo FROM served_positions)
 GROUP BY 1
 """
+
+FLATTEN_SQL = r"""
+WITH docs AS (SELECT DISTINCT * FROM position_docs),
+current AS (
+  SELECT d.* FROM docs d
+  JOIN (SELECT object_key, max(captured_at) AS captured_at FROM docs GROUP BY object_key) w
+    USING (object_key, captured_at)),
+checked AS (
+  SELECT object_key, CASE WHEN json_valid(body) THEN body END AS body FROM current),
+valid AS (
+  SELECT object_key, body, from_json(json_extract(body, '$.l'), '["json"]') AS lines
+  FROM checked
+  WHERE coalesce(json_type(body) = 'OBJECT', false)
+    AND coalesce(list_contains(json_keys(CASE WHEN json_type(body) = 'OBJECT' THEN body END),
+                               'hr'), false)
+    AND coalesce(json_type(body, '$.l') = 'ARRAY', false)),
+kept AS (
+  SELECT * FROM valid
+  WHERE coalesce(list_bool_and(list_transform(lines, lambda x:
+          json_type(x) = 'OBJECT'
+          AND list_has_all(json_keys(x), ['c', 'cl', 'sl', 'lt0', 'lt1', 'qv', 'vs'])
+          AND coalesce(json_type(x, '$.vs') = 'ARRAY', false))), true)),
+line_rows AS (SELECT object_key, body, unnest(lines) AS ln FROM kept),
+vehicle_rows AS (
+  SELECT object_key, body, ln, unnest(from_json(json_extract(ln, '$.vs'), '["json"]')) AS v
+  FROM line_rows)
+SELECT
+  CASE WHEN regexp_full_match(body ->> '$.hr', '([01]\d|2[0-3]):[0-5]\d')
+       THEN (body ->> '$.hr') || ':00' END AS horario_referencia,
+  ln ->> '$.c' AS letreiro_completo,
+  CASE WHEN json_type(ln, '$.cl') IN ('BIGINT', 'UBIGINT') THEN try_cast(ln ->> '$.cl' AS INTEGER) END
+    AS codigo_linha,
+  CASE WHEN json_type(ln, '$.sl') IN ('BIGINT', 'UBIGINT') THEN try_cast(ln ->> '$.sl' AS INTEGER) END
+    AS sentido_operacao,
+  ln ->> '$.lt0' AS letreiro_destino,
+  ln ->> '$.lt1' AS letreiro_origem,
+  CASE WHEN json_type(ln, '$.qv') IN ('BIGINT', 'UBIGINT') THEN try_cast(ln ->> '$.qv' AS INTEGER) END
+    AS quantidade_veiculos,
+  CASE WHEN json_type(v, '$.p') IN ('BIGINT', 'UBIGINT') THEN try_cast(v ->> '$.p' AS INTEGER) END
+    AS prefixo_veiculo,
+  CASE WHEN json_type(v, '$.a') = 'BOOLEAN' THEN CAST(v ->> '$.a' AS BOOLEAN) END AS acessivel,
+  timezone('UTC', try_cast(v ->> '$.ta' AS TIMESTAMPTZ)) AS horario_localizacao,
+  CASE WHEN json_type(v, '$.py') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(v ->> '$.py' AS DOUBLE) END
+    AS latitude_veiculo,
+  CASE WHEN json_type(v, '$.px') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(v ->> '$.px' AS DOUBLE) END
+    AS longitude_veiculo,
+  regexp_replace(regexp_extract(object_key, '[^/]*$'), '\.json$', '.parquet') AS nome_arquivo
+FROM vehicle_rows
+WHERE json_type(v) = 'OBJECT' AND list_has_all(json_keys(v), ['p', 'a', 'ta', 'py', 'px'])
+"""

@@ -50,3 +50,53 @@ SELECT run_at, codigo_linha, CAST(count(*) AS INTEGER) AS attempts,
        min(requested_at) AS first_requested_at, max(requested_at) AS last_requested_at
 FROM prediction_replies GROUP BY run_at, codigo_linha
 """
+
+FLATTEN_SQL = r"""
+WITH chosen AS (
+  SELECT r.* FROM prediction_replies r
+  JOIN (SELECT arg_max(fetch_id, attempt * 1e12 + fetch_id) AS fetch_id
+        FROM prediction_replies WHERE status = 200 GROUP BY run_at, codigo_linha) w
+    USING (fetch_id)),
+checked AS (
+  SELECT run_at, codigo_linha, CASE WHEN json_valid(body) THEN body END AS body FROM chosen),
+valid AS (
+  SELECT run_at, codigo_linha, from_json(json_extract(body, '$.ps'), '["json"]') AS stops
+  FROM checked
+  WHERE coalesce(json_type(body) = 'OBJECT', false)
+    AND coalesce(json_type(body, '$.ps') = 'ARRAY', false)),
+kept AS (
+  SELECT * FROM valid
+  WHERE coalesce(list_bool_and(list_transform(stops, lambda s:
+          json_type(s) = 'OBJECT'
+          AND (coalesce(json_type(s, '$.vs'), 'NULL') <> 'ARRAY'
+               OR coalesce(list_bool_and(list_transform(
+                    from_json(json_extract(s, '$.vs'), '["json"]'),
+                    lambda v: json_type(v) = 'OBJECT')), true)))), true)),
+stop_rows AS (SELECT run_at, codigo_linha, unnest(stops) AS s FROM kept),
+vehicle_rows AS (
+  SELECT run_at, codigo_linha, s, unnest(from_json(json_extract(s, '$.vs'), '["json"]')) AS v
+  FROM stop_rows WHERE json_type(s, '$.vs') = 'ARRAY')
+SELECT
+  codigo_linha,
+  CASE WHEN json_type(s, '$.cp') IN ('BIGINT', 'UBIGINT') THEN try_cast(s ->> '$.cp' AS INTEGER) END
+    AS codigo_parada,
+  s ->> '$.np' AS nome_parada,
+  CASE WHEN json_type(s, '$.py') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(s ->> '$.py' AS DOUBLE) END
+    AS latitude_parada,
+  CASE WHEN json_type(s, '$.px') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(s ->> '$.px' AS DOUBLE) END
+    AS longitude_parada,
+  CASE WHEN json_type(v, '$.p') IN ('BIGINT', 'UBIGINT') THEN try_cast(v ->> '$.p' AS INTEGER)
+       WHEN json_type(v, '$.p') = 'VARCHAR' AND regexp_full_match(v ->> '$.p', '[0-9]+')
+       THEN try_cast(v ->> '$.p' AS INTEGER) END AS prefixo_veiculo,
+  CASE WHEN regexp_full_match(v ->> '$.t', '([01]\d|2[0-3]):[0-5]\d')
+       THEN (v ->> '$.t') || ':00' END AS horario_chegada,
+  CASE WHEN json_type(v, '$.a') = 'BOOLEAN' THEN CAST(v ->> '$.a' AS BOOLEAN) END AS acessivel,
+  timezone('America/Sao_Paulo', try_cast(v ->> '$.ta' AS TIMESTAMPTZ)) AS horario_localizacao,
+  CASE WHEN json_type(v, '$.py') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(v ->> '$.py' AS DOUBLE) END
+    AS latitude_veiculo,
+  CASE WHEN json_type(v, '$.px') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(v ->> '$.px' AS DOUBLE) END
+    AS longitude_veiculo,
+  'previsao_linha_consolidado_' || strftime(timezone('America/Sao_Paulo', run_at), '%Y%m%d_%H%M')
+    || '.parquet' AS nome_arquivo
+FROM vehicle_rows
+"""
