@@ -146,10 +146,10 @@ valid AS (
     AND coalesce(json_type(body, '$.l') = 'ARRAY', false)),
 kept AS (
   SELECT * FROM valid
-  WHERE coalesce(list_bool_and(list_transform(lines, lambda x:
+  WHERE coalesce(list_bool_and(list_transform(lines, lambda x: coalesce(
           json_type(x) = 'OBJECT'
           AND list_has_all(json_keys(x), ['c', 'cl', 'sl', 'lt0', 'lt1', 'qv', 'vs'])
-          AND coalesce(json_type(x, '$.vs') = 'ARRAY', false))), true)),
+          AND json_type(x, '$.vs') = 'ARRAY', false))), true)),
 line_rows AS (SELECT object_key, body, unnest(lines) AS ln FROM kept),
 vehicle_rows AS (
   SELECT object_key, body, ln, unnest(from_json(json_extract(ln, '$.vs'), '["json"]')) AS v
@@ -178,3 +178,142 @@ SELECT
 FROM vehicle_rows
 WHERE json_type(v) = 'OBJECT' AND list_has_all(json_keys(v), ['p', 'a', 'ta', 'py', 'px'])
 """
+
+# Current documents with the first whole-document rule each breaks (a WITH prefix).
+ASSESS_SQL = r"""
+WITH docs AS (SELECT DISTINCT * FROM position_docs),
+current AS (
+  SELECT d.* FROM docs d
+  JOIN (SELECT object_key, max(captured_at) AS captured_at FROM docs GROUP BY object_key) w
+    USING (object_key, captured_at)),
+checked AS (
+  SELECT object_key, captured_at, CASE WHEN json_valid(body) THEN body END AS body
+  FROM current),
+assessed AS (
+  SELECT object_key, captured_at, body,
+    CASE WHEN body IS NULL OR json_type(body) <> 'OBJECT' THEN 'bad_json'
+         WHEN NOT list_contains(json_keys(body), 'hr') THEN 'missing_hr'
+         WHEN NOT list_contains(json_keys(body), 'l')
+              OR coalesce(json_type(body, '$.l'), 'NULL') <> 'ARRAY' THEN 'missing_l'
+         WHEN NOT coalesce(list_bool_and(list_transform(
+                from_json(json_extract(body, '$.l'), '["json"]'), lambda x: coalesce(
+                json_type(x) = 'OBJECT'
+                AND list_has_all(json_keys(x), ['c', 'cl', 'sl', 'lt0', 'lt1', 'qv', 'vs'])
+                AND json_type(x, '$.vs') = 'ARRAY', false))), true) THEN 'bad_line'
+    END AS reason
+  FROM checked),
+lines AS (
+  SELECT object_key, i - 1 AS line_index, list[i] AS ln
+  FROM (SELECT object_key, from_json(json_extract(body, '$.l'), '["json"]') AS list
+        FROM assessed WHERE reason IS NULL) t,
+       LATERAL unnest(range(1, len(list) + 1)) u(i)),
+vehicles AS (
+  SELECT object_key, line_index, ln, j - 1 AS vehicle_index, vs[j] AS v
+  FROM (SELECT *, from_json(json_extract(ln, '$.vs'), '["json"]') AS vs FROM lines) t,
+       LATERAL unnest(range(1, len(vs) + 1)) u(j))
+"""
+
+QUARANTINE_SQL = ASSESS_SQL + """
+SELECT object_key, captured_at, reason FROM assessed WHERE reason IS NOT NULL
+"""
+
+VEHICLE_REJECTS_SQL = ASSESS_SQL + """
+SELECT object_key, CAST(line_index AS INTEGER) AS line_index,
+       CAST(vehicle_index AS INTEGER) AS vehicle_index,
+       CASE WHEN json_type(ln, '$.cl') IN ('BIGINT', 'UBIGINT')
+            THEN try_cast(ln ->> '$.cl' AS INTEGER) END AS codigo_linha,
+       CASE WHEN coalesce(json_type(v), 'NULL') <> 'OBJECT' THEN 'not_object'
+            ELSE 'missing_key' END AS reason
+FROM vehicles
+WHERE coalesce(json_type(v), 'NULL') <> 'OBJECT'
+   OR NOT list_has_all(json_keys(v), ['p', 'a', 'ta', 'py', 'px'])
+"""
+
+COUNT_MISMATCH_SQL = ASSESS_SQL + """
+, counted AS (
+  SELECT object_key, line_index,
+    CASE WHEN json_type(ln, '$.cl') IN ('BIGINT', 'UBIGINT')
+         THEN try_cast(ln ->> '$.cl' AS INTEGER) END AS codigo_linha,
+    CASE WHEN json_type(ln, '$.sl') IN ('BIGINT', 'UBIGINT')
+         THEN try_cast(ln ->> '$.sl' AS INTEGER) END AS sentido_operacao,
+    CASE WHEN json_type(ln, '$.qv') IN ('BIGINT', 'UBIGINT')
+         THEN try_cast(ln ->> '$.qv' AS INTEGER) END AS qv,
+    CAST(len(list_filter(from_json(json_extract(ln, '$.vs'), '["json"]'), lambda v:
+         json_type(v) = 'OBJECT' AND list_has_all(json_keys(v), ['p', 'a', 'ta', 'py', 'px'])))
+         AS INTEGER) AS kept
+  FROM lines)
+SELECT object_key, CAST(line_index AS INTEGER) AS line_index, codigo_linha, sentido_operacao,
+       qv, kept
+FROM counted WHERE qv IS NULL OR qv <> kept
+"""
+
+RAW_KEY_PARTITIONS_SQL = r"""
+WITH keys AS (SELECT DISTINCT object_key FROM position_docs),
+parts AS (
+  SELECT object_key,
+    regexp_extract(object_key, '(?:^|/)ano=([^/]*)(?:/|$)', 1) AS ano,
+    regexp_extract(object_key, '(?:^|/)mes=([^/]*)(?:/|$)', 1) AS mes,
+    regexp_extract(object_key, '(?:^|/)dia=([^/]*)(?:/|$)', 1) AS dia,
+    regexp_extract(object_key, '(?:^|/)hora=([^/]*)(?:/|$)', 1) AS hora,
+    regexp_extract(object_key, '[^/]*$') AS base_name
+  FROM keys)
+SELECT object_key,
+  CASE WHEN regexp_full_match(ano, '\d{4}') THEN ano END AS ano,
+  CASE WHEN regexp_full_match(mes, '0[1-9]|1[0-2]') THEN mes END AS mes,
+  CASE WHEN regexp_full_match(dia, '0[1-9]|[12]\d|3[01]') THEN dia END AS dia,
+  CASE WHEN regexp_full_match(hora, '[01]\d|2[0-3]') THEN hora END AS hora,
+  base_name,
+  try_strptime(nullif(regexp_extract(base_name, '(\d{8}_\d{4})', 1), ''), '%Y%m%d_%H%M')
+    AS local_minute,
+  regexp_replace(base_name, '\.json$', '.parquet') AS nome_arquivo
+FROM parts
+"""
+
+LANDING_SQL = r"""
+WITH keyed AS (
+  SELECT DISTINCT timezone('America/Sao_Paulo', captured_at) AS local, captured_at, arrived_at,
+         body FROM position_docs),
+named AS (
+  SELECT 'veiculos-posicao/ano=' || strftime(local, '%Y') || '/mes=' || strftime(local, '%m')
+         || '/dia=' || strftime(local, '%d') || '/hora=' || strftime(local, '%H')
+         || '/veiculos_posicao_' || strftime(local, '%Y%m%d_%H%M') || '.json' AS object_key,
+         strftime(local, '%Y') AS ano, strftime(local, '%m') AS mes, strftime(local, '%d') AS dia,
+         strftime(local, '%H') AS hora, captured_at, arrived_at, body
+  FROM keyed),
+ranked AS (
+  SELECT *, max(captured_at) OVER (PARTITION BY object_key) AS top_capture FROM named),
+top AS (
+  SELECT *, max(arrived_at) OVER (PARTITION BY object_key) AS top_arrival
+  FROM ranked WHERE captured_at = top_capture)
+SELECT DISTINCT object_key, ano, mes, dia, hora, captured_at, body
+FROM top WHERE arrived_at = top_arrival
+"""
+
+JOB_SQL = "WITH flat AS (" + FLATTEN_SQL + """)
+SELECT * FROM flat WHERE nome_arquivo NOT IN (SELECT nome_arquivo FROM served_positions)
+"""
+
+UPSERT_SQL = "WITH flat AS (" + FLATTEN_SQL + """)
+SELECT * FROM served_positions WHERE nome_arquivo NOT IN (SELECT nome_arquivo FROM flat)
+UNION ALL SELECT * FROM flat
+"""
+
+DRIFT_SQL = "WITH flat AS (" + FLATTEN_SQL + r"""),
+docs AS (SELECT DISTINCT * FROM position_docs),
+current_names AS (
+  SELECT DISTINCT regexp_replace(regexp_extract(d.object_key, '[^/]*$'), '\.json$', '.parquet')
+         AS nome_arquivo
+  FROM docs d),
+served_here AS (
+  SELECT * FROM served_positions WHERE nome_arquivo IN (SELECT nome_arquivo FROM current_names)),
+tagged AS (
+  SELECT *, 1 AS s, 0 AS r FROM served_here
+  UNION ALL
+  SELECT *, 0 AS s, 1 AS r FROM flat
+  WHERE nome_arquivo IN (SELECT nome_arquivo FROM served_positions)),
+per_row AS (SELECT * EXCLUDE (s, r), sum(s) AS s, sum(r) AS r FROM tagged GROUP BY ALL)
+SELECT nome_arquivo, CAST(sum(s) AS BIGINT) AS served_rows, CAST(sum(r) AS BIGINT) AS raw_rows,
+       bool_or(s <> r) AS differs
+FROM per_row WHERE nome_arquivo IN (SELECT nome_arquivo FROM served_here)
+GROUP BY nome_arquivo
+"""

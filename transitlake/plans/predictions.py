@@ -66,12 +66,13 @@ valid AS (
     AND coalesce(json_type(body, '$.ps') = 'ARRAY', false)),
 kept AS (
   SELECT * FROM valid
-  WHERE coalesce(list_bool_and(list_transform(stops, lambda s:
+  WHERE coalesce(list_bool_and(list_transform(stops, lambda s: coalesce(
           json_type(s) = 'OBJECT'
           AND (coalesce(json_type(s, '$.vs'), 'NULL') <> 'ARRAY'
                OR coalesce(list_bool_and(list_transform(
                     from_json(json_extract(s, '$.vs'), '["json"]'),
-                    lambda v: json_type(v) = 'OBJECT')), true)))), true)),
+                    lambda v: coalesce(json_type(v) = 'OBJECT', false))), true)), false))),
+          true)),
 stop_rows AS (SELECT run_at, codigo_linha, unnest(stops) AS s FROM kept),
 vehicle_rows AS (
   SELECT run_at, codigo_linha, s, unnest(from_json(json_extract(s, '$.vs'), '["json"]')) AS v

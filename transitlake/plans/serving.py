@@ -83,3 +83,33 @@ SELECT codigo_linha, count(DISTINCT prefixo_veiculo) AS vehicles,
          / count(DISTINCT prefixo_veiculo) END AS accessible_share
 FROM served_positions WHERE codigo_linha IS NOT NULL GROUP BY codigo_linha
 """
+
+LATEST_POSITION_SQL = """
+SELECT prefixo_veiculo, codigo_linha, sentido_operacao, horario_localizacao, latitude_veiculo,
+       longitude_veiculo, nome_arquivo
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY prefixo_veiculo
+    ORDER BY horario_localizacao DESC, nome_arquivo DESC, codigo_linha ASC NULLS LAST,
+             sentido_operacao ASC NULLS LAST, latitude_veiculo ASC NULLS LAST,
+             longitude_veiculo ASC NULLS LAST) AS rn
+  FROM served_positions
+  WHERE prefixo_veiculo IS NOT NULL AND horario_localizacao IS NOT NULL)
+WHERE rn = 1
+"""
+
+STALE_FIX_SQL = r"""
+WITH d AS (
+  SELECT codigo_linha, horario_localizacao,
+         timezone('UTC', timezone('America/Sao_Paulo',
+           try_strptime(regexp_extract(nome_arquivo, '(\d{8}_\d{4})', 1), '%Y%m%d_%H%M')))
+           AS poll
+  FROM served_positions),
+delays AS (
+  SELECT codigo_linha, epoch_us(poll) - epoch_us(horario_localizacao) AS delay_us
+  FROM d WHERE poll IS NOT NULL AND horario_localizacao IS NOT NULL)
+SELECT codigo_linha, count(*) AS rows, count(*) FILTER (WHERE delay_us > 600000000) AS stale_rows,
+       (count(*) FILTER (WHERE delay_us > 600000000))::DOUBLE / count(*) AS stale_share,
+       CAST(floor(max(delay_us) / 1000000.0) AS BIGINT) AS max_delay_seconds
+FROM delays GROUP BY codigo_linha
+"""
