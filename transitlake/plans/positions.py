@@ -129,16 +129,15 @@ WHERE regexp_replace(regexp_extract(object_key, '[^/]*$'), '\\.json$', '.parquet
 GROUP BY 1
 """
 
-FLATTEN_SQL = r"""
+# Flattened vehicles of chosen documents; {current} picks the documents and
+# {versions} lists version columns carried to the output.
+FLATTEN_TEMPLATE = r"""
 WITH docs AS (SELECT DISTINCT * FROM position_docs),
-current AS (
-  SELECT d.* FROM docs d
-  JOIN (SELECT object_key, max(captured_at) AS captured_at FROM docs GROUP BY object_key) w
-    USING (object_key, captured_at)),
+current AS ({current}),
 checked AS (
-  SELECT object_key, CASE WHEN json_valid(body) THEN body END AS body FROM current),
+  SELECT object_key, {versions}CASE WHEN json_valid(body) THEN body END AS body FROM current),
 valid AS (
-  SELECT object_key, body, from_json(json_extract(body, '$.l'), '["json"]') AS lines
+  SELECT object_key, {versions}body, from_json(json_extract(body, '$.l'), '["json"]') AS lines
   FROM checked
   WHERE coalesce(json_type(body) = 'OBJECT', false)
     AND coalesce(list_contains(json_keys(CASE WHEN json_type(body) = 'OBJECT' THEN body END),
@@ -150,11 +149,12 @@ kept AS (
           json_type(x) = 'OBJECT'
           AND list_has_all(json_keys(x), ['c', 'cl', 'sl', 'lt0', 'lt1', 'qv', 'vs'])
           AND json_type(x, '$.vs') = 'ARRAY', false))), true)),
-line_rows AS (SELECT object_key, body, unnest(lines) AS ln FROM kept),
+line_rows AS (SELECT object_key, {versions}body, unnest(lines) AS ln FROM kept),
 vehicle_rows AS (
-  SELECT object_key, body, ln, unnest(from_json(json_extract(ln, '$.vs'), '["json"]')) AS v
+  SELECT object_key, {versions}body, ln,
+         unnest(from_json(json_extract(ln, '$.vs'), '["json"]')) AS v
   FROM line_rows)
-SELECT
+SELECT {versions}
   CASE WHEN regexp_full_match(body ->> '$.hr', '([01]\d|2[0-3]):[0-5]\d')
        THEN (body ->> '$.hr') || ':00' END AS horario_referencia,
   ln ->> '$.c' AS letreiro_completo,
@@ -179,6 +179,14 @@ FROM vehicle_rows
 WHERE json_type(v) = 'OBJECT' AND list_has_all(json_keys(v), ['p', 'a', 'ta', 'py', 'px'])
 """
 
+FLATTEN_SQL = FLATTEN_TEMPLATE.format(
+    current="""
+  SELECT d.* FROM docs d
+  JOIN (SELECT object_key, max(captured_at) AS captured_at FROM docs GROUP BY object_key) w
+    USING (object_key, captured_at)""",
+    versions="")
+
+
 # Current documents with the first whole-document rule each breaks (a WITH prefix).
 ASSESS_SQL = r"""
 WITH docs AS (SELECT DISTINCT * FROM position_docs),
@@ -317,3 +325,16 @@ SELECT nome_arquivo, CAST(sum(s) AS BIGINT) AS served_rows, CAST(sum(r) AS BIGIN
 FROM per_row WHERE nome_arquivo IN (SELECT nome_arquivo FROM served_here)
 GROUP BY nome_arquivo
 """
+
+SERVING_STREAM_SQL = "WITH flat AS (" + FLATTEN_TEMPLATE.format(
+    current="SELECT * FROM docs",
+    versions="captured_at, arrived_at, object_key AS doc_key, ") + """),
+ranked AS (
+  SELECT *, first_value(arrived_at) OVER w AS a0, first_value(captured_at) OVER w AS c0,
+         first_value(doc_key) OVER w AS k0
+  FROM flat
+  WINDOW w AS (PARTITION BY nome_arquivo ORDER BY arrived_at, captured_at, doc_key))
+SELECT * EXCLUDE (captured_at, arrived_at, doc_key, a0, c0, k0) FROM ranked
+WHERE arrived_at = a0 AND captured_at = c0 AND doc_key = k0
+  AND nome_arquivo NOT IN (SELECT nome_arquivo FROM served_positions)
+"""
