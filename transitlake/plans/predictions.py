@@ -101,3 +101,79 @@ SELECT
     || '.parquet' AS nome_arquivo
 FROM vehicle_rows
 """
+
+# Chosen reply per run and line with the first rule it breaks (a WITH prefix).
+ASSESS_SQL = r"""
+WITH chosen AS (
+  SELECT r.* FROM prediction_replies r
+  JOIN (SELECT arg_max(fetch_id, attempt * 1e12 + fetch_id) AS fetch_id
+        FROM prediction_replies WHERE status = 200 GROUP BY run_at, codigo_linha) w
+    USING (fetch_id)),
+checked AS (
+  SELECT run_at, codigo_linha, fetch_id, CASE WHEN json_valid(body) THEN body END AS body
+  FROM chosen),
+assessed AS (
+  SELECT run_at, codigo_linha, fetch_id, body,
+    CASE WHEN body IS NULL OR json_type(body) <> 'OBJECT' THEN 'bad_json'
+         WHEN coalesce(json_type(body, '$.ps'), 'NULL') <> 'ARRAY' THEN 'bad_ps'
+         WHEN NOT coalesce(list_bool_and(list_transform(
+                from_json(json_extract(body, '$.ps'), '["json"]'), lambda s: coalesce(
+                json_type(s) = 'OBJECT'
+                AND (coalesce(json_type(s, '$.vs'), 'NULL') <> 'ARRAY'
+                     OR coalesce(list_bool_and(list_transform(
+                          from_json(json_extract(s, '$.vs'), '["json"]'),
+                          lambda v: coalesce(json_type(v) = 'OBJECT', false))), true)),
+                false))), true) THEN 'bad_element'
+    END AS reason
+  FROM checked)
+"""
+
+QUARANTINE_SQL = ASSESS_SQL + """
+SELECT run_at, codigo_linha, fetch_id, reason FROM assessed WHERE reason IS NOT NULL
+"""
+
+RUN_CONSOLIDATE_SQL = ASSESS_SQL + """
+, lines AS (
+  SELECT run_at, codigo_linha, coalesce(bool_or(status = 200), false) AS ok
+  FROM prediction_replies GROUP BY run_at, codigo_linha),
+runs AS (
+  SELECT run_at, CAST(count(*) FILTER (WHERE NOT ok) AS INTEGER) AS failed
+  FROM lines GROUP BY run_at),
+included AS (
+  SELECT run_at, codigo_linha, json_array_length(json_extract(body, '$.ps')) AS n
+  FROM assessed
+  WHERE (reason IS NULL OR reason = 'bad_element')
+    AND json_array_length(json_extract(body, '$.ps')) > 0),
+per_run AS (
+  SELECT run_at, list_sort(list(codigo_linha)) AS lines, CAST(sum(n) AS INTEGER) AS stops
+  FROM included GROUP BY run_at)
+SELECT run_at,
+  'previsao-linha/ano=' || strftime(timezone('America/Sao_Paulo', run_at), '%Y')
+  || '/mes=' || strftime(timezone('America/Sao_Paulo', run_at), '%m')
+  || '/dia=' || strftime(timezone('America/Sao_Paulo', run_at), '%d')
+  || '/previsao_linha_consolidado_'
+  || strftime(timezone('America/Sao_Paulo', run_at), '%Y%m%d_%H%M') || '.json' AS object_key,
+  coalesce(lines, CAST([] AS INTEGER[])) AS lines, coalesce(stops, 0) AS stops, failed
+FROM runs LEFT JOIN per_run USING (run_at)
+"""
+
+NEXT_ARRIVAL_SQL = "WITH flat AS (" + FLATTEN_SQL + """),
+ranked AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY nome_arquivo, codigo_parada
+           ORDER BY horario_chegada, codigo_linha NULLS LAST, prefixo_veiculo NULLS LAST) AS rn,
+         count(*) OVER (PARTITION BY nome_arquivo, codigo_parada) AS arrivals
+  FROM flat WHERE codigo_parada IS NOT NULL AND horario_chegada IS NOT NULL)
+SELECT nome_arquivo, codigo_parada, horario_chegada, codigo_linha, prefixo_veiculo, arrivals
+FROM ranked WHERE rn = 1
+"""
+
+PREVIEW_SQL = "WITH flat AS (" + FLATTEN_SQL + """)
+SELECT * FROM flat
+ORDER BY nome_arquivo NULLS FIRST, codigo_linha NULLS FIRST, codigo_parada NULLS FIRST,
+         prefixo_veiculo NULLS FIRST, horario_chegada NULLS FIRST,
+         horario_localizacao NULLS FIRST, latitude_veiculo NULLS FIRST,
+         longitude_veiculo NULLS FIRST, acessivel NULLS FIRST, nome_parada NULLS FIRST,
+         latitude_parada NULLS FIRST, longitude_parada NULLS FIRST
+LIMIT 3
+"""
