@@ -35,7 +35,8 @@ HOUR_PARTITIONS = ("ano", "mes", "dia", "hora")
 DAY_PARTITIONS = ("ano", "mes", "dia")
 
 
-def _local_parts(ts_col: str, parts: tuple[str, ...], zone: str = LOCAL_ZONE) -> list:
+def local_parts(ts_col: str, parts: tuple[str, ...], zone: str = LOCAL_ZONE) -> list:
+    """Zero-padded local partition columns (ano, mes, dia, hora) of an instant column."""
     local = instant_to_wall(F.col(ts_col), zone)
     fmt = {"ano": "yyyy", "mes": "MM", "dia": "dd", "hora": "HH"}
     return [F.date_format(local, fmt[p]).alias(p) for p in parts]
@@ -47,15 +48,16 @@ def promote(spark: SparkSession, source: str, target: str, schema: StructType,
 
     Rows are matched by ``nome_arquivo``, so a rerun promotes nothing twice.
     """
-    src = read_parquet_or_empty(spark, source, _with_parts(schema, partitions))
-    done = read_parquet_or_empty(spark, target, _with_parts(schema, partitions))
+    src = read_parquet_or_empty(spark, source, with_partitions(schema, partitions))
+    done = read_parquet_or_empty(spark, target, with_partitions(schema, partitions))
     new = src.join(done.select("nome_arquivo").distinct(), "nome_arquivo", "left_anti")
     if transform is not None:
         new = transform(new)
     write_append(new, target, partitions)
 
 
-def _with_parts(schema: StructType, partitions: tuple[str, ...]) -> StructType:
+def with_partitions(schema: StructType, partitions: tuple[str, ...]) -> StructType:
+    """The schema plus string partition columns, as a partitioned dataset reads back."""
     out = StructType(list(schema.fields))
     for p in partitions:
         out = out.add(p, "string")
@@ -84,7 +86,7 @@ def run_positions_job(spark: SparkSession, docs: DataFrame, lake: Lake,
     write_append(quarantine, lake.path("quarantine", "positions"))
 
     rows = pos.flatten_with_lineage(new_docs)
-    trusted = rows.select(*schemas.POSITIONS_COLUMNS, *_local_parts("captured_at", HOUR_PARTITIONS))
+    trusted = rows.select(*schemas.POSITIONS_COLUMNS, *local_parts("captured_at", HOUR_PARTITIONS))
     write_append(trusted, lake.path("trusted", "positions"), HOUR_PARTITIONS)
     write_append(assessed.select(pos.file_name_of(F.col("object_key")).alias("nome_arquivo"),
                                  "object_key", "captured_at", "reason"), log_path)
@@ -92,7 +94,7 @@ def run_positions_job(spark: SparkSession, docs: DataFrame, lake: Lake,
     promote(spark, lake.path("trusted", "positions"), lake.path("refined", "positions"),
             schemas.SERVED_POSITIONS, HOUR_PARTITIONS, refine)
     refined = read_parquet_or_empty(spark, lake.path("refined", "positions"),
-                                    _with_parts(schemas.SERVED_POSITIONS, HOUR_PARTITIONS))
+                                    with_partitions(schemas.SERVED_POSITIONS, HOUR_PARTITIONS))
     table = ServingTable(spark, lake.path("serving", "positions"), schemas.SERVED_POSITIONS,
                          prior=prior_served)
     return table.append_once(refined)
@@ -141,7 +143,7 @@ def run_predictions_job(spark: SparkSession, replies: DataFrame, lake: Lake,
     chosen = pred.chosen_replies(attempts).withColumn(
         "object_key", pred.run_object_key(F.col("run_at")))
     landed = chosen.select("object_key", "run_at", "codigo_linha", "fetch_id", "body",
-                           *_local_parts("run_at", DAY_PARTITIONS))
+                           *local_parts("run_at", DAY_PARTITIONS))
     raw_path = lake.path("raw", "previsao_linha")
     write_overwrite(landed.repartition("object_key"), raw_path, DAY_PARTITIONS)
 
@@ -149,7 +151,7 @@ def run_predictions_job(spark: SparkSession, replies: DataFrame, lake: Lake,
                                     "fetch_id bigint, body string")
     log_path = lake.path("trusted", "predictions_processed")
     done = read_parquet_or_empty(spark, log_path, table_schema("nome_arquivo string"))
-    raw = (spark.read.schema(_with_parts(raw_schema, DAY_PARTITIONS)).parquet(raw_path)
+    raw = (spark.read.schema(with_partitions(raw_schema, DAY_PARTITIONS)).parquet(raw_path)
            .withColumn("nome_arquivo", pred.run_file_name(F.col("run_at")))
            .join(done, "nome_arquivo", "left_anti"))
     assessed = pred.assess_replies(raw)
@@ -165,7 +167,7 @@ def run_predictions_job(spark: SparkSession, replies: DataFrame, lake: Lake,
     promote(spark, lake.path("trusted", "predictions"), lake.path("refined", "predictions"),
             schemas.PREDICTIONS, DAY_PARTITIONS, refine)
     refined = read_parquet_or_empty(spark, lake.path("refined", "predictions"),
-                                    _with_parts(schemas.PREDICTIONS, DAY_PARTITIONS))
+                                    with_partitions(schemas.PREDICTIONS, DAY_PARTITIONS))
     table = ServingTable(spark, lake.path("serving", "predictions"), schemas.PREDICTIONS)
     return table.append_once(refined)
 
@@ -291,7 +293,7 @@ def run_ridership_job(spark: SparkSession, sheet_rows: DataFrame, lake: Lake) ->
         F.regexp_extract("nome_arquivo", r"-(\d{4})\.parquet$", 1).alias("ano"),
         F.regexp_extract("nome_arquivo", r"^Consolidado (\d{2})-", 1).alias("mes"))
     write_overwrite(accepted, lake.path("trusted", "ridership"), MONTH_PARTITIONS)
-    trusted_schema = _with_parts(schemas.RIDERSHIP, MONTH_PARTITIONS)
+    trusted_schema = with_partitions(schemas.RIDERSHIP, MONTH_PARTITIONS)
     write_overwrite(spark.read.schema(trusted_schema).parquet(lake.path("trusted", "ridership")),
                     lake.path("refined", "ridership"), MONTH_PARTITIONS)
     refined = spark.read.schema(trusted_schema).parquet(lake.path("refined", "ridership"))

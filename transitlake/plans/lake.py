@@ -86,6 +86,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
             .csv(path))
 
 
+def cached_keys(spark: SparkSession, rows: DataFrame, key: str, path: str) -> DataFrame:
+    """Distinct ``key`` values of an unchanging DataFrame, written once to ``path``."""
+    if not path_exists(spark, path):
+        rows.select(key).distinct().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 class ServingTable:
     """A serving table: declared schema, load-partitioned Parquet, optional prior rows.
 
@@ -117,8 +124,18 @@ class ServingTable:
             *self.schema.fieldNames()).unionByName(rows)
 
     def loaded(self, key: str) -> DataFrame:
-        """Distinct values of ``key`` already in the table (a pruned one-column scan)."""
-        return self.read().select(key).distinct()
+        """Distinct values of ``key`` already in the table.
+
+        The prior rows never change, so their keys are computed once and kept
+        beside the table; later runs read that small list instead of scanning
+        the prior table again.  The table's own loads are a pruned one-column
+        scan.
+        """
+        own = self._stored().select(key)
+        if self.prior is None:
+            return own.distinct()
+        return own.unionByName(cached_keys(self.spark, self.prior, key,
+                                           f"{self.path}_prior_{key}")).distinct()
 
     def append_once(self, rows: DataFrame, key: str = "nome_arquivo") -> DataFrame:
         """Append the rows whose ``key`` is not loaded yet; return exactly those rows.

@@ -16,10 +16,10 @@ from pyspark.sql.types import StructType
 from transitlake import schemas
 from transitlake.schemas import table_schema
 from transitlake.operators import predictions as pred
-from transitlake.plans.jobs import DAY_PARTITIONS, _local_parts
+from transitlake.plans.jobs import DAY_PARTITIONS, local_parts
 from transitlake.plans.lake import Lake, path_exists
 from transitlake.sources import read_input
-from transitlake.streaming.positions import _batches, _trigger
+from transitlake.streaming.positions import batch_outputs, with_trigger
 from transitlake.streaming.replay import replay
 
 ATTEMPT_LOG = table_schema(
@@ -39,7 +39,7 @@ class PredictionsTrustedStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         out = f"batch={batch_id}"
-        seen = _batches(self.spark, self.log, ATTEMPT_LOG, before=batch_id).select("fetch_id")
+        seen = batch_outputs(self.spark, self.log, ATTEMPT_LOG, before=batch_id).select("fetch_id")
         fresh = batch.join(seen, "fetch_id", "left_anti")
         (fresh.select(*ATTEMPT_LOG.fieldNames()).write.mode("overwrite")
          .parquet(f"{self.log}/{out}"))
@@ -47,14 +47,14 @@ class PredictionsTrustedStream:
         (pred.reply_quarantine(ok).write.mode("overwrite")
          .parquet(f"{self.quarantine}/{out}"))
         rows = pred.flatten_replies(ok, carry=("fetch_id", "run_at"))
-        (rows.select(*VERSIONED_ROWS.fieldNames(), *_local_parts("run_at", DAY_PARTITIONS))
+        (rows.select(*VERSIONED_ROWS.fieldNames(), *local_parts("run_at", DAY_PARTITIONS))
          .write.mode("overwrite").partitionBy(*DAY_PARTITIONS).parquet(f"{self.rows}/{out}"))
 
     def run(self, inbox: str, trigger: str = "once") -> None:
         stream = self.spark.readStream.schema(schemas.PREDICTION_REPLIES).parquet(inbox)
         writer = (stream.writeStream.foreachBatch(self.process)
                   .option("checkpointLocation", self.checkpoint))
-        query = _trigger(writer, trigger).start()
+        query = with_trigger(writer, trigger).start()
         if trigger == "once":
             query.awaitTermination()
         else:
@@ -63,7 +63,7 @@ class PredictionsTrustedStream:
 
     def current(self) -> DataFrame:
         """Rows of the chosen attempt of every run and line, twelve serving columns."""
-        log = _batches(self.spark, self.log, ATTEMPT_LOG)
+        log = batch_outputs(self.spark, self.log, ATTEMPT_LOG)
         chosen = pred.chosen_replies(log).select("fetch_id")
         if not path_exists(self.spark, self.rows):
             return self.spark.createDataFrame([], schemas.PREDICTIONS)
