@@ -132,3 +132,30 @@ def stale_fix_share(served: DataFrame, threshold_seconds: int = 600,
             .select("codigo_linha", "rows", "stale_rows",
                     (F.col("stale_rows") / F.col("rows")).cast("double").alias("stale_share"),
                     F.floor(F.col("_max") / 1_000_000).cast("bigint").alias("max_delay_seconds")))
+
+
+def fleet_hourly_profile(served: DataFrame) -> DataFrame:
+    """Buses per snapshot for every line and local hour of the poll.
+
+    First the distinct buses of each (snapshot, line) are counted, then those
+    counts are averaged per line and hour; both steps are combinable
+    aggregations, so a busy trunk line is reduced map-side.
+    """
+    stamped = served.withColumn("_poll", stamp_in_name(F.col("nome_arquivo"))).where(
+        F.col("_poll").isNotNull())
+    per_snapshot = (stamped.groupBy("nome_arquivo", "_poll", "codigo_linha")
+                    .agg(F.count_distinct("prefixo_veiculo").alias("buses")))
+    return (per_snapshot.groupBy("codigo_linha", F.hour("_poll").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("snapshots"),
+                 F.avg("buses").alias("avg_buses"),
+                 F.max("buses").alias("max_buses")))
+
+
+def line_service_span(served: DataFrame) -> DataFrame:
+    """First and last local poll of each service day at which a line had buses."""
+    stamped = (served.where(F.col("prefixo_veiculo").isNotNull())
+               .withColumn("_poll", stamp_in_name(F.col("nome_arquivo")))
+               .where(F.col("_poll").isNotNull()))
+    return (stamped.groupBy(F.to_date("_poll").alias("service_date"), "codigo_linha")
+            .agg(F.min("_poll").alias("first_poll"), F.max("_poll").alias("last_poll"),
+                 F.count_distinct("nome_arquivo").alias("snapshots")))

@@ -42,6 +42,16 @@ def accessible_fleet_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.accessible_fleet_by_line(_served(spark, data_dir))
 
 
+def fleet_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average and peak buses per snapshot, per line and local hour of day."""
+    return ops.fleet_hourly_profile(_served(spark, data_dir))
+
+
+def line_service_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last poll per service day at which each line had buses."""
+    return ops.line_service_span(_served(spark, data_dir))
+
+
 def stale_fix_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of rows per line whose GPS fix is over ten minutes older than the poll."""
     return ops.stale_fix_share(_served(spark, data_dir))
@@ -113,3 +123,24 @@ SELECT codigo_linha, count(*) AS rows, count(*) FILTER (WHERE delay_us > 6000000
        CAST(floor(max(delay_us) / 1000000.0) AS BIGINT) AS max_delay_seconds
 FROM delays GROUP BY codigo_linha
 """
+
+FLEET_HOURLY_SQL = r"""
+WITH stamped AS (
+  SELECT *, try_strptime(regexp_extract(nome_arquivo, '(\d{8}_\d{4})', 1), '%Y%m%d_%H%M') AS poll
+  FROM served_positions),
+per_snapshot AS (
+  SELECT nome_arquivo, poll, codigo_linha, count(DISTINCT prefixo_veiculo) AS buses
+  FROM stamped WHERE poll IS NOT NULL GROUP BY ALL)
+SELECT codigo_linha, CAST(hour(poll) AS INTEGER) AS hour, count(*) AS snapshots,
+       avg(buses) AS avg_buses, max(buses) AS max_buses
+FROM per_snapshot GROUP BY codigo_linha, hour(poll)
+"""
+
+SERVICE_SPAN_SQL = r"""
+WITH stamped AS (
+  SELECT *, try_strptime(regexp_extract(nome_arquivo, '(\d{8}_\d{4})', 1), '%Y%m%d_%H%M') AS poll
+  FROM served_positions WHERE prefixo_veiculo IS NOT NULL)
+SELECT CAST(poll AS DATE) AS service_date, codigo_linha, min(poll) AS first_poll,
+       max(poll) AS last_poll, count(DISTINCT nome_arquivo) AS snapshots
+FROM stamped WHERE poll IS NOT NULL GROUP BY ALL
+"""
