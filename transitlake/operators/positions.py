@@ -88,14 +88,49 @@ def vehicle_reason(element: Column) -> Column:
             .when(~has_keys(keys, schemas.POSITION_VEHICLE_KEYS), "missing_key"))
 
 
+LINE_FIELDS = ("c", "cl", "sl", "lt0", "lt1", "qv")
+
+
 def vehicle_elements(assessed: DataFrame) -> DataFrame:
-    """One row per vehicle element of every valid document, with positions and reason."""
-    valid = assessed.where(F.col("reason").isNull())
-    lines = valid.select("*", F.posexplode("lines").alias("line_index", "line"))
-    vehicles = lines.select("*", F.posexplode("line.v.vs").alias("vehicle_index", "vehicle"))
+    """One row per vehicle element of every valid document, with positions and reason.
+
+    The line's scalar fields are projected out before its vehicles are
+    exploded, so each vehicle row carries a few scalars rather than a copy of
+    its line's whole vehicle array.
+    """
+    valid = assessed.where(F.col("reason").isNull()).select(
+        "object_key", "captured_at", "arrived_at", "lines",
+        hhmm_to_hhmmss(F.col("hr")).alias("horario_referencia"),
+        file_name_of(F.col("object_key")).alias("nome_arquivo"))
+    keep = ["object_key", "captured_at", "arrived_at", "horario_referencia", "nome_arquivo"]
+    lines = valid.select(*keep, F.posexplode("lines").alias("line_index", "line"))
+    lines = lines.select(*keep, "line_index",
+                         *[F.col("line.v")[c].alias(c) for c in LINE_FIELDS],
+                         F.col("line.v.vs").alias("vs"))
+    vehicles = lines.select(*keep, "line_index", *LINE_FIELDS,
+                            F.posexplode("vs").alias("vehicle_index", "vehicle"))
     return vehicles.withColumn("vehicle_reason", vehicle_reason(F.col("vehicle")))
 
 
+def _serving_columns(vehicles: DataFrame, zone: str) -> list:
+    v = F.from_json("vehicle", schemas.POSITION_VEHICLE_JSON)
+    return [
+        F.col("horario_referencia"),
+        F.col("c").alias("letreiro_completo"),
+        F.col("cl").alias("codigo_linha"),
+        F.col("sl").alias("sentido_operacao"),
+        F.col("lt0").alias("letreiro_destino"),
+        F.col("lt1").alias("letreiro_origem"),
+        F.col("qv").alias("quantidade_veiculos"),
+        v["p"].alias("prefixo_veiculo"),
+        v["a"].alias("acessivel"),
+        instant_to_wall(parse_instant(v["ta"]), zone).alias("horario_localizacao"),
+        v["py"].alias("latitude_veiculo"),
+        v["px"].alias("longitude_veiculo"),
+        F.col("nome_arquivo"),
+    ]
+
+
 def flatten_documents(docs: DataFrame, zone: str = "UTC") -> DataFrame:
     """One typed positions row per kept vehicle; repeats stay, qv is not recounted.
 
@@ -103,23 +138,7 @@ def flatten_documents(docs: DataFrame, zone: str = "UTC") -> DataFrame:
     default, as the serving table stores it).
     """
     vehicles = vehicle_elements(assess_documents(docs)).where(F.col("vehicle_reason").isNull())
-    v = F.from_json("vehicle", schemas.POSITION_VEHICLE_JSON)
-    line = F.col("line.v")
-    return vehicles.select(
-        hhmm_to_hhmmss(F.col("hr")).alias("horario_referencia"),
-        line["c"].alias("letreiro_completo"),
-        line["cl"].alias("codigo_linha"),
-        line["sl"].alias("sentido_operacao"),
-        line["lt0"].alias("letreiro_destino"),
-        line["lt1"].alias("letreiro_origem"),
-        line["qv"].alias("quantidade_veiculos"),
-        v["p"].alias("prefixo_veiculo"),
-        v["a"].alias("acessivel"),
-        instant_to_wall(parse_instant(v["ta"]), zone).alias("horario_localizacao"),
-        v["py"].alias("latitude_veiculo"),
-        v["px"].alias("longitude_veiculo"),
-        file_name_of(F.col("object_key")).alias("nome_arquivo"),
-    )
+    return vehicles.select(*_serving_columns(vehicles, zone))
 
 
 def flatten_with_lineage(docs: DataFrame, zone: str = "UTC") -> DataFrame:
@@ -129,24 +148,8 @@ def flatten_with_lineage(docs: DataFrame, zone: str = "UTC") -> DataFrame:
     each row to decide which version of a file its rows belong to.
     """
     vehicles = vehicle_elements(assess_documents(docs)).where(F.col("vehicle_reason").isNull())
-    v = F.from_json("vehicle", schemas.POSITION_VEHICLE_JSON)
-    line = F.col("line.v")
-    return vehicles.select(
-        "object_key", "captured_at", "arrived_at",
-        hhmm_to_hhmmss(F.col("hr")).alias("horario_referencia"),
-        line["c"].alias("letreiro_completo"),
-        line["cl"].alias("codigo_linha"),
-        line["sl"].alias("sentido_operacao"),
-        line["lt0"].alias("letreiro_destino"),
-        line["lt1"].alias("letreiro_origem"),
-        line["qv"].alias("quantidade_veiculos"),
-        v["p"].alias("prefixo_veiculo"),
-        v["a"].alias("acessivel"),
-        instant_to_wall(parse_instant(v["ta"]), zone).alias("horario_localizacao"),
-        v["py"].alias("latitude_veiculo"),
-        v["px"].alias("longitude_veiculo"),
-        file_name_of(F.col("object_key")).alias("nome_arquivo"),
-    )
+    return vehicles.select("object_key", "captured_at", "arrived_at",
+                           *_serving_columns(vehicles, zone))
 
 
 def document_quarantine(docs: DataFrame) -> DataFrame:
@@ -161,7 +164,7 @@ def vehicle_rejects(docs: DataFrame) -> DataFrame:
             .where(F.col("vehicle_reason").isNotNull())
             .select("object_key",
                     F.col("line_index").cast("int"), F.col("vehicle_index").cast("int"),
-                    F.col("line.v.cl").alias("codigo_linha"),
+                    F.col("cl").alias("codigo_linha"),
                     F.col("vehicle_reason").alias("reason")))
 
 

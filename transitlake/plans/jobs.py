@@ -23,6 +23,7 @@ from transitlake.operators import positions as pos
 from transitlake.operators import predictions as pred
 from transitlake.operators import ridership as rid
 from transitlake.operators import todos as tod
+from transitlake.operators.layout import spread_if_narrow
 from transitlake.plans.lake import (Lake, ServingTable, land_csv, read_csv,
                                     read_parquet_or_empty, write_append, write_overwrite)
 from transitlake.sources import read_input
@@ -78,7 +79,8 @@ def run_positions_job(spark: SparkSession, docs: DataFrame, lake: Lake,
     current = pos.latest_versions(docs).withColumn(
         "nome_arquivo", pos.file_name_of(F.col("object_key")))
     done = read_parquet_or_empty(spark, log_path, PROCESSED_LOG).select("nome_arquivo")
-    new_docs = current.join(done, "nome_arquivo", "left_anti").drop("nome_arquivo")
+    new_docs = spread_if_narrow(
+        current.join(done, "nome_arquivo", "left_anti").drop("nome_arquivo"))
 
     assessed = pos.assess_documents(new_docs)
     quarantine = assessed.where(F.col("reason").isNotNull()).select(
@@ -122,7 +124,7 @@ def positions_upsert_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table after replacing each re-flattened file's rows."""
     docs = pos.latest_versions(read_input(spark, data_dir, "position_docs", with_row_id=True))
     return replace_files(read_input(spark, data_dir, "served_positions"),
-                         pos.flatten_documents(docs))
+                         pos.flatten_documents(spread_if_narrow(docs)))
 
 
 # --- predictions ------------------------------------------------------------

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from transitlake import schemas
 from transitlake.operators import positions as ops
+from transitlake.operators.layout import spread_if_narrow
 from transitlake.plans.lake import Lake
 from transitlake.schemas import table_schema
 from transitlake.sources import read_input
@@ -14,7 +15,8 @@ from transitlake.sources import read_input
 
 def current_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest version of every raw position object, exact copies once."""
-    return ops.latest_versions(read_input(spark, data_dir, "position_docs", with_row_id=True))
+    docs = read_input(spark, data_dir, "position_docs", with_row_id=True)
+    return spread_if_narrow(ops.latest_versions(docs))
 
 
 def positions_flatten(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from transitlake.operators import predictions as ops
+from transitlake.operators.layout import spread_if_narrow
 from transitlake.sources import read_input
 
 
 def _assessed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.assess_replies(ops.chosen_replies(read_input(spark, data_dir, "prediction_replies")))
+    chosen = ops.chosen_replies(read_input(spark, data_dir, "prediction_replies"))
+    return ops.assess_replies(spread_if_narrow(chosen))
 
 
 def predictions_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
