@@ -72,6 +72,17 @@ def latest_positions(served: DataFrame) -> DataFrame:
                     F.col("best.f").alias("nome_arquivo")))
 
 
+def file_stamps(served: DataFrame) -> DataFrame:
+    """One row per loaded file with a valid stamp: its local poll minute (``poll``).
+
+    The stamp is parsed once per file rather than once per row; the table has
+    one row per file, so AQE can broadcast it back onto the rows.
+    """
+    names = served.select("nome_arquivo").distinct()
+    return (names.withColumn("poll", stamp_in_name(F.col("nome_arquivo")))
+            .where(F.col("poll").isNotNull()))
+
+
 def with_service_date(served: DataFrame) -> DataFrame:
     """Add the local service date from the file name's stamp; drop unstamped rows."""
     return (served.withColumn("service_date", F.to_date(stamp_in_name(F.col("nome_arquivo"))))
@@ -119,10 +130,11 @@ def stale_fix_share(served: DataFrame, threshold_seconds: int = 600,
     The poll instant is the file name's local stamp expressed as UTC wall
     time, the same clock as ``horario_localizacao``.
     """
-    poll = F.convert_timezone(F.lit(zone), F.lit("UTC"), stamp_in_name(F.col("nome_arquivo")))
+    stamps = file_stamps(served).select(
+        "nome_arquivo", F.convert_timezone(F.lit(zone), F.lit("UTC"), F.col("poll")).alias("_poll"))
     delay_us = F.expr("timestampdiff(MICROSECOND, horario_localizacao, _poll)")
-    rows = (served.withColumn("_poll", poll)
-            .where(F.col("_poll").isNotNull() & F.col("horario_localizacao").isNotNull())
+    rows = (served.where(F.col("horario_localizacao").isNotNull())
+            .join(stamps, "nome_arquivo")
             .withColumn("_delay", delay_us))
     return (rows.groupBy("codigo_linha")
             .agg(F.count(F.lit(1)).alias("rows"),
@@ -141,11 +153,10 @@ def fleet_hourly_profile(served: DataFrame) -> DataFrame:
     counts are averaged per line and hour; both steps are combinable
     aggregations, so a busy trunk line is reduced map-side.
     """
-    stamped = served.withColumn("_poll", stamp_in_name(F.col("nome_arquivo"))).where(
-        F.col("_poll").isNotNull())
-    per_snapshot = (stamped.groupBy("nome_arquivo", "_poll", "codigo_linha")
-                    .agg(F.count_distinct("prefixo_veiculo").alias("buses")))
-    return (per_snapshot.groupBy("codigo_linha", F.hour("_poll").alias("hour"))
+    per_snapshot = (served.groupBy("nome_arquivo", "codigo_linha")
+                    .agg(F.count_distinct("prefixo_veiculo").alias("buses"))
+                    .join(file_stamps(served), "nome_arquivo"))
+    return (per_snapshot.groupBy("codigo_linha", F.hour("poll").alias("hour"))
             .agg(F.count(F.lit(1)).alias("snapshots"),
                  F.avg("buses").alias("avg_buses"),
                  F.max("buses").alias("max_buses")))
@@ -153,9 +164,9 @@ def fleet_hourly_profile(served: DataFrame) -> DataFrame:
 
 def line_service_span(served: DataFrame) -> DataFrame:
     """First and last local poll of each service day at which a line had buses."""
-    stamped = (served.where(F.col("prefixo_veiculo").isNotNull())
-               .withColumn("_poll", stamp_in_name(F.col("nome_arquivo")))
-               .where(F.col("_poll").isNotNull()))
-    return (stamped.groupBy(F.to_date("_poll").alias("service_date"), "codigo_linha")
-            .agg(F.min("_poll").alias("first_poll"), F.max("_poll").alias("last_poll"),
+    per_file = (served.where(F.col("prefixo_veiculo").isNotNull())
+                .select("nome_arquivo", "codigo_linha").distinct()
+                .join(file_stamps(served), "nome_arquivo"))
+    return (per_file.groupBy(F.to_date("poll").alias("service_date"), "codigo_linha")
+            .agg(F.min("poll").alias("first_poll"), F.max("poll").alias("last_poll"),
                  F.count_distinct("nome_arquivo").alias("snapshots")))
