@@ -131,14 +131,21 @@ def _serving_columns(vehicles: DataFrame, zone: str) -> list:
     ]
 
 
+def rows_from_assessed(assessed: DataFrame, zone: str = "UTC",
+                       lineage: bool = False) -> DataFrame:
+    """Typed serving rows of already assessed documents (see :func:`assess_documents`)."""
+    vehicles = vehicle_elements(assessed).where(F.col("vehicle_reason").isNull())
+    keep = ["object_key", "captured_at", "arrived_at"] if lineage else []
+    return vehicles.select(*keep, *_serving_columns(vehicles, zone))
+
+
 def flatten_documents(docs: DataFrame, zone: str = "UTC") -> DataFrame:
     """One typed positions row per kept vehicle; repeats stay, qv is not recounted.
 
     ``horario_localizacao`` is the wall time of ``ta`` in ``zone`` (UTC by
     default, as the serving table stores it).
     """
-    vehicles = vehicle_elements(assess_documents(docs)).where(F.col("vehicle_reason").isNull())
-    return vehicles.select(*_serving_columns(vehicles, zone))
+    return rows_from_assessed(assess_documents(docs), zone)
 
 
 def flatten_with_lineage(docs: DataFrame, zone: str = "UTC") -> DataFrame:
@@ -147,9 +154,7 @@ def flatten_with_lineage(docs: DataFrame, zone: str = "UTC") -> DataFrame:
     Incremental jobs need ``object_key``, ``captured_at`` and ``arrived_at`` on
     each row to decide which version of a file its rows belong to.
     """
-    vehicles = vehicle_elements(assess_documents(docs)).where(F.col("vehicle_reason").isNull())
-    return vehicles.select("object_key", "captured_at", "arrived_at",
-                           *_serving_columns(vehicles, zone))
+    return rows_from_assessed(assess_documents(docs), zone, lineage=True)
 
 
 def document_quarantine(docs: DataFrame) -> DataFrame:

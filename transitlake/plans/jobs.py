@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -82,16 +83,19 @@ def run_positions_job(spark: SparkSession, docs: DataFrame, lake: Lake,
     new_docs = spread_if_narrow(
         current.join(done, "nome_arquivo", "left_anti").drop("nome_arquivo"))
 
-    assessed = pos.assess_documents(new_docs)
+    # Parsed once for the quarantine, the trusted rows and the processed log;
+    # persisted only for this run and recomputed from lineage if lost.
+    assessed = pos.assess_documents(new_docs).persist(StorageLevel.MEMORY_AND_DISK)
     quarantine = assessed.where(F.col("reason").isNotNull()).select(
         "object_key", "captured_at", "reason")
     write_append(quarantine, lake.path("quarantine", "positions"))
 
-    rows = pos.flatten_with_lineage(new_docs)
+    rows = pos.rows_from_assessed(assessed, lineage=True)
     trusted = rows.select(*schemas.POSITIONS_COLUMNS, *local_parts("captured_at", HOUR_PARTITIONS))
     write_append(trusted, lake.path("trusted", "positions"), HOUR_PARTITIONS)
     write_append(assessed.select(pos.file_name_of(F.col("object_key")).alias("nome_arquivo"),
                                  "object_key", "captured_at", "reason"), log_path)
+    assessed.unpersist()
 
     promote(spark, lake.path("trusted", "positions"), lake.path("refined", "positions"),
             schemas.SERVED_POSITIONS, HOUR_PARTITIONS, refine)
@@ -156,7 +160,7 @@ def run_predictions_job(spark: SparkSession, replies: DataFrame, lake: Lake,
     raw = (spark.read.schema(with_partitions(raw_schema, DAY_PARTITIONS)).parquet(raw_path)
            .withColumn("nome_arquivo", pred.run_file_name(F.col("run_at")))
            .join(done, "nome_arquivo", "left_anti"))
-    assessed = pred.assess_replies(raw)
+    assessed = pred.assess_replies(spread_if_narrow(raw)).persist(StorageLevel.MEMORY_AND_DISK)
     write_append(pred.reply_quarantine(assessed), lake.path("quarantine", "predictions"))
     rows = pred.flatten_replies(assessed)
     parts = [F.substring(F.regexp_extract("nome_arquivo", r"(\d{8})_", 1), 1, 4).alias("ano"),
@@ -165,6 +169,7 @@ def run_predictions_job(spark: SparkSession, replies: DataFrame, lake: Lake,
     write_append(rows.select(*schemas.PREDICTIONS_COLUMNS, *parts),
                  lake.path("trusted", "predictions"), DAY_PARTITIONS)
     write_append(raw.select("nome_arquivo").distinct(), log_path)
+    assessed.unpersist()
 
     promote(spark, lake.path("trusted", "predictions"), lake.path("refined", "predictions"),
             schemas.PREDICTIONS, DAY_PARTITIONS, refine)
