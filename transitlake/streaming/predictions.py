@@ -9,6 +9,7 @@ replaces the rows of a lower one, even when it is itself unreadable.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -43,12 +44,14 @@ class PredictionsTrustedStream:
         fresh = batch.join(seen, "fetch_id", "left_anti")
         (fresh.select(*ATTEMPT_LOG.fieldNames()).write.mode("overwrite")
          .parquet(f"{self.log}/{out}"))
-        ok = pred.assess_replies(fresh.where(F.col("status") == 200))
+        ok = pred.assess_replies(fresh.where(F.col("status") == 200)).persist(
+            StorageLevel.MEMORY_AND_DISK)
         (pred.reply_quarantine(ok).write.mode("overwrite")
          .parquet(f"{self.quarantine}/{out}"))
         rows = pred.flatten_replies(ok, carry=("fetch_id", "run_at"))
         (rows.select(*VERSIONED_ROWS.fieldNames(), *local_parts("run_at", DAY_PARTITIONS))
          .write.mode("overwrite").partitionBy(*DAY_PARTITIONS).parquet(f"{self.rows}/{out}"))
+        ok.unpersist()
 
     def run(self, inbox: str, trigger: str = "once") -> None:
         stream = self.spark.readStream.schema(schemas.PREDICTION_REPLIES).parquet(inbox)
