@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread_if_narrow(df: DataFrame) -> DataFrame:
+def spread_if_narrow(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Spread rows over the session's parallelism when the input has fewer partitions.
 
     Snapshot documents and replies are few but large, and a small landed
     file is a single row group, hence a single task.  Spreading them before
     the JSON work lets every core parse; an input that already has enough
     partitions (any large scan) is returned unchanged, so no shuffle is added
-    at scale.
+    at scale.  ``source`` is the scan ``df`` derives from; its partition count
+    comes from file planning alone, without running any part of ``df``.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if (source if source is not None else df).rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df

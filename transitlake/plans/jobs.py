@@ -81,7 +81,7 @@ def run_positions_job(spark: SparkSession, docs: DataFrame, lake: Lake,
         "nome_arquivo", pos.file_name_of(F.col("object_key")))
     done = read_parquet_or_empty(spark, log_path, PROCESSED_LOG).select("nome_arquivo")
     new_docs = spread_if_narrow(
-        current.join(done, "nome_arquivo", "left_anti").drop("nome_arquivo"))
+        current.join(done, "nome_arquivo", "left_anti").drop("nome_arquivo"), source=docs)
 
     # Parsed once for the quarantine, the trusted rows and the processed log;
     # persisted only for this run and recomputed from lineage if lost.
@@ -126,9 +126,10 @@ def replace_files(served: DataFrame, rows: DataFrame, key: str = "nome_arquivo")
 
 def positions_upsert_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table after replacing each re-flattened file's rows."""
-    docs = pos.latest_versions(read_input(spark, data_dir, "position_docs", with_row_id=True))
+    raw = read_input(spark, data_dir, "position_docs", with_row_id=True)
+    docs = spread_if_narrow(pos.latest_versions(raw), source=raw)
     return replace_files(read_input(spark, data_dir, "served_positions"),
-                         pos.flatten_documents(spread_if_narrow(docs)))
+                         pos.flatten_documents(docs))
 
 
 # --- predictions ------------------------------------------------------------
@@ -157,10 +158,11 @@ def run_predictions_job(spark: SparkSession, replies: DataFrame, lake: Lake,
                                     "fetch_id bigint, body string")
     log_path = lake.path("trusted", "predictions_processed")
     done = read_parquet_or_empty(spark, log_path, table_schema("nome_arquivo string"))
-    raw = (spark.read.schema(with_partitions(raw_schema, DAY_PARTITIONS)).parquet(raw_path)
-           .withColumn("nome_arquivo", pred.run_file_name(F.col("run_at")))
+    landed = spark.read.schema(with_partitions(raw_schema, DAY_PARTITIONS)).parquet(raw_path)
+    raw = (landed.withColumn("nome_arquivo", pred.run_file_name(F.col("run_at")))
            .join(done, "nome_arquivo", "left_anti"))
-    assessed = pred.assess_replies(spread_if_narrow(raw)).persist(StorageLevel.MEMORY_AND_DISK)
+    assessed = pred.assess_replies(spread_if_narrow(raw, source=landed)).persist(
+        StorageLevel.MEMORY_AND_DISK)
     write_append(pred.reply_quarantine(assessed), lake.path("quarantine", "predictions"))
     rows = pred.flatten_replies(assessed)
     parts = [F.substring(F.regexp_extract("nome_arquivo", r"(\d{8})_", 1), 1, 4).alias("ano"),

@@ -16,7 +16,7 @@ from transitlake.sources import read_input
 def current_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest version of every raw position object, exact copies once."""
     docs = read_input(spark, data_dir, "position_docs", with_row_id=True)
-    return spread_if_narrow(ops.latest_versions(docs))
+    return spread_if_narrow(ops.latest_versions(docs), source=docs)
 
 
 def positions_flatten(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from transitlake.sources import read_input
 
 
 def _assessed(spark: SparkSession, data_dir: str) -> DataFrame:
-    chosen = ops.chosen_replies(read_input(spark, data_dir, "prediction_replies"))
-    return ops.assess_replies(spread_if_narrow(chosen))
+    replies = read_input(spark, data_dir, "prediction_replies")
+    return ops.assess_replies(spread_if_narrow(ops.chosen_replies(replies), source=replies))
 
 
 def predictions_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
