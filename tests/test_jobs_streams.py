@@ -102,3 +102,19 @@ def test_restart_does_not_repeat_rows(spark, small_dir):
     docs.write.mode("append").parquet(inbox)
     job.run(inbox)
     assert job.appended().count() == first
+
+
+def test_incremental_landing_replaces_only_the_same_minute(spark):
+    from datetime import datetime, timezone
+    from transitlake import schemas
+    t1 = datetime(2024, 11, 5, 2, 10, 5, tzinfo=timezone.utc)
+    t2 = datetime(2024, 11, 5, 2, 12, 5, tzinfo=timezone.utc)
+    t3 = datetime(2024, 11, 5, 2, 12, 40, tzinfo=timezone.utc)
+    lake = Lake.fresh(spark, "test-landing")
+    raw = lake.path("raw", "veiculos-posicao")
+    first = spark.createDataFrame([("k", t1, t1, "a"), ("k", t2, t2, "b")], schemas.POSITION_DOCS)
+    positions.land_snapshots(spark, first, raw)
+    later = spark.createDataFrame([("k", t3, t3, "c")], schemas.POSITION_DOCS)
+    landed = {r["object_key"][-9:-5]: r["body"]
+              for r in positions.land_snapshots(spark, later, raw).collect()}
+    assert landed == {"2310": "a", "2312": "c"}

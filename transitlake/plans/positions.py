@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake import schemas
+from transitlake.functions import base_name
 from transitlake.operators import positions as ops
 from transitlake.operators.layout import spread_if_narrow
 from transitlake.plans.lake import Lake
@@ -43,20 +44,21 @@ def vehicle_count_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 MICROS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 LANDED_SCHEMA = table_schema(
     "object_key string, captured_at timestamp, body string, ano string, mes string, "
-    "dia string, hora string")
+    "dia string, hora string, arquivo string")
 
 
 def land_snapshots(spark: SparkSession, docs: DataFrame, raw_path: str) -> DataFrame:
-    """Land snapshots as JSON lines under ano/mes/dia/hora; return what was landed.
+    """Land snapshots as JSON lines under ano/mes/dia/hora; return everything landed.
 
     Bodies are stored as a text field, so the document text stays exactly as
-    received, explicit nulls included.  Partitions present in this write are
-    replaced, so a later capture of the same minute replaces the earlier object.
+    received, explicit nulls included.  Each object is its own partition
+    (``.../hora=HH/arquivo=<name>``) and only partitions present in a write are
+    replaced, so a later capture of the same minute replaces that object alone.
     """
-    landed = ops.landed_objects(docs)
+    landed = ops.landed_objects(docs).withColumn("arquivo", base_name(F.col("object_key")))
     (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("timestampFormat", MICROS_FORMAT)
-     .partitionBy("ano", "mes", "dia", "hora").json(raw_path))
+     .partitionBy("ano", "mes", "dia", "hora", "arquivo").json(raw_path))
     back = spark.read.schema(LANDED_SCHEMA).option("timestampFormat", MICROS_FORMAT).json(raw_path)
     return back.select("object_key", "ano", "mes", "dia", "hora", "captured_at", "body")
 
