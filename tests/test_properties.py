@@ -102,3 +102,72 @@ def test_latest_versions_is_idempotent(spark, picks):
     once = ops.latest_versions(df)
     assert rows_of(ops.latest_versions(once)) == rows_of(once)
     assert once.count() == len({k for k, _ in picks})
+
+
+@st.composite
+def prediction_vehicle(draw):
+    if draw(st.integers(0, 14)) == 0:
+        return draw(st.sampled_from([None, 7]))
+    full = {"p": draw(st.one_of(st.integers(0, 99999), st.sampled_from(["123", "12a", ""]),
+                                scalars)),
+            "t": draw(hours), "a": draw(scalars), "ta": draw(times), "py": draw(scalars),
+            "px": draw(scalars)}
+    keys = draw(st.sets(st.sampled_from(sorted(full))))
+    return {k: full[k] for k in sorted(keys)}
+
+
+@st.composite
+def prediction_reply(draw):
+    if draw(st.integers(0, 9)) == 0:
+        return draw(st.sampled_from(["", "{", '{"ps": null}', "[]"]))
+    stops = []
+    for _ in range(draw(st.integers(0, 3))):
+        if draw(st.integers(0, 19)) == 0:
+            stops.append(5)
+            continue
+        stop = {"cp": draw(st.one_of(st.integers(0, 999), scalars)), "np": "A",
+                "py": draw(scalars), "px": draw(scalars)}
+        vs = draw(st.one_of(st.lists(prediction_vehicle(), max_size=3), st.none(),
+                            st.just("x")))
+        if draw(st.booleans()) or vs is not None:
+            stop["vs"] = vs
+        stops.append(stop)
+    return json.dumps({"hr": "23:10", "ps": stops})
+
+
+def python_prediction_rows(bodies):
+    from tests.test_brute_force import SAO_PAULO_OFFSET, _prefix
+    out = []
+    for i, body in enumerate(bodies):
+        try:
+            doc = json.loads(body)
+        except ValueError:
+            continue
+        if not isinstance(doc, dict) or not isinstance(doc.get("ps"), list):
+            continue
+        stops = doc["ps"]
+        if any(not isinstance(s, dict) or (isinstance(s.get("vs"), list) and
+                                           any(not isinstance(v, dict) for v in s["vs"]))
+               for s in stops):
+            continue
+        for s in stops:
+            if not isinstance(s.get("vs"), list):
+                continue
+            for v in s["vs"]:
+                out.append((i, _int(s.get("cp")), _float(s.get("py")), _prefix(v.get("p")),
+                            _hhmm(v.get("t")), _bool(v.get("a")),
+                            _instant(v.get("ta"), SAO_PAULO_OFFSET), _float(v.get("px"))))
+    return sort_rows(out)
+
+
+@settings(max_examples=25, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
+@given(st.lists(prediction_reply(), min_size=1, max_size=4))
+def test_prediction_flatten_equals_valid_leaves(spark, bodies):
+    from transitlake.operators import predictions as pred
+    rows = [(i, T0, i, 1, T0, 200, None, b) for i, b in enumerate(bodies)]
+    df = spark.createDataFrame(rows, schemas.PREDICTION_REPLIES)
+    flat = pred.flatten_replies(pred.assess_replies(pred.chosen_replies(df)))
+    cols = ["codigo_linha", "codigo_parada", "latitude_parada", "prefixo_veiculo",
+            "horario_chegada", "acessivel", "horario_localizacao", "longitude_veiculo"]
+    assert rows_of(flat, cols) == python_prediction_rows(bodies)
