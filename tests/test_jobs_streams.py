@@ -118,3 +118,16 @@ def test_incremental_landing_replaces_only_the_same_minute(spark):
     landed = {r["object_key"][-9:-5]: r["body"]
               for r in positions.land_snapshots(spark, later, raw).collect()}
     assert landed == {"2310": "a", "2312": "c"}
+
+
+def test_month_landing_replaces_only_that_month(spark):
+    from transitlake.plans.lake import land_csv
+    from transitlake.schemas import table_schema
+    schema = table_schema("v string, ano string, mes string")
+    lake = Lake.fresh(spark, "test-months")
+    raw = lake.path("raw", "ridership")
+    land_csv(spark.createDataFrame([("a", "2024", "01"), ("b", "2024", "02")], schema), raw,
+             ("ano", "mes"))
+    land_csv(spark.createDataFrame([("c", "2024", "02")], schema), raw, ("ano", "mes"))
+    back = spark.read.option("header", True).csv(raw)
+    assert sorted((r["v"], r["mes"]) for r in back.collect()) == [("a", 1), ("c", 2)]

@@ -65,12 +65,16 @@ def write_append(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -
 
 
 def land_csv(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Replace a headed raw CSV layer; quotes are escaped by doubling them."""
+    """Replace a headed raw CSV layer; quotes are escaped by doubling them.
+
+    With partitions (for example year and month) only the partitions present
+    in ``df`` are replaced; other months stay as they are.
+    """
     writer = (df.write.mode("overwrite").option("header", True)
               .option("quote", '"').option("escape", '"')
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.csv(path)
 
 
