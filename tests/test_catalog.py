@@ -7,8 +7,8 @@ from transitlake import schemas
 from transitlake.operators import catalog as ops
 from tests.conftest import rows_of, sort_rows
 
-S1 = datetime(2024, 11, 4, 6, 0, tzinfo=timezone.utc)
-S2 = datetime(2024, 11, 11, 6, 0, tzinfo=timezone.utc)
+SWEEP_ONE = datetime(2024, 11, 4, 6, 0, tzinfo=timezone.utc)
+SWEEP_TWO = datetime(2024, 11, 11, 6, 0, tzinfo=timezone.utc)
 
 
 def rec(cl, sl=1, ts="VL. TIMI", lt="3240", tl=31):
@@ -22,12 +22,12 @@ def body(*records, reorder=False):
 
 
 REPLIES = [
-    (1, S1, S1, "0", 200, body(rec(1), rec(2))),
-    (2, S1, S1, "1", 200, body(rec(1), reorder=True)),
-    (3, S1, S1, "2", 503, None),
-    (4, S2, S2, "0", 200, body(rec(1), rec(1, ts="VL. TIMI "), rec(3, sl=2))),
-    (5, S2, S2, "1", 200, body(rec(3, sl=1), rec(4, lt=None, tl=None))),
-    (6, S2, S2, "2", 200, '{"not": "an array"}'),
+    (1, SWEEP_ONE, SWEEP_ONE, "0", 200, body(rec(1), rec(2))),
+    (2, SWEEP_ONE, SWEEP_ONE, "1", 200, body(rec(1), reorder=True)),
+    (3, SWEEP_ONE, SWEEP_ONE, "2", 503, None),
+    (4, SWEEP_TWO, SWEEP_TWO, "0", 200, body(rec(1), rec(1, ts="VL. TIMI "), rec(3, sl=2))),
+    (5, SWEEP_TWO, SWEEP_TWO, "1", 200, body(rec(3, sl=1), rec(4, lt=None, tl=None))),
+    (6, SWEEP_TWO, SWEEP_TWO, "2", 200, '{"not": "an array"}'),
 ]
 
 
@@ -37,8 +37,8 @@ def replies(spark):
 
 def test_sweep_records_ignore_key_order_but_keep_whitespace(spark):
     out = rows_of(ops.line_sweep_records(replies(spark)), ["sweep_started_at", "cl", "ts", "terms"])
-    s1 = S1.replace(tzinfo=None)
-    s2 = S2.replace(tzinfo=None)
+    s1 = SWEEP_ONE.replace(tzinfo=None)
+    s2 = SWEEP_TWO.replace(tzinfo=None)
     assert out == sort_rows([(s1, 1, "VL. TIMI", 2), (s1, 2, "VL. TIMI", 1),
                           (s2, 1, "VL. TIMI", 1), (s2, 1, "VL. TIMI ", 1),
                           (s2, 3, "VL. TIMI", 1), (s2, 3, "VL. TIMI", 1),
@@ -67,18 +67,18 @@ def test_changes_empty_with_one_sweep(spark):
 def test_ingest_counts(spark):
     got = {(r["term"], str(r["sweep_started_at"])): r
            for r in ops.ingest_counts(replies(spark), "lines").collect()}
-    first = got[("0", str(S1.replace(tzinfo=None)))]
+    first = got[("0", str(SWEEP_ONE.replace(tzinfo=None)))]
     assert (first["records"], first["sweep_records"], first["sweep_distinct"]) == (2, 3, 2)
-    assert got[("2", str(S1.replace(tzinfo=None)))]["records"] is None
+    assert got[("2", str(SWEEP_ONE.replace(tzinfo=None)))]["records"] is None
 
 
 def test_route_stops_and_failures(spark):
-    reqs = [(1, S1, S1, 7, 1, 200, json.dumps([{"cp": 5, "np": "A", "ed": "x", "py": 1.0,
-                                                "px": 2.0}, {"cp": 5, "np": "A", "ed": "x",
-                                                             "py": 1.0, "px": 2.0},
-                                               {"np": "no code"}])),
-            (2, S1, S1, 8, 2, 500, None), (3, S1, S1, 9, 1, 200, "[]"),
-            (4, S1, S1, 10, 1, 200, "oops")]
+    stop = {"cp": 5, "np": "A", "ed": "x", "py": 1.0, "px": 2.0}
+    listed_twice = json.dumps([stop, stop, {"np": "no code"}])
+    reqs = [(1, SWEEP_ONE, SWEEP_ONE, 7, 1, 200, listed_twice),
+            (2, SWEEP_ONE, SWEEP_ONE, 8, 2, 500, None),
+            (3, SWEEP_ONE, SWEEP_ONE, 9, 1, 200, "[]"),
+            (4, SWEEP_ONE, SWEEP_ONE, 10, 1, 200, "oops")]
     df = spark.createDataFrame(reqs, schemas.ROUTE_STOP_REPLIES)
     trusted = rows_of(ops.trusted_route_stops(df), ["codigo_linha", "codigo_parada"])
     assert trusted == [(7, 5), (7, 5)]
