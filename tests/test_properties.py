@@ -171,3 +171,35 @@ def test_prediction_flatten_equals_valid_leaves(spark, bodies):
     cols = ["codigo_linha", "codigo_parada", "latitude_parada", "prefixo_veiculo",
             "horario_chegada", "acessivel", "horario_localizacao", "longitude_veiculo"]
     assert rows_of(flat, cols) == python_prediction_rows(bodies)
+
+
+field_text = st.text(alphabet=st.sampled_from(list('ab ,"\nÔé1')), max_size=6)
+
+
+def _csv_line(fields):
+    return ",".join('"' + f.replace('"', '""') + '"' for f in fields)
+
+
+@settings(max_examples=30, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
+@given(st.lists(st.tuples(field_text, field_text, field_text), min_size=1, max_size=5),
+       st.booleans(), st.booleans())
+def test_feed_records_round_trip(spark, records, bom, crlf_side):
+    from transitlake.operators import gtfs
+    header = ("agency_id", "agency_name", "agency_url")
+    eol = "\r\n" if crlf_side else "\n"
+    ours = eol.join([_csv_line(header)]
+                    + [_csv_line(tuple(f.replace("\n", eol) for f in r)) for r in records]
+                    + [_csv_line(header)]) + eol
+    theirs = "\n".join([_csv_line(header)] + [_csv_line(r) for r in records]) + "\n"
+    body = (("﻿" if bom else "") + "<<<<<<< HEAD" + eol + ours + "=======\n" + theirs
+            + ">>>>>>> 1234abcd\n")
+    files = spark.createDataFrame([("agency.txt", body)], schemas.GTFS_FILES)
+    got = sorted(tuple(r["fields"]) for r in gtfs.feed_records(files).collect())
+    expected = sorted({tuple(r) for r in records if tuple(r) != header})
+    if crlf_side:
+        # a line break inside a quoted field keeps that side's line end, so the two
+        # sides differ exactly where a field holds a line break
+        expected = sorted(set(expected) | {tuple(f.replace("\n", "\r\n") for f in r)
+                                           for r in records if tuple(r) != header})
+    assert got == expected
