@@ -146,3 +146,16 @@ def test_predictions_flatten_matches_python(spark, data_root, scale):
     folder = _folder(data_root, scale)
     got = rows_of(predictions.predictions_flatten(spark, folder))
     assert got == expected_predictions(folder)
+
+
+def test_wall_times_do_not_depend_on_session_zone(spark, data_root):
+    folder = _folder(data_root, "sf0.001")
+    results = []
+    try:
+        for zone in ("UTC", "America/Sao_Paulo", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append((rows_of(positions.positions_flatten(spark, folder)),
+                            rows_of(predictions.predictions_flatten(spark, folder))))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert results[0] == results[1] == results[2]
