@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transitlake.llm import quality
+from transitlake.llm import decontamination, ngram_join, quality
 from transitlake.llm.tables import read_table
 
 
@@ -14,3 +14,14 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge(docs, drop=("text",)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept")
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents by the n-gram sets of their whole texts."""
+    return ngram_join.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in passages of the benchmark, and of which items."""
+    return decontamination.contamination(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
