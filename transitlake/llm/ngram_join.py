@@ -146,12 +146,20 @@ def _with_leader(docs: DataFrame, common: np.ndarray) -> DataFrame:
     often = written(_postings(docs, common, wide=True).distinct(), "ngram-shared")
     heads = often.groupBy("ngram").agg(least.alias("lead"), most.alias("most"))
     both = rare.unionByName(often.select("ngram", "class", "size").join(heads, "ngram"))
-    return both.filter(F.col("lead.class") < F.col("most")).drop("most").distinct()
+    return both.filter(F.col("lead.class") < F.col("most")).drop("most")
 
 
-def _close(a: str, b: str) -> F.Column:
-    """Whether two set sizes allow the similarity."""
-    return 100 * F.least(a, b) >= PERCENT * F.greatest(a, b)
+def _promising(pairs: DataFrame) -> DataFrame:
+    """Add up the n-grams that pairs share in their first quarters, and drop hopeless pairs.
+
+    ``pairs`` has a row (a, a_size, b, b_size) for each shared n-gram.  What two sets share
+    beyond these lies behind the first quarter of one of them, which bounds the overlap.
+    """
+    behind = [F.ceil(F.col(size) * PERCENT / 100) - 1 for size in ("a_size", "b_size")]
+    needed = F.col("a_size") * PERCENT + F.col("b_size") * PERCENT
+    return (pairs.filter(100 * F.least("a_size", "b_size") >= PERCENT * F.greatest("a_size", "b_size"))
+            .groupBy("a", "b", "a_size", "b_size").agg(F.count("*").alias("shared"))
+            .filter((F.col("shared") + F.greatest(*behind)) * (100 + PERCENT) >= needed).select("a", "b"))
 
 
 def _sets(docs: DataFrame) -> DataFrame:
@@ -240,13 +248,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     postings = written(_with_leader(docs, common), "ngram-postings")
     involved = (postings.select("class").distinct()
                 .join(classes, F.col("class") == F.col("digest")).select(F.col("first_id").alias("doc_id")))
-    sets = written(_sets(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi"))
-                   .dropDuplicates(["class"]), "ngram-sets")
+    sets = written(_sets(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi")), "ngram-sets")
 
-    tried = (postings.filter(F.col("class") != F.col("lead.class"))
-             .filter(_close("size", "lead.size"))
-             .select(F.col("class").alias("a"), F.col("lead.class").alias("b")).distinct())
-    links = written(_similar(tried, sets), "ngram-links")
+    led = postings.filter(F.col("class") != F.col("lead.class")).select(
+        F.col("class").alias("a"), F.col("size").alias("a_size"),
+        F.col("lead.class").alias("b"), F.col("lead.size").alias("b_size"))
+    links = written(_similar(_promising(led), sets), "ngram-links")
     grouped = connected_components(links)
 
     placed = postings.select("ngram", "class", "size").join(
@@ -254,14 +261,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "ngram", "class", "size", F.coalesce("component", "class").alias("component"))
     several = placed.groupBy("ngram").agg(
         F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("ngram")
-    apart = written(placed.join(several, "ngram"), "ngram-apart")
+    apart = written(placed.join(several, "ngram").distinct(), "ngram-apart")
     one, two = apart.alias("one"), apart.alias("two")
-    rest = (one.join(two, (F.col("one.ngram") == F.col("two.ngram"))
-                     & (F.col("one.class") > F.col("two.class"))
-                     & (F.col("one.component") != F.col("two.component"))
-                     & _close("one.size", "two.size"))
-            .select(F.col("one.class").alias("a"), F.col("two.class").alias("b")).distinct())
-    links = links.union(written(_similar(rest, sets), "ngram-links"))
+    rest = one.join(two, (F.col("one.ngram") == F.col("two.ngram"))
+                    & (F.col("one.class") > F.col("two.class"))
+                    & (F.col("one.component") != F.col("two.component"))).select(
+        F.col("one.class").alias("a"), F.col("one.size").alias("a_size"),
+        F.col("two.class").alias("b"), F.col("two.size").alias("b_size"))
+    links = links.union(written(_similar(_promising(rest), sets), "ngram-links"))
 
     first_a = classes.select(F.col("digest").alias("a"), F.col("first_id").alias("id_a"))
     first_b = classes.select(F.col("digest").alias("b"), F.col("first_id").alias("id_b"))

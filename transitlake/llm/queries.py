@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transitlake.llm import decontamination, ngram_join, quality
+from transitlake.llm import decontamination, mixing, ngram_join, quality, token_blocks, token_counts
 from transitlake.llm.tables import read_table
+from transitlake.llm.tokens import default_tokenizer
+from transitlake.session import fresh_work_dir
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,3 +27,21 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in passages of the benchmark, and of which items."""
     return decontamination.contamination(
         read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a mix of the sources to their target weights takes of each document."""
+    return mixing.mixed_words(read_table(spark, data_dir, "documents"))
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document lies in the binary token data set, read back from its files."""
+    path = fresh_work_dir(spark, "token-blocks")
+    token_blocks.write_token_blocks(read_table(spark, data_dir, "documents"), path, default_tokenizer())
+    return token_blocks.stored_documents(spark, path)
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of each document in bytes and tokens, and whether it exceeds the context length."""
+    return token_counts.count_tokens(read_table(spark, data_dir, "documents"),
+                                     fresh_work_dir(spark, "token-counts"), default_tokenizer())
