@@ -57,3 +57,28 @@ def word_count(text: str) -> F.Column:
     # Byte-wise replacement keeps this in compiled code: squeeze each run to one mark.
     spaced = F.translate(F.coalesce(F.col(text), F.lit("")), "\t\n\x0b\x0c\r", " " * 5)
     return F.size(F.filter(F.split(spaced, " "), lambda x: x != "")).cast("long")
+
+
+#: Words of 64 bits in the filter of ``likely_in``; at most so many short rows are broadcast.
+FILTER_WORDS = 1 << 20
+
+
+def likely_in(rows: DataFrame, name: str, key: str, keys: DataFrame) -> DataFrame:
+    """Add ``name``: false if ``key`` is surely not in the first column of ``keys``.
+
+    A join of long rows can then leave out most rows that find no partner, before they are
+    moved.  The answer comes from a bit set whose size does not grow with ``keys``; if there
+    are very many keys, more rows get a false hit, which costs time and changes no result.
+    """
+    def place(column: F.Column) -> tuple[F.Column, F.Column]:
+        value = F.xxhash64(column)
+        return F.pmod(F.shiftright(value, 6), F.lit(FILTER_WORDS)), F.pmod(value, F.lit(64))
+
+    word, bits = free_name(rows, "filter_word"), free_name(rows, "filter_bits")
+    at, number = place(F.col(keys.columns[0]))
+    present = (keys.select(at.alias(word), number.alias("number")).distinct()
+               .groupBy(word).agg(F.bit_or(F.expr("shiftleft(1L, int(number))")).alias(bits)))
+    at, number = place(F.col(key))
+    hit = F.getbit(F.coalesce(F.col(bits), F.lit(0).cast("long")), number.cast("int")) == 1
+    return (rows.withColumn(word, at).join(F.broadcast(present), word, "left")
+            .select(*[c for c in rows.columns if c != name], hit.alias(name)))

@@ -3,12 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from transitlake.llm import decontamination, mixing, ngram_join, quality, token_blocks, token_counts
+from transitlake.llm import (decontamination, language_model, line_dedup, main_text, mixing, ngram_join, quality,
+                             token_blocks, token_counts, url_filter)
 from transitlake.llm.tables import read_table
 from transitlake.llm.tokens import default_tokenizer
+from transitlake.llm.url_filter import Rule
 from transitlake.session import fresh_work_dir
 
+URL_RULES = [
+    Rule("org", "/", allow=True),
+    Rule("example.org", "/es/", allow=False),
+    Rule("example.org", "/en/1", allow=False),
+    Rule("com", "/fr/", allow=True),
+    Rule("com", "/de/", allow=False),
+]
+#: Hosts that name themselves after games of chance or cheap medicine go on the block list.
+LISTED_HOSTS = r"(^|[.-])(casino|bets|pills)([.-]|$)"
+
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents the quality rules keep, with the counts behind each verdict."""
@@ -45,3 +58,25 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size of each document in bytes and tokens, and whether it exceeds the context length."""
     return token_counts.count_tokens(read_table(spark, data_dir, "documents"),
                                      fresh_work_dir(spark, "token-counts"), default_tokenizer())
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, without the template of its host."""
+    return main_text.extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is to a language model trained on most documents."""
+    return language_model.score_texts(read_table(spark, data_dir, "documents"))
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may be used, by URL rules and a block list of hosts."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, URL_RULES, F.col("host").rlike(LISTED_HOSTS)).select(
+        "page_id", "host", "path", "rule", "verdict")
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without lines that repeat an earlier line of any document."""
+    return line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents"))

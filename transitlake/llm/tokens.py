@@ -15,8 +15,8 @@ from collections.abc import Callable
 
 import numpy as np
 
-#: Pieces that a worker remembers; then it starts anew.
-REMEMBERED = 700_000
+#: Pieces that a worker remembers; later ones are encoded anew when they return.
+REMEMBERED = 1_000_000
 
 
 class _Pieces(dict):
@@ -29,6 +29,7 @@ class _Pieces(dict):
         self.ids = np.zeros(0, np.uint32)
         self.lengths = np.zeros(0, np.int64)
         self.odd = np.zeros(0, bool)
+        self.extra: list[str] = []
 
     def __missing__(self, piece: str) -> int:
         self[piece] = number = len(self)
@@ -36,19 +37,30 @@ class _Pieces(dict):
         return number
 
     def numbers(self, pieces: list[str]) -> np.ndarray:
-        if len(self) > REMEMBERED:
-            self.__init__(self.encode, self.prefix)
-        found = np.array(list(map(self.__getitem__, pieces)), np.int64)
+        """Number of each piece, good until the next call."""
+        if self.extra:
+            for piece in self.extra:
+                del self[piece]
+            self.lengths, self.odd, self.extra = self.lengths[:len(self)], self.odd[:len(self)], []
+            self.ids = self.ids[:self.lengths.sum()]
+        found = np.fromiter(map(self.__getitem__, pieces), np.int64, len(pieces))
         if self.waiting:
             got = self.encode([self.prefix + p for p in self.waiting])
             self.ids = np.concatenate([self.ids, np.array([i for x in got for i in x], np.uint32)])
             self.lengths = np.concatenate([self.lengths, np.array([len(x) for x in got], np.int64)])
             self.odd = np.concatenate([self.odd, np.array(
                 [bool(self.prefix) and (not p or p[0].isspace()) for p in self.waiting], bool)])
+            if len(self) > REMEMBERED:
+                self.extra = self.waiting
             self.waiting = []
         return found
 
 
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, ``lengths`` of them, one range behind the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+
+
 class TextEncoder:
     """Token ids of texts as the tokenizers library gives them for a tokenizer file.
 
@@ -113,9 +125,7 @@ def _gather(pieces: _Pieces, numbers: np.ndarray) -> np.ndarray:
     if not len(numbers):
         return np.zeros(0, np.uint32)
     starts = (np.cumsum(pieces.lengths) - pieces.lengths)[numbers]
-    lengths = pieces.lengths[numbers]
-    shift = starts - (np.cumsum(lengths) - lengths)
-    return pieces.ids[np.arange(lengths.sum()) + np.repeat(shift, lengths)]
+    return pieces.ids[_ranges(starts, pieces.lengths[numbers])]
 
 
 @functools.lru_cache(maxsize=2)
