@@ -1,9 +1,9 @@
-"""JSON predicates that keep the difference between a missing key and a null.
+"""JSON values read strictly: a field has a value only if it has the right JSON type.
 
-A typed ``from_json`` turns both a missing key and an explicit ``null`` into a
-null field, while validation rules here depend on key presence.  These helpers
-look at the raw JSON text instead: ``json_object_keys`` is null for anything
-that is not one complete JSON object, so it doubles as a syntax check.
+A typed ``from_json`` turns a missing key and an explicit ``null`` into the same null,
+takes numbers and objects for text, and reads on after a complete value.  Here a text is
+first parsed into a variant, which keeps the type of every value, and fields are taken
+from it by type.
 """
 
 from __future__ import annotations
@@ -18,39 +18,71 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_json_object(c: Column | str) -> Column:
-    """True when the text is one well-formed JSON object (false, never null)."""
-    return F.coalesce(F.json_object_keys(_col(c)).isNotNull(), F.lit(False))
+def json_value(text: Column | str) -> Column:
+    """The variant of a text that is one whole JSON value, else null."""
+    # Inside an array, anything behind the value breaks the array or is a second element.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("]")))
+    second = F.try_variant_get(wrapped, "$[1]", "variant")
+    return F.when(second.isNull(), F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
-def is_json_array(c: Column | str) -> Column:
-    """True when the text is one well-formed JSON array (false, never null)."""
-    return F.coalesce(F.from_json(_col(c), "array<string>").isNotNull(), F.lit(False))
+def json_field(value: Column, key: str) -> Column:
+    """A field of an object as a variant; null only if the key is missing."""
+    return F.try_variant_get(value, f"$.{key}", "variant")
 
 
-def has_keys(keys: Column, required: Iterable[str]) -> Column:
-    """True when the key array holds every required key; false for a null array."""
-    wanted = F.array(*[F.lit(k) for k in required])
-    return F.coalesce(F.size(F.array_except(wanted, keys)) == 0, F.lit(False))
+def json_elements(value: Column) -> Column:
+    """The elements of an array as variants; null for any other value."""
+    return F.try_variant_get(value, "$", "array<variant>")
 
 
-def json_canonical(c: Column | str) -> Column:
-    """Canonical text of a JSON value with object keys sorted.
+def is_object(value: Column) -> Column:
+    """Whether a variant is a JSON object (false, never null)."""
+    return F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
 
-    Two records that differ only in key order get the same text; string
-    values keep every character, trailing white space included.
-    """
-    return F.to_json(F.try_parse_json(_col(c)))
+
+def has_keys(value: Column, required: Iterable[str]) -> Column:
+    """Whether a variant is an object with every required key; a key may hold null."""
+    found = F.lit(True)
+    for key in required:
+        found = found & json_field(value, key).isNotNull()
+    return found
+
+
+def as_text(value: Column) -> Column:
+    """A JSON string; null for any other type."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
+def as_int(value: Column) -> Column:
+    """A JSON integer that fits 32 bits; null for any other value."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "int"))
+
+
+def as_double(value: Column) -> Column:
+    """A JSON number; null for any other type."""
+    kind = F.schema_of_variant(value)
+    number = (kind == "BIGINT") | (kind == "DOUBLE") | kind.startswith("DECIMAL")
+    return F.when(number, F.try_variant_get(value, "$", "double"))
+
+
+def as_boolean(value: Column) -> Column:
+    """A JSON true or false; null for any other type."""
+    return F.when(F.schema_of_variant(value) == "BOOLEAN", F.try_variant_get(value, "$", "boolean"))
+
+
+def as_plain_text(value: Column) -> Column:
+    """A JSON string without quotes or a number in plain decimal; null for any other type."""
+    return F.coalesce(as_text(value), F.when(as_double(value).isNotNull(), F.try_variant_get(value, "$", "string")))
 
 
-def json_truthy(c: Column | str, key: str) -> Column:
-    """Truthiness of one field of a JSON object, the way a script language reads it.
+def json_truthy(value: Column) -> Column:
+    """Truthiness of a JSON value, the way a script language reads it.
 
     true, a non-zero number, a non-empty string, array or object are truthy;
-    false, 0, "", [], {}, null and a missing key are not.
+    false, 0, "", [], {}, null and a missing value are not.
     """
-    raw = F.to_json(F.variant_get(F.try_parse_json(_col(c)), f"$.{key}", "variant"))
-    number = raw.try_cast("double")
-    falsy = (raw.isNull() | raw.isin("null", "false", '""', "[]", "{}")
+    number = as_double(value)
+    falsy = (value.isNull() | F.to_json(value).isin("null", "false", '""', "[]", "{}")
              | F.coalesce(number == 0, F.lit(False)))
-    return ~falsy
+    return ~F.coalesce(falsy, F.lit(True))

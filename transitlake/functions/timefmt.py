@@ -1,8 +1,7 @@
-"""Time parsing and zone conversion that does not lean on the session zone.
+"""Time parsing and zone conversion that does not depend on the session zone.
 
-Instants (``timestamp``) become wall times (``timestamp_ntz``) in an explicit
-zone.  The session zone used for the intermediate cast is read when the plan
-is built, so a job gives the same answer whatever zone the session has.
+Instants (``timestamp``) become wall times (``timestamp_ntz``) in an explicit zone by way of
+their microseconds since 1970, so no clock change of the session zone can shift them.
 """
 
 from __future__ import annotations
@@ -12,26 +11,22 @@ from pyspark.sql import functions as F
 
 LOCAL_ZONE = "America/Sao_Paulo"
 
-
-def _session_zone() -> str:
-    from pyspark.sql import SparkSession
-    spark = SparkSession.getActiveSession()
-    return spark.conf.get("spark.sql.session.timeZone") if spark else "UTC"
+#: A date, a time and a zone, as services write instants.
+INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.]\d{1,9})?)?(Z|[+-]\d\d:?\d\d)$"
+#: A minute stamp that is not part of a longer number.
+STAMP = r"(?<!\d)(\d{8}_\d{4})(?!\d)"
 
 
 def instant_to_wall(ts: Column, zone: str) -> Column:
     """Wall time in ``zone`` of an instant, as timestamp_ntz."""
-    return F.convert_timezone(F.lit(_session_zone()), F.lit(zone), ts.cast("timestamp_ntz"))
-
-
-def wall_to_instant(wall: Column, zone: str) -> Column:
-    """The instant at which ``zone`` showed the wall time ``wall``."""
-    return F.convert_timezone(F.lit(zone), F.lit(_session_zone()), wall).cast("timestamp")
+    micros = F.unix_micros(ts)
+    second = F.make_dt_interval(secs=(micros / F.lit(1_000_000).cast("decimal(18,0)")).cast("decimal(18,6)"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), F.lit("1970-01-01").cast("timestamp_ntz") + second)
 
 
 def parse_instant(text: Column) -> Column:
-    """An ISO-8601 instant such as ``2024-11-01T02:59:15Z``; null when unparseable."""
-    return text.try_cast("timestamp")
+    """An ISO-8601 instant such as ``2024-11-01T02:59:15Z``; null without date, time or zone."""
+    return F.when(text.rlike(INSTANT), text.try_cast("timestamp"))
 
 
 def parse_wall_time(text: Column, fmt: str) -> Column:
@@ -39,12 +34,17 @@ def parse_wall_time(text: Column, fmt: str) -> Column:
     return F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
 
 
+def parse_stamp(stamp: Column) -> Column:
+    """Wall time of a ``YYYYMMDD_HHMM`` stamp; null unless it names a real minute."""
+    digits = F.regexp_replace(stamp, r"^(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)$", "$1-$2-$3T$4:$5:00")
+    return F.when(stamp != "", digits.try_cast("timestamp_ntz"))
+
+
 def hhmm_to_hhmmss(text: Column) -> Column:
     """``HH:mm`` as ``HH:mm:ss``; null unless a real time of day in that form."""
-    return F.date_format(F.try_to_timestamp(text, F.lit("HH:mm")), "HH:mm:ss")
+    return F.when(text.rlike(r"^([01]\d|2[0-3]):[0-5]\d$"), F.concat(text, F.lit(":00")))
 
 
 def stamp_in_name(name: Column) -> Column:
     """The ``YYYYMMDD_HHMM`` stamp inside a file name, as local wall time."""
-    stamp = F.regexp_extract(name, r"(\d{8}_\d{4})", 1)
-    return F.when(stamp != "", parse_wall_time(stamp, "yyyyMMdd_HHmm"))
+    return parse_stamp(F.regexp_extract(name, STAMP, 1))

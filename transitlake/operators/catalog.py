@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitlake import schemas
-from transitlake.functions import json_canonical, route_sign_concat
+from transitlake.functions import (as_boolean, as_double, as_int, as_plain_text, as_text,
+                                   json_elements, json_field, json_value, route_sign_concat)
 
 SWEEP = "sweep_started_at"
 
@@ -43,13 +43,33 @@ def two_latest_sweeps(replies: DataFrame) -> DataFrame:
 
 
 def reply_elements(replies: DataFrame, only_ok: bool = True) -> DataFrame:
-    """Elements of every reply whose body is a JSON array, with canonical text."""
-    arr = F.from_json("body", "array<string>")
+    """Elements of every reply whose body is a JSON array, as text with object keys sorted."""
     src = replies.where(F.col("status") == 200) if only_ok else replies
-    return (src.withColumn("_arr", arr).where(F.col("_arr").isNotNull())
+    elements = json_elements(json_value("body"))
+    return (src.withColumn("_arr", F.transform(elements, lambda e: F.to_json(e))).where(F.col("_arr").isNotNull())
             .select(*[c for c in replies.columns if c != "body"],
-                    F.posexplode("_arr").alias("position", "record"))
-            .withColumn("canon", json_canonical(F.col("record"))))
+                    F.posexplode("_arr").alias("position", "record")))
+
+
+def _fields(record: str, **kinds) -> dict[str, Column]:
+    """Fields of a record, each read by its type; mistyped and missing ones are null."""
+    value = F.try_parse_json(F.col(record))
+    return {name: read(json_field(value, name)).alias(name) for name, read in kinds.items()}
+
+
+def line_fields(record: str = "record") -> dict[str, Column]:
+    """Typed fields of a line record."""
+    return _fields(record, cl=as_int, lc=as_boolean, lt=as_text, sl=as_int, tl=as_int, tp=as_text, ts=as_text)
+
+
+def line_sign_parts(record: str = "record") -> dict[str, Column]:
+    """The two parts of a line's sign as text, numbers in plain decimal."""
+    return _fields(record, lt=as_plain_text, tl=as_plain_text)
+
+
+def stop_fields(record: str = "record") -> dict[str, Column]:
+    """Typed fields of a stop record."""
+    return _fields(record, cp=as_int, np=as_text, ed=as_text, py=as_double, px=as_double)
 
 
 def distinct_records(replies: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -59,23 +79,18 @@ def distinct_records(replies: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     is combinable, so a record repeated under every term is reduced map-side.
     """
     elements = reply_elements(replies)
-    return (elements.groupBy(SWEEP, *keep, "canon")
-            .agg(F.count_distinct("reply_id").cast("int").alias("terms"),
-                 F.min("record").alias("record")))
+    return (elements.groupBy(SWEEP, *keep, "record")
+            .agg(F.count_distinct("reply_id").cast("int").alias("terms")))
 
 
 def line_sweep_records(replies: DataFrame) -> DataFrame:
     """Distinct line records per sweep with their typed fields."""
-    rec = F.from_json("record", schemas.LINE_RECORD_JSON)
-    return distinct_records(replies).select(
-        SWEEP, *[rec[c].alias(c) for c in ("cl", "lc", "lt", "sl", "tl", "tp", "ts")], "terms")
+    return distinct_records(replies).select(SWEEP, *line_fields().values(), "terms")
 
 
 def stop_sweep_records(replies: DataFrame) -> DataFrame:
     """Distinct stop records per sweep with their typed fields."""
-    rec = F.from_json("record", schemas.STOP_RECORD_JSON)
-    return distinct_records(replies).select(
-        SWEEP, *[rec[c].alias(c) for c in ("cp", "np", "ed", "py", "px")], "terms")
+    return distinct_records(replies).select(SWEEP, *stop_fields().values(), "terms")
 
 
 def trusted_lines(replies: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -83,8 +98,7 @@ def trusted_lines(replies: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     The sign parts are their JSON text: strings unquoted, numbers as written.
     """
-    rec = F.from_json("record", schemas.LINE_RECORD_JSON)
-    text = F.from_json("record", schemas.LINE_RECORD_TEXT_JSON)
+    rec, text = line_fields(), line_sign_parts()
     return (distinct_records(replies, keep).select(
         SWEEP, *keep,
         rec["cl"].alias("codigo_linha"), rec["lc"].alias("circular"),
@@ -104,7 +118,7 @@ def refined_lines(trusted: DataFrame) -> DataFrame:
 
 def stop_rows(replies: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Serving rows of the stops table: one per distinct record of each sweep."""
-    rec = F.from_json("record", schemas.STOP_RECORD_JSON)
+    rec = stop_fields()
     return distinct_records(replies, keep).select(
         SWEEP, *keep,
         rec["cp"].alias("codigo_parada"), rec["np"].alias("nome_parada"),
@@ -115,13 +129,13 @@ def stop_rows(replies: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def route_stop_elements(requests: DataFrame) -> DataFrame:
     """Elements of successful per-line replies, flagged when they lack a stop code."""
     elements = reply_elements(requests)
-    has_cp = F.coalesce(F.array_contains(F.json_object_keys("record"), "cp"), F.lit(False))
+    has_cp = json_field(F.try_parse_json("record"), "cp").isNotNull()
     return elements.withColumn("has_cp", has_cp)
 
 
 def trusted_route_stops(requests: DataFrame) -> DataFrame:
     """One row per stop element with a stop code; repeats kept, order not kept."""
-    rec = F.from_json("record", schemas.STOP_RECORD_JSON)
+    rec = stop_fields()
     return (route_stop_elements(requests).where("has_cp").select(
         SWEEP, "codigo_linha", "sentido",
         rec["cp"].alias("codigo_parada"), rec["np"].alias("nome_parada"),
@@ -141,7 +155,7 @@ def route_stop_quarantine(requests: DataFrame) -> DataFrame:
 
 def fetch_failures(requests: DataFrame) -> DataFrame:
     """Requests that failed, as rows: bad HTTP status or a body that is not an array."""
-    is_array = F.from_json("body", "array<string>").isNotNull()
+    is_array = json_elements(json_value("body")).isNotNull()
     reason = (F.when(F.coalesce(F.col("status") != 200, F.lit(True)), "http_status")
               .when(~is_array, "bad_body"))
     return (requests.withColumn("reason", reason).where(F.col("reason").isNotNull())
@@ -150,14 +164,14 @@ def fetch_failures(requests: DataFrame) -> DataFrame:
 
 def ingest_counts(replies: DataFrame, catalog: str) -> DataFrame:
     """Per sweep and term: status, records returned, and the sweep's totals."""
-    arr = F.from_json("body", "array<string>")
+    arr = json_elements(json_value("body"))
     per_term = replies.select(F.lit(catalog).alias("catalog"), SWEEP, "term", "status",
-                              F.size(arr).alias("records"))
+                              F.coalesce(F.size(arr), F.lit(-1)).alias("records"))
     per_term = per_term.withColumn(
         "records", F.when(F.col("records") >= 0, F.col("records")).cast("int"))
     totals = per_term.groupBy(SWEEP).agg(F.sum("records").cast("int").alias("sweep_records"))
     distinct = (reply_elements(replies, only_ok=False).groupBy(SWEEP)
-                .agg(F.count_distinct("canon").cast("int").alias("sweep_distinct")))
+                .agg(F.count_distinct("record").cast("int").alias("sweep_distinct")))
     return (per_term.join(totals, SWEEP, "left").join(distinct, SWEEP, "left")
             .select("catalog", SWEEP, "term", "status", "records", "sweep_records",
                     F.coalesce("sweep_distinct", F.lit(0)).alias("sweep_distinct")))

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 MARKER_LINE = r"(?m)^(?:<<<<<<<|=======|>>>>>>>)[^\n]*(?:\n|$)"
 # One CSV record: quoted fields (doubled quotes inside) or other text, no bare newline.
 RECORD = r'(?:"(?:[^"]++|"")*+"|[^"\r\n]++)++'
-# One field of a record, captured with its quotes.
-FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One field of a record that has a comma in front, captured with its quotes.
+FIELD = r',("(?:[^"]++|"")*+"|[^,]*)'
 
 CALENDAR_DAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 
@@ -29,7 +29,7 @@ def _unquote(field: Column) -> Column:
 
 
 def _fields(record: Column) -> Column:
-    return F.transform(F.regexp_extract_all(record, F.lit(FIELD), 1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD), 1), _unquote)
 
 
 def feed_records(files: DataFrame) -> DataFrame:

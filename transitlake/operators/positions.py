@@ -7,8 +7,7 @@ document a vehicle is dropped when it is not an object or lacks one of
 ``p, a, ta, py, px`` (a key present with null is kept).
 
 Everything is expressed with built-in JSON and higher-order functions, so a
-document is processed inside one task with no Python and no shuffle; the only
-shuffle is choosing the current version of each object key.
+document is processed inside one task with no Python and no shuffle.
 """
 
 from __future__ import annotations
@@ -17,9 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitlake import schemas
-from transitlake.functions import (base_name, has_keys, hhmm_to_hhmmss, instant_to_wall,
-                                   parse_instant, replace_extension)
-from transitlake.functions.timefmt import LOCAL_ZONE
+from transitlake.functions import (as_boolean, as_double, as_int, as_text, base_name, has_keys,
+                                   hhmm_to_hhmmss, instant_to_wall, is_object, json_elements,
+                                   json_field, json_value, parse_instant, parse_stamp,
+                                   replace_extension)
+from transitlake.functions.timefmt import LOCAL_ZONE, STAMP
+from transitlake.operators.versions import drop_superseded
 
 DOC_REASONS = ("bad_json", "missing_hr", "missing_l", "bad_line")
 
@@ -28,19 +30,12 @@ def latest_versions(docs: DataFrame, key: str = "object_key",
                     version: str = "captured_at", row_id: str = "source_row") -> DataFrame:
     """Keep, per key, the row of its latest version; exact copies once.
 
-    When ``docs`` carries a physical row identity (``row_id``), the winner is
-    one row id per key, chosen on small columns with partial aggregation, and
-    the bodies are semi-joined to it: no body is compared, and when AQE
-    measures the winner table small the join is a broadcast, so bodies do not
-    move at all.  Without a row id, the latest version is found on the key
-    columns and copies are removed with a ``distinct`` that reuses the join's
-    partitioning, so bodies move at most once.
+    When ``docs`` names its rows (``row_id``), the few superseded rows are found on small
+    columns and the bodies do not move.  Without row names, the latest version is found on
+    the key columns and copies are removed with a ``distinct``, so bodies move once.
     """
     if row_id in docs.columns:
-        winners = (docs.groupBy(key)
-                   .agg(F.max(F.struct(version, row_id)).alias("_w"))
-                   .select(F.col(f"_w.{row_id}").alias(row_id)))
-        return docs.join(winners, row_id, "left_semi").drop(row_id)
+        return drop_superseded(docs, [key], [version], row_id).drop(row_id)
     latest = docs.groupBy(key).agg(F.max(version).alias(version))
     return docs.join(latest, [key, version], "left_semi").distinct()
 
@@ -50,42 +45,40 @@ def file_name_of(object_key: Column) -> Column:
     return replace_extension(base_name(object_key), ".json", ".parquet")
 
 
-def _line_check(element: Column) -> Column:
-    keys = F.json_object_keys(element)
-    parsed = F.from_json(element, schemas.POSITION_LINE_JSON)
-    return F.struct(keys.alias("keys"), parsed.alias("v"))
+def _vehicle(value: Column) -> Column:
+    """Typed fields of a vehicle and the reason why it is dropped (null when kept)."""
+    reason = (F.when(has_keys(value, schemas.POSITION_VEHICLE_KEYS), F.lit(None))
+              .when(is_object(value), "missing_key").otherwise("not_object"))
+    return F.struct(
+        reason.alias("reason"), as_int(json_field(value, "p")).alias("p"),
+        as_boolean(json_field(value, "a")).alias("a"), as_text(json_field(value, "ta")).alias("ta"),
+        as_double(json_field(value, "py")).alias("py"), as_double(json_field(value, "px")).alias("px"))
 
 
-def _line_is_bad(line: Column) -> Column:
-    return (line["keys"].isNull()
-            | ~has_keys(line["keys"], schemas.POSITION_LINE_KEYS)
-            | line["v"]["vs"].isNull())
+def _line(value: Column) -> Column:
+    """Typed fields of a line and its vehicles; ``vs`` is null for a malformed line."""
+    vehicles = F.transform(json_elements(json_field(value, "vs")), _vehicle)
+    return F.struct(
+        *[as_text(json_field(value, k)).alias(k) for k in ("c", "lt0", "lt1")],
+        *[as_int(json_field(value, k)).alias(k) for k in ("cl", "sl", "qv")],
+        F.when(has_keys(value, schemas.POSITION_LINE_KEYS), vehicles).alias("vs"))
 
 
 def assess_documents(docs: DataFrame) -> DataFrame:
-    """Add ``lines`` (parsed line elements) and ``reason`` (null when valid).
+    """Add ``hr``, ``lines`` (typed lines with their vehicles) and ``reason`` (null when valid).
 
     reason is the first rule broken: bad_json, missing_hr, missing_l, bad_line.
     """
-    keys = F.json_object_keys("body")
-    doc = F.from_json("body", schemas.POSITION_DOC_JSON)
-    out = docs.withColumn("_keys", keys).withColumn("_doc", doc)
-    lines = F.transform(F.col("_doc.l"), _line_check)
-    out = out.withColumn("lines", lines)
-    reason = (F.when(F.col("_keys").isNull(), "bad_json")
-              .when(~F.array_contains("_keys", "hr"), "missing_hr")
-              .when(~F.array_contains("_keys", "l") | F.col("_doc.l").isNull(), "missing_l")
-              .when(F.exists("lines", _line_is_bad), "bad_line"))
-    return (out.withColumn("reason", reason)
-            .withColumn("hr", F.col("_doc.hr"))
-            .drop("_keys", "_doc"))
-
-
-def vehicle_reason(element: Column) -> Column:
-    """Why a vehicle element is dropped (null when kept)."""
-    keys = F.json_object_keys(element)
-    return (F.when(keys.isNull(), "not_object")
-            .when(~has_keys(keys, schemas.POSITION_VEHICLE_KEYS), "missing_key"))
+    parsed = docs.withColumn("_doc", json_value("body"))
+    doc = F.col("_doc")
+    hr = json_field(doc, "hr")
+    out = parsed.select(*docs.columns, as_text(hr).alias("hr"), hr.isNotNull().alias("_timed"),
+                        (hr.isNotNull() | is_object(doc)).alias("_object"),
+                        F.transform(json_elements(json_field(doc, "l")), _line).alias("lines"))
+    reason = (F.when(~F.col("_object"), "bad_json").when(~F.col("_timed"), "missing_hr")
+              .when(F.col("lines").isNull(), "missing_l")
+              .when(F.exists("lines", lambda line: line["vs"].isNull()), "bad_line"))
+    return out.withColumn("reason", reason).drop("_object", "_timed")
 
 
 LINE_FIELDS = ("c", "cl", "sl", "lt0", "lt1", "qv")
@@ -104,16 +97,15 @@ def vehicle_elements(assessed: DataFrame) -> DataFrame:
         file_name_of(F.col("object_key")).alias("nome_arquivo"))
     keep = ["object_key", "captured_at", "arrived_at", "horario_referencia", "nome_arquivo"]
     lines = valid.select(*keep, F.posexplode("lines").alias("line_index", "line"))
-    lines = lines.select(*keep, "line_index",
-                         *[F.col("line.v")[c].alias(c) for c in LINE_FIELDS],
-                         F.col("line.v.vs").alias("vs"))
+    lines = lines.select(*keep, "line_index", *[F.col("line")[c].alias(c) for c in LINE_FIELDS],
+                         F.col("line.vs").alias("vs"))
     vehicles = lines.select(*keep, "line_index", *LINE_FIELDS,
                             F.posexplode("vs").alias("vehicle_index", "vehicle"))
-    return vehicles.withColumn("vehicle_reason", vehicle_reason(F.col("vehicle")))
+    return vehicles.withColumn("vehicle_reason", F.col("vehicle.reason"))
 
 
-def _serving_columns(vehicles: DataFrame, zone: str) -> list:
-    v = F.from_json("vehicle", schemas.POSITION_VEHICLE_JSON)
+def _serving_columns(zone: str) -> list:
+    v = F.col("vehicle")
     return [
         F.col("horario_referencia"),
         F.col("c").alias("letreiro_completo"),
@@ -136,7 +128,7 @@ def rows_from_assessed(assessed: DataFrame, zone: str = "UTC",
     """Typed serving rows of already assessed documents (see :func:`assess_documents`)."""
     vehicles = vehicle_elements(assessed).where(F.col("vehicle_reason").isNull())
     keep = ["object_key", "captured_at", "arrived_at"] if lineage else []
-    return vehicles.select(*keep, *_serving_columns(vehicles, zone))
+    return vehicles.select(*keep, *_serving_columns(zone))
 
 
 def flatten_documents(docs: DataFrame, zone: str = "UTC") -> DataFrame:
@@ -181,12 +173,12 @@ def vehicle_count_mismatch(docs: DataFrame) -> DataFrame:
     """
     valid = assess_documents(docs).where(F.col("reason").isNull())
     lines = valid.select("object_key", F.posexplode("lines").alias("line_index", "line"))
-    kept = F.size(F.filter("line.v.vs", lambda e: vehicle_reason(e).isNull()))
+    kept = F.size(F.filter("line.vs", lambda e: e["reason"].isNull()))
     out = lines.select(
         "object_key", F.col("line_index").cast("int"),
-        F.col("line.v.cl").alias("codigo_linha"),
-        F.col("line.v.sl").alias("sentido_operacao"),
-        F.col("line.v.qv").alias("qv"),
+        F.col("line.cl").alias("codigo_linha"),
+        F.col("line.sl").alias("sentido_operacao"),
+        F.col("line.qv").alias("qv"),
         kept.alias("kept"))
     return out.where(F.col("qv").isNull() | (F.col("qv") != F.col("kept")))
 
@@ -244,7 +236,7 @@ def raw_key_partitions(keys: DataFrame) -> DataFrame:
     """
     key = F.col("object_key")
     base = base_name(key)
-    stamp = F.regexp_extract(base, r"(\d{8}_\d{4})", 1)
+    stamp = F.regexp_extract(base, STAMP, 1)
     return keys.select("object_key").distinct().select(
         "object_key",
         _partition_value(key, "ano", r"^\d{4}$").alias("ano"),
@@ -252,8 +244,7 @@ def raw_key_partitions(keys: DataFrame) -> DataFrame:
         _partition_value(key, "dia", r"^(0[1-9]|[12]\d|3[01])$").alias("dia"),
         _partition_value(key, "hora", r"^([01]\d|2[0-3])$").alias("hora"),
         base.alias("base_name"),
-        F.when(stamp != "", F.try_to_timestamp(stamp, F.lit("yyyyMMdd_HHmm"))
-               .cast("timestamp_ntz")).alias("local_minute"),
+        parse_stamp(stamp).alias("local_minute"),
         file_name_of(key).alias("nome_arquivo"),
     )
 

@@ -5,30 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitlake.functions import is_json_object, json_truthy
+from transitlake.functions import (as_plain_text, is_object, json_elements, json_field, json_truthy,
+                                   json_value)
 
 
 def completed_titles(replies: DataFrame) -> DataFrame:
     """Per successful fetch (one run): titles of completed records, in array order."""
-    arr = F.from_json("body", "array<string>")
-    kept = F.filter(arr, lambda e: is_json_object(e) & json_truthy(e, "completed"))
-    titles = F.transform(kept, lambda e: F.from_json(e, "struct<title:string>")["title"])
+    records = F.filter(json_elements(json_value("body")),
+                       lambda e: is_object(e) & json_truthy(json_field(e, "completed")))
+    titles = F.transform(records, lambda e: as_plain_text(json_field(e, "title")))
     return (replies.where(F.col("status") == 200)
             .select("reply_id", "fetched_at",
                     F.coalesce(titles, F.array().cast("array<string>")).alias("titles")))
 
 
-def number_titles(runs: DataFrame, start_id: int = 0) -> DataFrame:
-    """Consecutive ids from ``start_id + 1`` across runs in fetch order.
+def number_titles(runs: DataFrame, start_id: int = 0, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Consecutive ids from ``start_id + 1`` across runs in fetch order; ``keep`` may name ``reply_id``.
 
-    Only the per-run counts (one row per run) pass through the ordered
-    window; the titles themselves are numbered inside their own row.
+    Only one count per run goes through the ordered window.  It is joined back to the runs,
+    and the titles are numbered inside their own row.
     """
-    order = Window.orderBy("fetched_at", "reply_id").rowsBetween(
-        Window.unboundedPreceding, -1)
-    counted = runs.withColumn(
-        "offset", F.coalesce(F.sum(F.size("titles")).over(order), F.lit(0)) + F.lit(start_id))
-    return counted.select(
-        "reply_id", "fetched_at", "offset",
-        F.posexplode("titles").alias("pos", "title")).select(
-        (F.col("offset") + F.col("pos") + 1).cast("bigint").alias("id"), "title")
+    order = Window.orderBy("fetched_at", "reply_id").rowsBetween(Window.unboundedPreceding, -1)
+    counts = runs.select("reply_id", "fetched_at", F.size("titles").alias("count"))
+    offsets = counts.select(F.col("reply_id").alias("run"),
+                            (F.coalesce(F.sum("count").over(order), F.lit(0)) + F.lit(start_id)).alias("offset"))
+    return (runs.join(offsets, F.col("reply_id") == F.col("run"))
+            .select("reply_id", "offset", F.posexplode("titles").alias("pos", "title"))
+            .select(*keep, (F.col("offset") + F.col("pos") + 1).cast("bigint").alias("id"), "title"))

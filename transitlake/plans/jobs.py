@@ -24,15 +24,15 @@ from transitlake.operators import positions as pos
 from transitlake.operators import predictions as pred
 from transitlake.operators import ridership as rid
 from transitlake.operators import todos as tod
-from transitlake.operators.layout import spread_if_narrow
-from transitlake.plans.lake import (Lake, ServingTable, land_csv, read_csv,
-                                    read_parquet_or_empty, write_append, write_overwrite)
+from transitlake.operators.versions import written_ids
+from transitlake.plans.lake import Lake, RunLog, ServingTable, land_csv, read_csv, write_overwrite
 from transitlake.sources import read_input
+from transitlake.sources.tables import ROW_ID
 
 Transform = Callable[[DataFrame], DataFrame]
 
-PROCESSED_LOG = table_schema(
-    "nome_arquivo string, object_key string, captured_at timestamp, reason string")
+POSITIONS_LOG = table_schema("object_key string, captured_at timestamp, reason string")
+PREDICTIONS_LOG = table_schema("run_at timestamp, nome_arquivo string")
 HOUR_PARTITIONS = ("ano", "mes", "dia", "hora")
 DAY_PARTITIONS = ("ano", "mes", "dia")
 
@@ -44,18 +44,23 @@ def local_parts(ts_col: str, parts: tuple[str, ...], zone: str = LOCAL_ZONE) ->
     return [F.date_format(local, fmt[p]).alias(p) for p in parts]
 
 
-def promote(spark: SparkSession, source: str, target: str, schema: StructType,
-            partitions: tuple[str, ...], transform: Transform | None = None) -> None:
-    """Copy files' rows not yet in ``target`` from ``source``, optionally transformed.
+def write_run(rows: DataFrame, path: str, partitions: tuple[str, ...] = ()) -> DataFrame:
+    """Write one run's rows of a layer in place of an earlier try; return them as written.
 
-    Rows are matched by ``nome_arquivo``, so a rerun promotes nothing twice.
+    Rows are first gathered by partition, so each gets few files; a large one is split.
     """
-    src = read_parquet_or_empty(spark, source, with_partitions(schema, partitions))
-    done = read_parquet_or_empty(spark, target, with_partitions(schema, partitions))
-    new = src.join(done.select("nome_arquivo").distinct(), "nome_arquivo", "left_anti")
-    if transform is not None:
-        new = transform(new)
-    write_append(new, target, partitions)
+    if partitions:
+        rows = rows.hint("rebalance", *partitions)
+    rows.write.mode("overwrite").partitionBy(*partitions).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def load_run(layers: dict[str, DataFrame | str], rows: DataFrame, partitions: tuple[str, ...],
+             run: str, table: ServingTable, refine: Transform | None) -> DataFrame:
+    """Take one run's rows through the trusted, refined and serving layers."""
+    trusted = write_run(rows, f"{layers['trusted']}/{run}", partitions)
+    refined = write_run(refine(trusted) if refine else trusted, f"{layers['refined']}/{run}", partitions)
+    return table.append_once(refined.select(*table.schema.fieldNames()), load=run.replace("=", "-"))
 
 
 def with_partitions(schema: StructType, partitions: tuple[str, ...]) -> StructType:
@@ -68,42 +73,48 @@ def with_partitions(schema: StructType, partitions: tuple[str, ...]) -> StructTy
 
 # --- positions --------------------------------------------------------------
 
+def _new_documents(docs: DataFrame, log: RunLog, table: ServingTable) -> DataFrame:
+    """Latest versions of files that are neither loaded nor dealt with in this version.
+
+    Everything is decided on keys and times.  Only the bodies of the chosen rows are read.
+    """
+    if ROW_ID not in docs.columns:
+        docs = pos.latest_versions(docs).withColumn(ROW_ID, F.col("object_key"))
+    latest = docs.groupBy("object_key").agg(
+        F.max(F.struct("captured_at", ROW_ID)).alias("latest")).select("object_key", "latest.*")
+    known = log.entries().groupBy("object_key").agg(F.max("captured_at").alias("known"))
+    fresh = (latest.join(known, "object_key", "left")
+             .where(F.col("known").isNull() | (F.col("captured_at") > F.col("known")))
+             .withColumn("nome_arquivo", pos.file_name_of(F.col("object_key"))))
+    table.ensure()
+    loaded = table.loaded(fresh, load=log.run.replace("=", "-"))
+    wanted = written_ids(fresh.join(loaded, "nome_arquivo", "left_anti").select(ROW_ID), "new-documents")
+    return docs.join(wanted, ROW_ID, "left_semi").drop(ROW_ID)
+
+
 def run_positions_job(spark: SparkSession, docs: DataFrame, lake: Lake,
                       prior_served: DataFrame | None = None,
                       refine: Transform | None = None) -> DataFrame:
     """Validate, flatten and load new position snapshots; return the appended rows.
 
-    Trusted and refined rows are written per local ano/mes/dia/hora; a file is
-    processed once (J2) and loaded once (J3), whole or not at all.
+    Each layer gets the run's rows in a folder of its own, by local ano/mes/dia/hora.  A run
+    that stopped is repeated in the same folders.  A file is loaded once, whole or not at all;
+    one that was rejected or empty gets another chance when a newer capture arrives.
     """
-    log_path = lake.path("trusted", "positions_processed")
-    current = pos.latest_versions(docs).withColumn(
-        "nome_arquivo", pos.file_name_of(F.col("object_key")))
-    done = read_parquet_or_empty(spark, log_path, PROCESSED_LOG).select("nome_arquivo")
-    new_docs = spread_if_narrow(
-        current.join(done, "nome_arquivo", "left_anti").drop("nome_arquivo"), source=docs)
-
-    # Parsed once for the quarantine, the trusted rows and the processed log;
-    # persisted only for this run and recomputed from lineage if lost.
-    assessed = pos.assess_documents(new_docs).persist(StorageLevel.MEMORY_AND_DISK)
-    quarantine = assessed.where(F.col("reason").isNotNull()).select(
-        "object_key", "captured_at", "reason")
-    write_append(quarantine, lake.path("quarantine", "positions"))
-
-    rows = pos.rows_from_assessed(assessed, lineage=True)
-    trusted = rows.select(*schemas.POSITIONS_COLUMNS, *local_parts("captured_at", HOUR_PARTITIONS))
-    write_append(trusted, lake.path("trusted", "positions"), HOUR_PARTITIONS)
-    write_append(assessed.select(pos.file_name_of(F.col("object_key")).alias("nome_arquivo"),
-                                 "object_key", "captured_at", "reason"), log_path)
-    assessed.unpersist()
-
-    promote(spark, lake.path("trusted", "positions"), lake.path("refined", "positions"),
-            schemas.SERVED_POSITIONS, HOUR_PARTITIONS, refine)
-    refined = read_parquet_or_empty(spark, lake.path("refined", "positions"),
-                                    with_partitions(schemas.SERVED_POSITIONS, HOUR_PARTITIONS))
+    log = RunLog(spark, lake.path("trusted", "positions_log"), POSITIONS_LOG)
     table = ServingTable(spark, lake.path("serving", "positions"), schemas.SERVED_POSITIONS,
                          prior=prior_served)
-    return table.append_once(refined)
+    # Parsed once for the quarantine, the rows and the log; recomputed if lost.
+    assessed = pos.assess_documents(_new_documents(docs, log, table)).persist(StorageLevel.MEMORY_AND_DISK)
+    write_run(assessed.where(F.col("reason").isNotNull()).select(*POSITIONS_LOG.fieldNames()),
+              f"{lake.path('quarantine', 'positions')}/{log.run}")
+    rows = pos.rows_from_assessed(assessed, lineage=True).select(
+        *schemas.POSITIONS_COLUMNS, *local_parts("captured_at", HOUR_PARTITIONS))
+    layers = {layer: lake.path(layer, "positions") for layer in ("trusted", "refined")}
+    appended = load_run(layers, rows, HOUR_PARTITIONS, log.run, table, refine)
+    log.finish(assessed)
+    assessed.unpersist()
+    return appended
 
 
 def positions_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,58 +138,46 @@ def replace_files(served: DataFrame, rows: DataFrame, key: str = "nome_arquivo")
 def positions_upsert_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table after replacing each re-flattened file's rows."""
     raw = read_input(spark, data_dir, "position_docs", with_row_id=True)
-    docs = spread_if_narrow(pos.latest_versions(raw), source=raw)
     return replace_files(read_input(spark, data_dir, "served_positions"),
-                         pos.flatten_documents(docs))
+                         pos.flatten_documents(pos.latest_versions(raw)))
 
 
 # --- predictions ------------------------------------------------------------
 
+def land_runs(replies: DataFrame, path: str) -> None:
+    """Land the chosen replies of each run as one consolidated file, in place of an earlier try.
+
+    A file has one JSON line per requested line and lies under its run's local ano/mes/dia.
+    """
+    landed = pred.chosen_replies(replies).select(
+        "run_at", "codigo_linha", "fetch_id", "body", *local_parts("run_at", DAY_PARTITIONS),
+        pred.run_file_name(F.col("run_at"), extension=".json").alias("arquivo"))
+    (landed.repartition("arquivo").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*DAY_PARTITIONS, "arquivo").json(path))
+
+
 def run_predictions_job(spark: SparkSession, replies: DataFrame, lake: Lake,
                         refine: Transform | None = None) -> DataFrame:
-    """Record attempts, consolidate runs, flatten in local time, load each run file once."""
-    attempts_path = lake.path("raw", "prediction_attempts")
-    recorded = read_parquet_or_empty(spark, attempts_path, schemas.PREDICTION_REPLIES)
-    write_append(replies.join(recorded.select("fetch_id"), "fetch_id", "left_anti"),
-                 attempts_path)
-    attempts = spark.read.schema(schemas.PREDICTION_REPLIES).parquet(attempts_path)
-
-    outcomes = pred.retry_outcomes(attempts)
-    write_overwrite(outcomes.where(~F.col("succeeded")),
-                    lake.path("reports", "prediction_failed_lines"))
-
-    chosen = pred.chosen_replies(attempts).withColumn(
-        "object_key", pred.run_object_key(F.col("run_at")))
-    landed = chosen.select("object_key", "run_at", "codigo_linha", "fetch_id", "body",
-                           *local_parts("run_at", DAY_PARTITIONS))
-    raw_path = lake.path("raw", "previsao_linha")
-    write_overwrite(landed.repartition("object_key"), raw_path, DAY_PARTITIONS)
-
-    raw_schema = table_schema("object_key string, run_at timestamp, codigo_linha int, "
-                                    "fetch_id bigint, body string")
-    log_path = lake.path("trusted", "predictions_processed")
-    done = read_parquet_or_empty(spark, log_path, table_schema("nome_arquivo string"))
-    landed = spark.read.schema(with_partitions(raw_schema, DAY_PARTITIONS)).parquet(raw_path)
-    raw = (landed.withColumn("nome_arquivo", pred.run_file_name(F.col("run_at")))
-           .join(done, "nome_arquivo", "left_anti"))
-    assessed = pred.assess_replies(spread_if_narrow(raw, source=landed)).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    write_append(pred.reply_quarantine(assessed), lake.path("quarantine", "predictions"))
-    rows = pred.flatten_replies(assessed)
-    parts = [F.substring(F.regexp_extract("nome_arquivo", r"(\d{8})_", 1), 1, 4).alias("ano"),
-             F.substring(F.regexp_extract("nome_arquivo", r"(\d{8})_", 1), 5, 2).alias("mes"),
-             F.substring(F.regexp_extract("nome_arquivo", r"(\d{8})_", 1), 7, 2).alias("dia")]
-    write_append(rows.select(*schemas.PREDICTIONS_COLUMNS, *parts),
-                 lake.path("trusted", "predictions"), DAY_PARTITIONS)
-    write_append(raw.select("nome_arquivo").distinct(), log_path)
-    assessed.unpersist()
-
-    promote(spark, lake.path("trusted", "predictions"), lake.path("refined", "predictions"),
-            schemas.PREDICTIONS, DAY_PARTITIONS, refine)
-    refined = read_parquet_or_empty(spark, lake.path("refined", "predictions"),
-                                    with_partitions(schemas.PREDICTIONS, DAY_PARTITIONS))
+    """Record attempts, consolidate new runs, flatten in local time, load each run file once."""
+    log = RunLog(spark, lake.path("trusted", "predictions_log"), PREDICTIONS_LOG)
     table = ServingTable(spark, lake.path("serving", "predictions"), schemas.PREDICTIONS)
-    return table.append_once(refined)
+    runs = replies.select("run_at").distinct().join(log.entries().select("run_at"), "run_at", "left_anti")
+    new = replies.join(written_ids(runs, "new-runs"), "run_at", "left_semi")
+
+    attempts = write_run(new.select(*schemas.PREDICTION_REPLIES.fieldNames()),
+                         f"{lake.path('raw', 'prediction_attempts')}/{log.run}")
+    write_run(pred.retry_outcomes(attempts).where(~F.col("succeeded")),
+              f"{lake.path('reports', 'prediction_failed_lines')}/{log.run}")
+    land_runs(attempts, lake.path("raw", "previsao_linha"))
+    assessed = pred.assess_replies(pred.chosen_replies(attempts)).persist(StorageLevel.MEMORY_AND_DISK)
+    write_run(pred.reply_quarantine(assessed), f"{lake.path('quarantine', 'predictions')}/{log.run}")
+    rows = pred.flatten_replies(assessed, carry=("run_at",)).select(
+        *schemas.PREDICTIONS_COLUMNS, *local_parts("run_at", DAY_PARTITIONS))
+    layers = {layer: lake.path(layer, "predictions") for layer in ("trusted", "refined")}
+    appended = load_run(layers, rows, DAY_PARTITIONS, log.run, table, refine)
+    log.finish(attempts.select("run_at", pred.run_file_name(F.col("run_at")).alias("nome_arquivo")).distinct())
+    assessed.unpersist()
+    return appended
 
 
 def predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,23 +196,22 @@ ROUTE_STOPS_RAW = table_schema(
     "latitude double, longitude double")
 
 
-def _land_if_any(df: DataFrame, path: str) -> None:
-    """Replace the raw CSV with this sweep's records; keep the last one if there are none."""
-    if not df.isEmpty():
-        land_csv(df, path)
+def _landed(df: DataFrame, path: str, schema: StructType) -> DataFrame:
+    """Replace the raw CSV with this sweep's records and read it back.
+
+    A sweep without records lands nothing, leaves the last file as it is and has no rows.
+    """
+    if df.isEmpty():
+        return df.sparkSession.createDataFrame([], schema)
+    land_csv(df, path)
+    return read_csv(df.sparkSession, path, schema)
 
 
 def run_lines_job(spark: SparkSession, replies: DataFrame, lake: Lake) -> DataFrame:
     """Latest digit sweep -> raw CSV -> trusted -> refined -> full refresh of the line table."""
     records = cat.distinct_records(cat.latest_sweep(replies))
-    typed = F.from_json("record", schemas.LINE_RECORD_JSON)
-    text = F.from_json("record", schemas.LINE_RECORD_TEXT_JSON)
-    raw = records.select(typed["cl"].alias("cl"), typed["lc"].alias("lc"),
-                         text["lt"].alias("lt"), typed["sl"].alias("sl"),
-                         text["tl"].alias("tl"), typed["tp"].alias("tp"), typed["ts"].alias("ts"))
-    raw_path = lake.path("raw", "lines")
-    _land_if_any(raw, raw_path)
-    landed = read_csv(spark, raw_path, LINES_RAW)
+    landed = _landed(records.select(*(cat.line_fields() | cat.line_sign_parts()).values()),
+                     lake.path("raw", "lines"), LINES_RAW)
     trusted = landed.select(F.col("cl").alias("codigo_linha"), F.col("lc").alias("circular"),
                             F.col("lt").alias("prim_letreiro"), F.col("tl").alias("seg_letreiro"),
                             F.col("sl").alias("sentido")).distinct()
@@ -234,11 +232,7 @@ def lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_stops_job(spark: SparkSession, replies: DataFrame, lake: Lake) -> DataFrame:
     """Latest letter sweep -> raw CSV -> trusted -> refined -> full refresh of the stop table."""
     records = cat.distinct_records(cat.latest_sweep(replies))
-    rec = F.from_json("record", schemas.STOP_RECORD_JSON)
-    raw = records.select(*[rec[c].alias(c) for c in ("cp", "np", "ed", "py", "px")])
-    raw_path = lake.path("raw", "stops")
-    _land_if_any(raw, raw_path)
-    landed = read_csv(spark, raw_path, STOPS_RAW)
+    landed = _landed(records.select(*cat.stop_fields().values()), lake.path("raw", "stops"), STOPS_RAW)
     trusted = landed.select(F.col("cp").alias("codigo_parada"), F.col("np").alias("nome_parada"),
                             F.col("ed").alias("endereco_parada"), F.col("py").alias("latitude"),
                             F.col("px").alias("longitude"))
@@ -261,10 +255,9 @@ def run_route_stops_job(spark: SparkSession, requests: DataFrame, lake: Lake) ->
     latest = cat.latest_sweep(requests)
     write_overwrite(cat.fetch_failures(latest), lake.path("reports", "route_stop_failures"))
     write_overwrite(cat.route_stop_quarantine(latest), lake.path("quarantine", "route_stops"))
-    raw = cat.trusted_route_stops(latest).drop(cat.SWEEP)
-    raw_path = lake.path("raw", "route_stops")
-    _land_if_any(raw, raw_path)
-    write_overwrite(read_csv(spark, raw_path, ROUTE_STOPS_RAW), lake.path("trusted", "route_stops"))
+    landed = _landed(cat.trusted_route_stops(latest).drop(cat.SWEEP), lake.path("raw", "route_stops"),
+                     ROUTE_STOPS_RAW)
+    write_overwrite(landed, lake.path("trusted", "route_stops"))
     refined = cat.refined_route_stops(spark.read.parquet(lake.path("trusted", "route_stops")))
     write_overwrite(refined, lake.path("refined", "route_stops"))
     table = ServingTable(spark, lake.path("serving", "route_stops"), schemas.ROUTE_STOPS)
@@ -319,18 +312,14 @@ def ridership_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- todos ----------------------------------------------------------------------
 
 def run_todos_job(spark: SparkSession, replies: DataFrame, lake: Lake) -> DataFrame:
-    """Append each run's completed titles in its own commit, ids continuing across runs."""
-    target = lake.path("serving", "todos")
-    table = ServingTable(spark, target, schemas.TODOS)
+    """Append the completed titles of all runs, ids continuing; each run is a load of its own."""
+    table = ServingTable(spark, lake.path("serving", "todos"), schemas.TODOS)
     table.ensure()
-    runs = tod.completed_titles(replies)
-    order = [r["reply_id"] for r in
-             runs.select("reply_id", "fetched_at").orderBy("fetched_at", "reply_id").collect()]
-    for reply_id in order:
-        start = table.read().agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-        numbered = tod.number_titles(runs.where(F.col("reply_id") == reply_id), int(start))
-        write_append(numbered.withColumn(ServingTable.LOAD, F.lit(f"run-{reply_id}")),
-                     target, (ServingTable.LOAD,))
+    start = table.read().agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    numbered = tod.number_titles(tod.completed_titles(replies), int(start), keep=("reply_id",))
+    load = F.concat(F.lit(f"from-{start + 1}-reply-"), F.col("reply_id"))
+    (numbered.select(*schemas.TODOS.fieldNames(), load.alias(ServingTable.LOAD))
+     .write.mode("append").partitionBy(ServingTable.LOAD).parquet(table.path))
     return table.read()
 
 

@@ -2,9 +2,9 @@
 
 One root holds ``raw``, ``trusted``, ``refined``, ``quarantine``, ``reports``
 and ``serving`` areas.  Serving tables are Parquet datasets partitioned by
-``load_id``: each job run appends its rows under a new load id in one write,
+``load_id``: each job run writes its rows under its own load id in one write,
 so a run's files appear together or not at all, a retried run overwrites its
-own partition only, and the rows of one run can be read back exactly.
+own load only, and the rows of one run can be read back exactly.
 """
 
 from __future__ import annotations
@@ -64,15 +64,19 @@ def write_append(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -
     writer.parquet(path)
 
 
+# What a null reads as in a raw CSV layer; empty text is an empty field.
+CSV_NULL = "\\N"
+CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"', "nullValue": CSV_NULL, "emptyValue": "",
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def land_csv(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Replace a headed raw CSV layer; quotes are escaped by doubling them.
 
     With partitions (for example year and month) only the partitions present
     in ``df`` are replaced; other months stay as they are.
     """
-    writer = (df.write.mode("overwrite").option("header", True)
-              .option("quote", '"').option("escape", '"')
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    writer = df.write.mode("overwrite").options(**CSV_OPTIONS)
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.csv(path)
@@ -84,24 +88,51 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     ``enforceSchema=False`` makes the reader check each file's header against
     the declared column names instead of silently binding by position.
     """
-    return (spark.read.schema(schema).option("header", True).option("quote", '"')
-            .option("escape", '"').option("multiLine", True).option("enforceSchema", False)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .csv(path))
+    return (spark.read.schema(schema).options(**CSV_OPTIONS)
+            .option("multiLine", True).option("enforceSchema", False).csv(path))
 
 
-def cached_keys(spark: SparkSession, rows: DataFrame, key: str, path: str) -> DataFrame:
-    """Distinct ``key`` values of an unchanging DataFrame, written once to ``path``."""
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder, on any Hadoop file system; none if it is absent."""
     if not path_exists(spark, path):
-        rows.select(key).distinct().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+class RunLog:
+    """Which files each finished run of a job has dealt with.
+
+    A run writes all its layers under its own number and its log entry last.  A run that
+    stopped on the way has no entry, so the next one takes the same number and replaces
+    whatever it left.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark, self.path, self.schema = spark, path, schema
+        done = [n for n in child_names(spark, path) if path_exists(spark, f"{path}/{n}/_SUCCESS")]
+        self.run = f"run={len(done) + 1:08d}"
+        self.done = [f"{path}/{n}" for n in done]
+
+    def entries(self) -> DataFrame:
+        """Entries of all finished runs."""
+        if not self.done:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*self.done)
+
+    def finish(self, entries: DataFrame) -> None:
+        """Record this run as finished; a run without entries leaves no trace."""
+        rows = entries.select(*self.schema.fieldNames())
+        if not rows.isEmpty():
+            rows.write.mode("overwrite").parquet(f"{self.path}/{self.run}")
 
 
 class ServingTable:
-    """A serving table: declared schema, load-partitioned Parquet, optional prior rows.
+    """A serving table: declared schema, one Parquet folder per load, optional prior rows.
 
-    ``prior`` holds rows loaded before this lake existed (for example an
-    external serving table); they count as loaded but are never rewritten.
+    ``prior`` holds rows loaded before this lake existed (for example an external serving
+    table); they count as loaded but are never rewritten.
     """
 
     LOAD = "load_id"
@@ -113,9 +144,12 @@ class ServingTable:
     def ensure(self) -> None:
         """Create the table with its schema if it does not exist yet."""
         if not path_exists(self.spark, self.path):
-            empty = self.spark.createDataFrame([], self.schema).withColumn(
-                self.LOAD, F.lit("init"))
-            empty.write.mode("overwrite").partitionBy(self.LOAD).parquet(self.path)
+            self._write(self.spark.createDataFrame([], self.schema), "")
+
+    def _write(self, rows: DataFrame, load: str) -> DataFrame:
+        path = f"{self.path}/{self.LOAD}={load or 'init'}"
+        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(self.schema).parquet(path)
 
     def _stored(self) -> DataFrame:
         schema = StructType(list(self.schema.fields)).add(self.LOAD, "string")
@@ -127,43 +161,38 @@ class ServingTable:
         return rows if self.prior is None else self.prior.select(
             *self.schema.fieldNames()).unionByName(rows)
 
-    def loaded(self, key: str) -> DataFrame:
-        """Distinct values of ``key`` already in the table.
+    def loaded(self, wanted: DataFrame, key: str = "nome_arquivo", load: str = "") -> DataFrame:
+        """Those of the ``wanted`` keys that the table holds, but for rows of ``load``.
 
-        The prior rows never change, so their keys are computed once and kept
-        beside the table; later runs read that small list instead of scanning
-        the prior table again.  The table's own loads are a pruned one-column
-        scan.
+        The tables are asked each time, so what other processes have loaded counts.
         """
-        own = self._stored().select(key)
-        if self.prior is None:
-            return own.distinct()
-        return own.unionByName(cached_keys(self.spark, self.prior, key,
-                                           f"{self.path}_prior_{key}")).distinct()
+        own = self._stored().where(F.col(self.LOAD) != load).select(key)
+        held = own if self.prior is None else own.unionByName(self.prior.select(key))
+        return held.join(wanted.select(key).distinct(), key, "left_semi").distinct()
 
-    def append_once(self, rows: DataFrame, key: str = "nome_arquivo") -> DataFrame:
+    def append_once(self, rows: DataFrame, key: str = "nome_arquivo", load: str = "") -> DataFrame:
         """Append the rows whose ``key`` is not loaded yet; return exactly those rows.
 
-        All new rows go out in one write under a fresh load id, so a file's
-        rows are committed together; a rerun finds every key loaded and adds
-        nothing.
+        All new rows go out in one write, so a file's rows appear together.  A run that is
+        repeated under the same ``load`` replaces what it wrote before.
         """
         self.ensure()
-        load_id = uuid.uuid4().hex
-        new = rows.select(*self.schema.fieldNames()).join(self.loaded(key), key, "left_anti")
-        write_append(new.withColumn(self.LOAD, F.lit(load_id)), self.path, (self.LOAD,))
-        return self._stored().where(F.col(self.LOAD) == load_id).drop(self.LOAD)
+        load = load or uuid.uuid4().hex
+        return self._write(rows.join(self.loaded(rows, key, load), key, "left_anti"), load)
 
     def replace_all(self, rows: DataFrame) -> DataFrame:
-        """Full refresh: every row is replaced, nothing is merged.
+        """Full refresh: write a new load, which then stands for the whole table.
 
-        ``rows`` should come from an already written layer (the refined
-        table), so the data is validated and materialised before the old
-        serving rows are dropped.
+        Until the new load is complete, ``current`` gives the one before it.
         """
         self.ensure()
-        load_id = uuid.uuid4().hex
-        (rows.select(*self.schema.fieldNames()).withColumn(self.LOAD, F.lit(load_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy(self.LOAD).parquet(self.path))
-        return self._stored().drop(self.LOAD)
+        return self._write(rows, f"{len(self._refreshes()) + 1:08d}")
+
+    def _refreshes(self) -> list[str]:
+        names = [n for n in child_names(self.spark, self.path) if n != f"{self.LOAD}=init"]
+        return sorted(n for n in names if path_exists(self.spark, f"{self.path}/{n}/_SUCCESS"))
+
+    def current(self) -> DataFrame:
+        """The rows of the latest full refresh."""
+        latest = (self._refreshes() or [f"{self.LOAD}=init"])[-1]
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{latest}")

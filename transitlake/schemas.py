@@ -63,25 +63,10 @@ INPUTS = {
     "todo_replies": TODO_REPLIES,
 }
 
-# JSON payloads.  Children stay as raw JSON text (array<string>) one level at a
-# time, so key presence can still be checked before typing.
-POSITION_DOC_JSON = "struct<hr:string, l:array<string>>"
-POSITION_LINE_JSON = ("struct<c:string, cl:int, sl:int, lt0:string, lt1:string, qv:int, "
-                      "vs:array<string>>")
-POSITION_VEHICLE_JSON = "struct<p:int, a:boolean, ta:string, py:double, px:double>"
+# Keys that a line and a vehicle of a position snapshot must have.
 POSITION_LINE_KEYS = ("c", "cl", "sl", "lt0", "lt1", "qv", "vs")
 POSITION_VEHICLE_KEYS = ("p", "a", "ta", "py", "px")
 
-PREDICTION_DOC_JSON = "struct<hr:string, ps:array<string>>"
-PREDICTION_STOP_JSON = "struct<cp:int, np:string, py:double, px:double, vs:array<string>>"
-PREDICTION_VEHICLE_JSON = ("struct<p:int, p_text:string, t:string, a:boolean, ta:string, "
-                           "py:double, px:double>")
-
-LINE_RECORD_JSON = ("struct<cl:int, lc:boolean, lt:string, sl:int, tl:int, tp:string, "
-                    "ts:string>")
-LINE_RECORD_TEXT_JSON = "struct<lt:string, tl:string>"
-STOP_RECORD_JSON = "struct<cp:int, np:string, ed:string, py:double, px:double>"
-
 # Serving tables, columns in serving order.
 POSITIONS_COLUMNS = [f.name for f in SERVED_POSITIONS.fields]
 PREDICTIONS = table_schema(

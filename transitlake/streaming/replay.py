@@ -3,8 +3,8 @@
 The landed tables record when each object arrived.  To run a stream over
 them, rows are written into an inbox folder wave by wave in arrival order and
 the stream is restarted from its checkpoint after every wave, exactly as a
-scheduled job would resume after each poll.  Wave boundaries are quantiles of
-the arrival time, so only a handful of numbers reach the driver.
+scheduled job would resume after each poll.  Wave boundaries are approximate quantiles
+of the arrival time, so only a handful of numbers reach the driver.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ def arrival_waves(df: DataFrame, order_col: str, waves: int) -> list:
     """Upper bounds (exclusive, in micros) of ``waves`` arrival-ordered slices."""
     micros = df.select(F.unix_micros(F.col(order_col)).alias("t"))
     probs = [i / waves for i in range(1, waves)]
-    bounds = sorted(set(micros.approxQuantile("t", probs, 0.0))) if probs else []
+    bounds = sorted(set(micros.approxQuantile("t", probs, 0.01))) if probs else []
     return bounds + [None]
 
 
