@@ -34,8 +34,8 @@ HOLD_OUT = 10
 PRIOR = 0.1
 #: Weight of the single-word probability in that of a pair, in occurrences of the context.
 BACKING = 20.0
-CHUNK_TOKENS = 4_000_000
-SHARD_TOKENS = 4_000_000
+CHUNK_TOKENS = 3_000_000
+SHARD_TOKENS = 3_000_000
 #: Contexts with more than this share of all tokens are split over the shards.
 FREQUENT = 1e-4
 

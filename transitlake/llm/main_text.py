@@ -3,7 +3,7 @@
 Pages of one host are filled from a template, so its fixed parts recur together.  The tokens
 of a page are its containers and the texts that stand outside the article.  Tokens of a host
 with the same occurrence vector, the same count on every page, form a class.  A class is
-valid if it has several tokens and spans at least half of the host's pages.  Valid classes
+valid if it spans at least half of the host's pages and, for texts, has several tokens.  Valid classes
 are nested: a text belongs to the template only if its container does too.  What remains are
 the slots.  Slots in containers that name themselves as menus, notices, adverts and so on are
 left out, and if a page marks its article, so is everything beside it.
@@ -64,7 +64,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
     sizes = pages.groupBy("host").agg(F.count("*").alias("all_pages"))
     classes = tokens.groupBy("host", "pages", "vector").agg(F.count("*").alias("tokens"))
     valid = (tokens.join(classes, ["host", "pages", "vector"]).join(sizes, "host")
-             .filter((F.col("tokens") >= MIN_TOKENS) & (2 * F.col("pages") >= F.col("all_pages")))
+             .filter("2 * pages >= all_pages").filter(F.col("container").isNull() | (F.col("tokens") >= MIN_TOKENS))
              .select("host", "token", "container"))
     containers = valid.filter("container is null").select("host", F.col("token").alias("container"))
     return (valid.filter("container is not null").join(containers, ["host", "container"])
