@@ -98,14 +98,14 @@ def fleet_per_line_day(served: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("rows")))
 
 
-def daily_active_vehicles_approx(served: DataFrame, rsd: float = 0.01) -> DataFrame:
+def daily_active_vehicles_approx(served: DataFrame, sketch_size: int = 14) -> DataFrame:
     """HyperLogLog estimate of distinct buses per day, with the exact row count.
 
-    A relative standard deviation of 1% keeps the estimate well inside 5%
-    while each day's sketch stays a few kilobytes, whatever the fleet size.
+    ``sketch_size`` is the logarithm of the number of buckets; 14 keeps the usual error
+    below one percent in a few kilobytes a day, whatever the fleet size.
     """
     return (with_service_date(served).groupBy("service_date")
-            .agg(F.approx_count_distinct("prefixo_veiculo", rsd).cast("double")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("prefixo_veiculo", sketch_size)).cast("double")
                  .alias("vehicles_approx"),
                  F.count(F.lit(1)).alias("rows"),
                  F.count("prefixo_veiculo").alias("_buses"))
@@ -130,11 +130,10 @@ def stale_fix_share(served: DataFrame, threshold_seconds: int = 600,
     The poll instant is the file name's local stamp expressed as UTC wall
     time, the same clock as ``horario_localizacao``.
     """
-    stamps = file_stamps(served).select(
-        "nome_arquivo", F.convert_timezone(F.lit(zone), F.lit("UTC"), F.col("poll")).alias("_poll"))
+    poll = F.convert_timezone(F.lit(zone), F.lit("UTC"), stamp_in_name(F.col("nome_arquivo")))
     delay_us = F.expr("timestampdiff(MICROSECOND, horario_localizacao, _poll)")
     rows = (served.where(F.col("horario_localizacao").isNotNull())
-            .join(stamps, "nome_arquivo")
+            .withColumn("_poll", poll).where(F.col("_poll").isNotNull())
             .withColumn("_delay", delay_us))
     return (rows.groupBy("codigo_linha")
             .agg(F.count(F.lit(1)).alias("rows"),

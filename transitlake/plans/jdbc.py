@@ -15,14 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # Database column types of each serving table, as the dashboards expect them.
-POSITIONS_DDL = ("horario_referencia TIME, letreiro_completo TEXT, codigo_linha INT, "
-                 "sentido_operacao INT, letreiro_destino TEXT, letreiro_origem TEXT, "
+# The names are Spark's; its dialects turn them into those of the database.
+POSITIONS_DDL = ("horario_referencia VARCHAR(8), letreiro_completo STRING, codigo_linha INT, "
+                 "sentido_operacao INT, letreiro_destino STRING, letreiro_origem STRING, "
                  "quantidade_veiculos INT, prefixo_veiculo INT, acessivel BOOLEAN, "
-                 "horario_localizacao TIMESTAMP, latitude_veiculo FLOAT, "
-                 "longitude_veiculo FLOAT, nome_arquivo TEXT")
+                 "horario_localizacao TIMESTAMP_NTZ, latitude_veiculo DOUBLE, "
+                 "longitude_veiculo DOUBLE, nome_arquivo STRING")
 RIDERSHIP_DDL = ("data DATE, grupo VARCHAR(100), lote VARCHAR(50), empresa VARCHAR(100), "
                  "linha VARCHAR(100), passpag INT, passgra INT, passtot INT, "
-                 "letreiro VARCHAR(100), nome_arquivo TEXT")
+                 "letreiro VARCHAR(100), nome_arquivo STRING")
 
 
 def _writer(df: DataFrame, options: dict[str, str], column_types: str | None):

@@ -64,9 +64,9 @@ def write_append(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -
     writer.parquet(path)
 
 
-# What a null reads as in a raw CSV layer; empty text is an empty field.
+# What stands for a null in a raw CSV layer; empty text is a pair of quotes.
 CSV_NULL = "\\N"
-CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"', "nullValue": CSV_NULL, "emptyValue": "",
+CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"', "nullValue": CSV_NULL,
                "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 

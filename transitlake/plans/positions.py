@@ -95,23 +95,22 @@ def loaded_file_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows are compared as multisets: both sides are counted per distinct
     thirteen-column row (nulls equal) and any count difference marks drift.
+    Both sides are dealt out by file once, which serves both counts.
     """
     current = current_documents(spark, data_dir)
     served = read_input(spark, data_dir, "served_positions")
     names = current.select(ops.file_name_of(F.col("object_key")).alias("nome_arquivo")).distinct()
     served_here = served.join(names, "nome_arquivo", "left_semi")
-    raw = ops.flatten_documents(current).join(
-        served.select("nome_arquivo").distinct(), "nome_arquivo", "left_semi")
+    raw = ops.flatten_documents(current)
     cols = schemas.POSITIONS_COLUMNS
     tagged = (served_here.select(*cols, F.lit(1).alias("s"), F.lit(0).alias("r"))
-              .unionByName(raw.select(*cols, F.lit(0).alias("s"), F.lit(1).alias("r"))))
+              .unionByName(raw.select(*cols, F.lit(0).alias("s"), F.lit(1).alias("r"))).repartition("nome_arquivo"))
     per_row = tagged.groupBy(*cols).agg(F.sum("s").alias("s"), F.sum("r").alias("r"))
     per_file = per_row.groupBy("nome_arquivo").agg(
         F.sum("s").cast("bigint").alias("served_rows"),
         F.sum("r").cast("bigint").alias("raw_rows"),
         F.max(F.col("s") != F.col("r")).alias("differs"))
-    present = served_here.select("nome_arquivo").distinct()
-    return per_file.join(present, "nome_arquivo", "left_semi")
+    return per_file.where(F.col("served_rows") > 0)
 
 
 # DuckDB statements over the landed tables, stating what the reports return.

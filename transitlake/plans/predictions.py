@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from transitlake.operators import predictions as ops
+from transitlake.plans.jobs import land_runs
+from transitlake.plans.lake import Lake
 from transitlake.sources import read_input
 
 
@@ -28,8 +30,10 @@ def fetch_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_run_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per run: consolidated landing key, included lines, stops and failures."""
-    return ops.run_consolidation(read_input(spark, data_dir, "prediction_replies"))
+    """Land one consolidated file per run; report its key, included lines, stops and failures."""
+    replies = read_input(spark, data_dir, "prediction_replies")
+    land_runs(replies, Lake.fresh(spark, "prediction-runs").path("raw", "previsao_linha"))
+    return ops.run_consolidation(replies)
 
 
 def predictions_preview(spark: SparkSession, data_dir: str) -> DataFrame:

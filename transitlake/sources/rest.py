@@ -2,8 +2,8 @@
 
 Requests run in ``mapInPandas`` over a DataFrame of keys, so concurrency is the
 number of partitions.  The transport is injected: a callable
-``transport(method, url, body=None) -> (status, text)`` that raises
-``ConnectionError`` on a connection failure.  Every attempt comes back as a row
+``transport(method, url, body=None) -> (status, text or bytes)`` that raises
+``ConnectionError`` on a connection failure and keeps the cookies of a login.  Every attempt comes back as a row
 (key, attempt, requested_at, status, error, body), so failed keys are data, not
 log lines, and replies can be landed before anything parses them (a task that
 Spark repeats would otherwise fetch a live feed twice).
@@ -19,24 +19,38 @@ from datetime import datetime, timezone
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from transitlake.schemas import table_schema
 
 Transport = Callable[..., tuple]
 ATTEMPTS = table_schema(
     "key string, attempt int, requested_at timestamp, status int, error string, body string")
+BINARY_ATTEMPTS = StructType([*ATTEMPTS.fields[:-1], StructField("body", BinaryType())])
 
 
-def urllib_transport(method: str, url: str, body: bytes | None = None, timeout: float = 30.0):
-    """Plain HTTP transport; non-2xx replies are returned, not raised."""
-    req = urllib.request.Request(url, data=body, method=method)
-    try:
-        with urllib.request.urlopen(req, timeout=timeout) as resp:
-            return resp.status, resp.read().decode("utf-8")
-    except urllib.error.HTTPError as err:
-        return err.code, err.read().decode("utf-8", "replace")
-    except (urllib.error.URLError, OSError) as err:
-        raise ConnectionError(str(err)) from err
+def http_session(timeout: float = 30.0) -> Transport:
+    """A plain HTTP transport that sends back the cookies it was given.
+
+    Bodies are bytes as received; non-2xx replies are returned, not raised.
+    """
+    opener = urllib.request.build_opener(urllib.request.HTTPCookieProcessor())
+
+    def transport(method: str, url: str, body: bytes | None = None) -> tuple[int, bytes]:
+        try:
+            with opener.open(urllib.request.Request(url, data=body, method=method), timeout=timeout) as reply:
+                return reply.status, reply.read()
+        except urllib.error.HTTPError as err:
+            return err.code, err.read()
+        except (urllib.error.URLError, OSError) as err:
+            raise ConnectionError(str(err)) from err
+
+    return transport
+
+
+def body_text(body: str | bytes) -> str:
+    """A reply's body as text; bytes that are no UTF-8 are replaced."""
+    return body if isinstance(body, str) else body.decode("utf-8", "replace")
 
 
 class LoginFailed(RuntimeError):
@@ -47,8 +61,8 @@ def login(transport: Transport, url: str | None) -> None:
     """Authenticate; only status 200 with the body ``true`` counts as success."""
     if url is None:
         return
-    status, text = transport("POST", url)
-    if status != 200 or text.strip().lower() != "true":
+    status, body = transport("POST", url)
+    if status != 200 or body_text(body).strip().lower() != "true":
         raise LoginFailed(f"login refused with status {status}")
 
 
@@ -61,21 +75,21 @@ def fetch_with_retry(transport: Transport, url: str, key: str, attempts: int = 3
     """Request one key up to ``attempts`` times; every attempt is returned as a row.
 
     A non-200 reply is retried after logging in again; a connection error
-    waits ``wait_seconds`` first.  A key that never succeeds simply has no
-    status-200 row.
+    waits ``wait_seconds`` first.  A repeated login that fails or is refused uses up the
+    attempt like any other error.  A key that never succeeds simply has no status-200 row.
     """
     rows = []
     for attempt in range(1, attempts + 1):
-        if attempt > 1:
-            login(transport, login_url)
         requested = _now()
         try:
-            status, text = transport("GET", url)
+            if attempt > 1:
+                login(transport, login_url)
+            status, body = transport("GET", url)
             rows.append(dict(key=key, attempt=attempt, requested_at=requested, status=status,
-                             error=None, body=text))
+                             error=None, body=body))
             if status == 200:
                 break
-        except ConnectionError as err:
+        except (ConnectionError, LoginFailed) as err:
             rows.append(dict(key=key, attempt=attempt, requested_at=requested, status=None,
                              error=str(err), body=None))
             if attempt < attempts:
@@ -86,11 +100,12 @@ def fetch_with_retry(transport: Transport, url: str, key: str, attempts: int = 3
 def keyed_fetch(keys: DataFrame, key_col: str, url_template: str,
                 transport_factory: Callable[[], Transport], attempts: int = 3,
                 wait_seconds: float = 5.0, login_url: str | None = None,
-                partitions: int | None = None) -> DataFrame:
+                partitions: int | None = None, binary: bool = False) -> DataFrame:
     """One request per key (with retries), spread over ``partitions`` tasks.
 
     Login is per task, as part of the task's setup; a refused login fails the
-    task, so the job does not go on with stale data.
+    task, so the job does not go on with stale data.  Bodies are text, or bytes as received
+    if ``binary``.
     """
     src = keys.select(keys[key_col].cast("string").alias("key"))
     if partitions:
@@ -104,9 +119,13 @@ def keyed_fetch(keys: DataFrame, key_col: str, url_template: str,
             for key in batch["key"]:
                 out.extend(fetch_with_retry(transport, url_template.format(key=key), key,
                                             attempts, wait_seconds, login_url))
+            for row in out:
+                if row["body"] is not None:
+                    body = row["body"]
+                    row["body"] = (body.encode() if isinstance(body, str) else body) if binary else body_text(body)
             yield pd.DataFrame(out, columns=ATTEMPTS.fieldNames())
 
-    return src.mapInPandas(run, ATTEMPTS)
+    return src.mapInPandas(run, BINARY_ATTEMPTS if binary else ATTEMPTS)
 
 
 def term_sweep(spark: SparkSession, terms: list[str], url_template: str,
@@ -136,11 +155,11 @@ def fetch_records(spark: SparkSession, urls: list[str],
         for batch in batches:
             out = []
             for url in batch["key"]:
-                status, text = transport("GET", url)
+                status, body = transport("GET", url)
                 if status >= 400:
                     raise RuntimeError(f"{url} answered {status}")
                 out.append(dict(key=url, attempt=1, requested_at=_now(), status=status,
-                                error=None, body=text))
+                                error=None, body=body_text(body)))
             yield pd.DataFrame(out, columns=ATTEMPTS.fieldNames())
 
     return keys.mapInPandas(run, ATTEMPTS)
@@ -148,6 +167,6 @@ def fetch_records(spark: SparkSession, urls: list[str],
 
 def manifest_fetch(manifest: DataFrame, url_col: str,
                    transport_factory: Callable[[], Transport]) -> DataFrame:
-    """Download each listed file; a missing one (404 or other error) is skipped."""
-    rows = keyed_fetch(manifest, url_col, "{key}", transport_factory, attempts=1)
+    """Download each listed file as bytes; a missing one (404 or other error) is skipped."""
+    rows = keyed_fetch(manifest, url_col, "{key}", transport_factory, attempts=1, binary=True)
     return rows.where("status = 200")

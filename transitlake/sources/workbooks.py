@@ -48,12 +48,17 @@ def _first_sheet_path(zf: zipfile.ZipFile) -> str:
     return "xl/worksheets/sheet1.xml"
 
 
+def _is_date_format(code: str) -> bool:
+    """Whether a number format shows a day or year; colours, quoted and escaped text do not count."""
+    return bool(re.search(r"[dy]", re.sub(r'\[[^\]]*\]|"[^"]*"|[\\_*].', "", code.lower())))
+
+
 def _date_styles(zf: zipfile.ZipFile) -> set[int]:
     if "xl/styles.xml" not in zf.namelist():
         return set()
     styles = ET.fromstring(zf.read("xl/styles.xml"))
     custom = {int(f.get("numFmtId")) for f in styles.findall("m:numFmts/m:numFmt", NS)
-              if re.search(r"[dy]", f.get("formatCode", "").lower())}
+              if _is_date_format(f.get("formatCode", ""))}
     xfs = styles.findall("m:cellXfs/m:xf", NS)
     return {i for i, xf in enumerate(xfs)
             if int(xf.get("numFmtId", 0)) in DATE_FORMAT_IDS | custom}
