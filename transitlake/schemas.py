@@ -6,7 +6,7 @@ only the named columns and a drifting file cannot change a job's types.
 
 from __future__ import annotations
 
-from pyspark.sql.types import (ArrayType, BooleanType, DataType, DateType, DecimalType,
+from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, DataType, DateType, DecimalType,
                                DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampNTZType, TimestampType)
 
@@ -15,6 +15,7 @@ _FLAT_TYPES: dict[str, DataType] = {
     "boolean": BooleanType(), "double": DoubleType(), "date": DateType(),
     "timestamp": TimestampType(), "timestamp_ntz": TimestampNTZType(),
     "decimal(12,6)": DecimalType(12, 6), "array<string>": ArrayType(StringType()),
+    "binary": BinaryType(),
 }
 
 
@@ -35,6 +36,9 @@ SERVED_POSITIONS = table_schema(
     "quantidade_veiculos int, prefixo_veiculo int, acessivel boolean, "
     "horario_localizacao timestamp_ntz, latitude_veiculo double, longitude_veiculo double, "
     "nome_arquivo string")
+DAY_POSITIONS = StructType([
+    StructField(f.name, LongType() if f.name in ("codigo_linha", "prefixo_veiculo") else f.dataType)
+    for f in SERVED_POSITIONS.fields])
 PREDICTION_REPLIES = table_schema(
     "fetch_id bigint, run_at timestamp, codigo_linha int, attempt int, requested_at timestamp, "
     "status int, error string, body string")
@@ -47,6 +51,7 @@ ROUTE_STOP_REPLIES = table_schema(
     "sentido int, status int, body string")
 RIDERSHIP_SHEET_ROWS = table_schema(
     "file_name string, downloaded_at timestamp, row_no int, cells array<string>")
+RIDERSHIP_WORKBOOKS = table_schema("file_name string, status int, bytes binary")
 GTFS_FILES = table_schema("file_name string, body string")
 TODO_REPLIES = table_schema(
     "reply_id bigint, url string, fetched_at timestamp, status int, body string")
@@ -54,11 +59,13 @@ TODO_REPLIES = table_schema(
 INPUTS = {
     "position_docs": POSITION_DOCS,
     "served_positions": SERVED_POSITIONS,
+    "day_positions": DAY_POSITIONS,
     "prediction_replies": PREDICTION_REPLIES,
     "line_search_replies": LINE_SEARCH_REPLIES,
     "stop_search_replies": STOP_SEARCH_REPLIES,
     "route_stop_replies": ROUTE_STOP_REPLIES,
     "ridership_sheet_rows": RIDERSHIP_SHEET_ROWS,
+    "ridership_workbooks": RIDERSHIP_WORKBOOKS,
     "gtfs_files": GTFS_FILES,
     "todo_replies": TODO_REPLIES,
 }

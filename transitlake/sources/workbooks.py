@@ -97,13 +97,20 @@ def decode_first_sheet(data: bytes) -> list[list[str]]:
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
-    """Decode a ``binaryFile`` DataFrame (path, content) into (file_name, row_no, cells)."""
+    """Decode a ``binaryFile`` DataFrame (path, content) into (file_name, row_no, cells).
+
+    A file that is no whole workbook, such as a download that broke off, gives no rows.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for path, content in zip(batch["path"], batch["content"]):
                 name = path.rsplit("/", 1)[-1].replace("%20", " ")
-                for i, cells in enumerate(decode_first_sheet(bytes(content)), start=1):
+                try:
+                    rows = decode_first_sheet(bytes(content))
+                except (zipfile.BadZipFile, ET.ParseError):
+                    continue
+                for i, cells in enumerate(rows, start=1):
                     out.append(dict(file_name=name, row_no=i, cells=cells))
             yield pd.DataFrame(out, columns=SHEET_ROWS.fieldNames())
     return files.select("path", "content").mapInPandas(run, SHEET_ROWS)
