@@ -4,14 +4,14 @@ from transitlake.functions.jsonpath import (as_boolean, as_double, as_int, as_pl
                                             has_keys, is_object, json_elements, json_field,
                                             json_truthy, json_value)
 from transitlake.functions.timefmt import (hhmm_to_hhmmss, instant_to_wall, parse_instant,
-                                           parse_stamp, parse_wall_time, stamp_in_name)
+                                           parse_stamp, stamp_in_name)
 from transitlake.functions.text import (base_name, replace_extension, route_sign_concat,
                                         route_sign_prefix, url_spaces)
 
 __all__ = [
     "as_boolean", "as_double", "as_int", "as_plain_text", "as_text", "has_keys", "is_object",
     "json_elements", "json_field", "json_truthy", "json_value",
-    "hhmm_to_hhmmss", "instant_to_wall", "parse_instant", "parse_stamp", "parse_wall_time",
+    "hhmm_to_hhmmss", "instant_to_wall", "parse_instant", "parse_stamp", 
     "stamp_in_name", "base_name", "replace_extension", "route_sign_concat", "route_sign_prefix",
     "url_spaces",
 ]

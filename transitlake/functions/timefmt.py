@@ -29,11 +29,6 @@ def parse_instant(text: Column) -> Column:
     return F.when(text.rlike(INSTANT), text.try_cast("timestamp"))
 
 
-def parse_wall_time(text: Column, fmt: str) -> Column:
-    """A wall time written with ``fmt``, as timestamp_ntz; null when invalid."""
-    return F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
-
-
 def parse_stamp(stamp: Column) -> Column:
     """Wall time of a ``YYYYMMDD_HHMM`` stamp; null unless it names a real minute."""
     digits = F.regexp_replace(stamp, r"^(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)$", "$1-$2-$3T$4:$5:00")

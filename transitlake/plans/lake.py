@@ -41,13 +41,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a Parquet dataset with a declared schema, or an empty one if absent."""
-    if path_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
 def write_overwrite(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Replace a dataset; with partitions, replace only the partitions present."""
     writer = df.write.mode("overwrite")
@@ -56,14 +49,6 @@ def write_overwrite(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()
     writer.parquet(path)
 
 
-def write_append(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Add files to a dataset; a partitioned write of no rows adds none."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 # What stands for a null in a raw CSV layer; empty text is a pair of quotes.
 CSV_NULL = "\\N"
 CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"', "nullValue": CSV_NULL,
