@@ -12,12 +12,22 @@ from pyspark.sql import functions as F
 from transitlake.session import fresh_work_dir
 
 
+#: Bytes that a worker gets at once; texts are long, and several copies of a batch exist.
+BATCH_BYTES = "8m"
+
+
+def _small_batches(df: DataFrame) -> None:
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write a table once to the shared work folder and read it back.
 
     Later steps then start from files that every executor can read, so a lost executor
-    costs no more than the tasks it was running.
+    costs no more than the tasks it was running.  Python workers get the session's rows in
+    small batches from then on.
     """
+    _small_batches(df)
     path = fresh_work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -30,6 +40,7 @@ def batch_columns(df: DataFrame, compute: Callable[[pa.RecordBatch], dict[str, o
     An added column replaces one of the same name.  ``drop`` names columns that only
     ``compute`` needs.
     """
+    _small_batches(df)
     kept = [f for f in df.schema.fields if f.name not in added and f.name not in drop]
     schema = T.StructType(kept + [T.StructField(n, t) for n, t in added.items()])
     names = [f.name for f in kept]

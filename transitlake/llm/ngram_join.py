@@ -4,12 +4,13 @@ The overlap of all pairs of documents is the product of the sparse document by n
 matrix with its transpose.  Three steps keep that product small without losing a link:
 
 * Texts with equal n-gram sets form one class, and one row of the matrix.
-* Size bounds.  Two sets can only be similar enough if their sizes are close, and if they
-  share an n-gram among the first quarter of each set in one order of all n-grams.  The
-  order puts widely shared n-grams last, so passages that many texts quote cost nothing.
+* Size bounds.  Put all n-grams into one order.  The first n-gram that two sets share leaves
+  only what lies behind it to overlap, so it has to stand near the front of both.  The order
+  puts widely shared n-grams last, so passages that many texts quote cost nothing.
 * Blocks.  The remaining pairs are multiplied in blocks of limited size.  First each class
-  meets only the least class that shares one of these n-grams.  What that links becomes a
-  component, and only pairs between different components are multiplied after that.
+  meets only one of those that share an n-gram with it: the one where it stands foremost,
+  which in a group of copies is the original.  What that links becomes a component, and only
+  pairs between different components are multiplied after that.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, Window as W
 from pyspark.sql import functions as F
 
 from transitlake.llm import words as w
-from transitlake.llm.columns import written
+from transitlake.llm.columns import likely_in, written
 from transitlake.llm.components import connected_components
 
 WORDS = 5
@@ -32,7 +33,7 @@ PERCENT = 75
 STRETCH, SHARED = 2_000_000, 3
 #: So many of the most shared n-grams are put last; this changes the cost, not the links.
 ORDERED = 1_000_000
-PAIRS_PER_BLOCK = 2_000
+PAIRS_PER_BLOCK = 500
 
 _ROW_BITS = np.uint64(14)
 
@@ -96,7 +97,9 @@ def _signatures(docs: DataFrame) -> DataFrame:
 
 
 def _postings(docs: DataFrame, common: np.ndarray, wide: bool) -> DataFrame:
-    """Rows (ngram, class, size) for the first quarter of each set in the common order.
+    """Rows (ngram, class, spot) for the first quarter of each set in the common order.
+
+    ``spot`` holds the place of the n-gram in the set's order and, in its low half, the size.
 
     ``common`` lists widely shared n-grams, the most shared last.  ``wide`` chooses between
     these and all others.
@@ -130,36 +133,47 @@ def _postings(docs: DataFrame, common: np.ndarray, wide: bool) -> DataFrame:
                 row = row[front]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(value[front].view(np.int64)), pa.array(digest[row].view(np.int64)),
-                     pa.array(sizes[row].astype(np.int32))], ["ngram", "class", "size"])
+                     pa.array((place[front] << 32) + sizes[row])], ["ngram", "class", "spot"])
 
-    return docs.select("text").mapInArrow(run, "ngram long, class long, size int")
+    return docs.select("text").mapInArrow(run, "ngram long, class long, spot long")
 
 
 def _with_leader(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """Keep n-grams that several classes share, and add the least of these classes."""
-    least = F.min(F.struct("class", "size"))
-    most = F.max("class")
+    """Keep n-grams that several classes share, and add the class where each stands foremost."""
+    foremost = F.min(F.struct("spot", "class"))
+    least, most = F.min("class"), F.max("class")
     each = W.partitionBy("ngram")
     rare = _postings(docs, common, wide=False).select(
-        "ngram", "class", "size", least.over(each).alias("lead"), most.over(each).alias("most"))
+        "*", foremost.over(each).alias("lead"), least.over(each).alias("least"), most.over(each).alias("most"))
     # A widely shared n-gram may have very many rows, so its rows are joined, not windowed.
     often = written(_postings(docs, common, wide=True).distinct(), "ngram-shared")
-    heads = often.groupBy("ngram").agg(least.alias("lead"), most.alias("most"))
-    both = rare.unionByName(often.select("ngram", "class", "size").join(heads, "ngram"))
-    return both.filter(F.col("lead.class") < F.col("most")).drop("most")
+    heads = often.groupBy("ngram").agg(foremost.alias("lead"), least.alias("least"), most.alias("most"))
+    both = rare.unionByName(often.join(heads, "ngram")).filter("least < most")
+
+    def size(spot: str) -> F.Column:
+        return F.col(spot).bitwiseAND(F.lit(0xFFFFFFFF))
+
+    return both.select("ngram", "class", size("spot").alias("size"), F.shiftright("spot", 32).alias("place"),
+                       F.col("lead.class").alias("lead"), size("lead.spot").alias("lead_size"),
+                       F.shiftright("lead.spot", 32).alias("lead_place"))
+
+
+def _required() -> F.Column:
+    """The overlap, times 100 + PERCENT, that sets of ``a_size`` and ``b_size`` need."""
+    return PERCENT * (F.col("a_size") + F.col("b_size"))
 
 
 def _promising(pairs: DataFrame) -> DataFrame:
-    """Add up the n-grams that pairs share in their first quarters, and drop hopeless pairs.
+    """Add up the n-grams that pairs share near their fronts, and drop hopeless pairs.
 
-    ``pairs`` has a row (a, a_size, b, b_size) for each shared n-gram.  What two sets share
-    beyond these lies behind the first quarter of one of them, which bounds the overlap.
+    ``pairs`` has a row for each shared n-gram, with the size of both sets and its place in
+    them.  All else that two sets share lies behind the last of these n-grams in both, and
+    behind the first quarter of at least one.
     """
-    behind = [F.ceil(F.col(size) * PERCENT / 100) - 1 for size in ("a_size", "b_size")]
-    needed = F.col("a_size") * PERCENT + F.col("b_size") * PERCENT
-    return (pairs.filter(100 * F.least("a_size", "b_size") >= PERCENT * F.greatest("a_size", "b_size"))
-            .groupBy("a", "b", "a_size", "b_size").agg(F.count("*").alias("shared"))
-            .filter((F.col("shared") + F.greatest(*behind)) * (100 + PERCENT) >= needed).select("a", "b"))
+    last = F.least(F.col("a_size") - F.max("a_place"), F.col("b_size") - F.max("b_place")) - 1
+    quarter = F.ceil(F.greatest("a_size", "b_size") * PERCENT / 100) - 1
+    return (pairs.groupBy("a", "b", "a_size", "b_size").agg((F.count("*") + F.least(last, quarter)).alias("most"))
+            .filter((100 + PERCENT) * F.col("most") >= _required()).select("a", "b"))
 
 
 def _sets(docs: DataFrame) -> DataFrame:
@@ -209,10 +223,14 @@ def _block_product(pairs: pa.Table, rows: pa.Table) -> pa.Table:
     return pa.table({"a": names[a[linked]], "b": names[b[linked]]})
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _similar(pairs: DataFrame, docs: DataFrame, classes: DataFrame) -> DataFrame:
     """The pairs (a, b) of classes whose sets are similar enough, multiplied in blocks."""
     pairs = written(pairs, "ngram-pairs")
     blocks = max(1, -(-pairs.count() // PAIRS_PER_BLOCK))
+    involved = written(pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct()
+                       .join(classes, "digest").select(F.col("first_id").alias("doc_id")), "ngram-involved")
+    near = likely_in(docs.select("doc_id", "text"), "likely", "doc_id", involved).filter("likely")
+    sets = _sets(near.join(involved, "doc_id", "left_semi"))
     # Pairs with the same b share a block, unless b has so many that they need several.
     parts = pairs.groupBy("b").agg(F.ceil(F.count("*") / PAIRS_PER_BLOCK).alias("parts"))
     part = F.pmod(F.xxhash64("a"), F.col("parts"))
@@ -220,8 +238,8 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         "a", "b", F.pmod(F.xxhash64("b", part), F.lit(blocks)).alias("block")), "ngram-blocks")
     needed = (placed.select(F.col("block").alias("in_block"), F.col("a").alias("class"))
               .union(placed.select("block", "b")).distinct().join(sets, "class"))
-    return (placed.groupBy("block").cogroup(needed.groupBy("in_block"))
-            .applyInArrow(_block_product, "a long, b long"))
+    return written(placed.groupBy("block").cogroup(needed.groupBy("in_block"))
+                   .applyInArrow(_block_product, "a long, b long"), "ngram-links")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -246,29 +264,29 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                       .groupBy("digest").agg(F.min("doc_id").alias("first_id")), "ngram-classes")
 
     postings = written(_with_leader(docs, common), "ngram-postings")
-    involved = (postings.select("class").distinct()
-                .join(classes, F.col("class") == F.col("digest")).select(F.col("first_id").alias("doc_id")))
-    sets = written(_sets(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi")), "ngram-sets")
-
-    led = postings.filter(F.col("class") != F.col("lead.class")).select(
-        F.col("class").alias("a"), F.col("size").alias("a_size"),
-        F.col("lead.class").alias("b"), F.col("lead.size").alias("b_size"))
-    links = written(_similar(_promising(led), sets), "ngram-links")
-    grouped = connected_components(links)
-
-    placed = postings.select("ngram", "class", "size").join(
-        grouped, F.col("class") == F.col("node"), "left").select(
-        "ngram", "class", "size", F.coalesce("component", "class").alias("component"))
+    own, lead = F.struct("class", "size", "place"), F.struct(
+        F.col("lead").alias("class"), F.col("lead_size").alias("size"), F.col("lead_place").alias("place"))
+    led = postings.filter(F.col("class") != F.col("lead")).select(
+        F.greatest(own, lead).alias("x"), F.least(own, lead).alias("y")).select(
+        *[F.col(f"{side}.{c}").alias(n + ("" if c == "class" else f"_{c}"))
+          for side, n in (("x", "a"), ("y", "b")) for c in ("class", "size", "place")])
+    links = _similar(_promising(led), docs, classes)
+
+    # No set overlaps with another before the first n-gram that it shares with any.
+    reach = postings.groupBy(F.col("class").alias("of")).agg(F.max(F.col("size") - F.col("place")).alias("reach"))
+    placed = (postings.select("ngram", "class", "size", "place").join(reach, F.col("class") == F.col("of"))
+              .join(connected_components(links), F.col("class") == F.col("node"), "left").select(
+                  "ngram", "class", "size", "place", "reach", F.coalesce("component", "class").alias("component")))
     several = placed.groupBy("ngram").agg(
         F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("ngram")
     apart = written(placed.join(several, "ngram").distinct(), "ngram-apart")
-    one, two = apart.alias("one"), apart.alias("two")
-    rest = one.join(two, (F.col("one.ngram") == F.col("two.ngram"))
-                    & (F.col("one.class") > F.col("two.class"))
-                    & (F.col("one.component") != F.col("two.component"))).select(
-        F.col("one.class").alias("a"), F.col("one.size").alias("a_size"),
-        F.col("two.class").alias("b"), F.col("two.size").alias("b_size"))
-    links = links.union(written(_similar(_promising(rest), sets), "ngram-links"))
+    one = apart.select("ngram", *[F.col(c).alias(f"a_{c}") for c in ("class", "size", "place", "reach", "component")])
+    two = apart.select("ngram", *[F.col(c).alias(f"b_{c}") for c in ("class", "size", "place", "reach", "component")])
+    near_enough = (100 + PERCENT) * F.least("a_reach", "b_reach") >= _required()
+    rest = one.join(two, "ngram").filter(
+        (F.col("a_class") > F.col("b_class")) & (F.col("a_component") != F.col("b_component")) & near_enough
+    ).select(F.col("a_class").alias("a"), "a_size", "a_place", F.col("b_class").alias("b"), "b_size", "b_place")
+    links = links.union(_similar(_promising(rest), docs, classes))
 
     first_a = classes.select(F.col("digest").alias("a"), F.col("first_id").alias("id_a"))
     first_b = classes.select(F.col("digest").alias("b"), F.col("first_id").alias("id_b"))
