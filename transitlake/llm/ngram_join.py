@@ -147,15 +147,22 @@ def _with_leader(docs: DataFrame, common: np.ndarray) -> DataFrame:
         "*", foremost.over(each).alias("lead"), least.over(each).alias("least"), most.over(each).alias("most"))
     # A widely shared n-gram may have very many rows, so its rows are joined, not windowed.
     often = written(_postings(docs, common, wide=True).distinct(), "ngram-shared")
-    heads = often.groupBy("ngram").agg(foremost.alias("lead"), least.alias("least"), most.alias("most"))
-    both = rare.unionByName(often.join(heads, "ngram")).filter("least < most")
 
     def size(spot: str) -> F.Column:
         return F.col(spot).bitwiseAND(F.lit(0xFFFFFFFF))
 
+    # Short texts that hold the same passage would stand in front of all others, so each class
+    # meets one of similar size, in two overlapping divisions of the sizes.
+    both = rare
+    for shift in (0.0, 0.5):
+        sized = often.withColumn("scale", F.floor(F.log(size("spot")) / F.log(F.lit(100 / PERCENT)) + shift))
+        heads = sized.groupBy("ngram", "scale").agg(foremost.alias("lead"))
+        ends = often.groupBy("ngram").agg(least.alias("least"), most.alias("most"))
+        both = both.unionByName(sized.join(heads, ["ngram", "scale"]).join(ends, "ngram").drop("scale"))
+    both = both.filter("least < most").distinct()
+
     return both.select("ngram", "class", size("spot").alias("size"), F.shiftright("spot", 32).alias("place"),
-                       F.col("lead.class").alias("lead"), size("lead.spot").alias("lead_size"),
-                       F.shiftright("lead.spot", 32).alias("lead_place"))
+                       F.col("lead.class").alias("lead"), size("lead.spot").alias("lead_size"))
 
 
 def _required() -> F.Column:
@@ -264,13 +271,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                       .groupBy("digest").agg(F.min("doc_id").alias("first_id")), "ngram-classes")
 
     postings = written(_with_leader(docs, common), "ngram-postings")
-    own, lead = F.struct("class", "size", "place"), F.struct(
-        F.col("lead").alias("class"), F.col("lead_size").alias("size"), F.col("lead_place").alias("place"))
-    led = postings.filter(F.col("class") != F.col("lead")).select(
-        F.greatest(own, lead).alias("x"), F.least(own, lead).alias("y")).select(
-        *[F.col(f"{side}.{c}").alias(n + ("" if c == "class" else f"_{c}"))
-          for side, n in (("x", "a"), ("y", "b")) for c in ("class", "size", "place")])
-    links = _similar(_promising(led), docs, classes)
+    # Of the classes that lead its n-grams, each class meets the most frequent one of fitting size.
+    led = (postings.filter((F.col("class") != F.col("lead"))
+                           & (100 * F.least("size", "lead_size") >= PERCENT * F.greatest("size", "lead_size")))
+           .groupBy("class", "lead").agg(F.count("*").alias("times")).groupBy(F.col("class").alias("a"))
+           .agg(F.max(F.struct("times", "lead")).alias("most")).select("a", F.col("most.lead").alias("b")))
+    links = _similar(led, docs, classes)
 
     # No set overlaps with another before the first n-gram that it shares with any.
     reach = postings.groupBy(F.col("class").alias("of")).agg(F.max(F.col("size") - F.col("place")).alias("reach"))
