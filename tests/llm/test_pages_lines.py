@@ -53,11 +53,12 @@ def edited():
 
 
 def test_repeated_lines_equal_brute_force(spark, edited):
-    lines = [(i, n, line) for i, text, *_ in edited for n, line in enumerate(text.split("\n")) if len(line) >= 40]
+    lines = [(i, n, line) for i, text, *_ in edited for n, line in enumerate(text.split("\n")) if line]
     group = list(range(len(lines)))
     for a in range(len(lines)):
         for b in range(a):
-            if distance(lines[a][2], lines[b][2]) <= 2:
+            one, two = lines[a][2], lines[b][2]
+            if one == two or min(len(one), len(two)) >= 40 and distance(one, two) <= 2:
                 low, high = sorted((group[a], group[b]))
                 group = [low if g == high else g for g in group]
     gone = {lines[k][:2] for k, g in enumerate(group) if g != k}
@@ -68,3 +69,10 @@ def test_repeated_lines_equal_brute_force(spark, edited):
         assert (got[i].text, got[i].n_lines, got[i].n_removed) == ("\n".join(kept), 3, 3 - len(kept))
     assert (got[90].text, got[90].n_lines, got[91].text) == (None, 0, "")
     assert line_dedup.remove_repeated_lines(empty(spark)).count() == 0
+
+
+def test_short_lines_are_removed_only_if_equal(spark):
+    texts = ["Read more\n\none\n \nRead more", "Read mode\n\n \nRead more\ntwo", "one\ntwo\n\u00a0\n\u00a0"]
+    docs = documents(spark, [(i, text, None, None, None) for i, text in enumerate(texts)])
+    got = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert got == {0: ("Read more\n\none\n ", 1), 1: ("Read mode\n\n \ntwo", 1), 2: ("\u00a0\n\u00a0", 2)}

@@ -1,6 +1,6 @@
 """Remove lines that repeat an earlier line of any document, exactly or but for two edits.
 
-A line within two edits of another has at least one of three segments of the other unchanged,
+Exact repeats have the same hash.  For the others, a line within two edits of another has at least one of three segments of the other unchanged,
 at most two characters away from its place.  Each line is therefore filed under its segments,
 together with its length, and looked up under those of its substrings that could be a segment
 of an equally long or slightly shorter line.  Lines that meet are compared by edit distance
@@ -18,16 +18,21 @@ from transitlake.llm.columns import likely_in, written
 from transitlake.llm.components import connected_components
 
 EDITS = 2
-#: Shorter lines are kept: a few edits turn one of them into another with a meaning of its own.
+#: Shorter lines have to be equal: a few edits turn one of them into another with a meaning of its own.
 MIN_CHARS = 40
 #: Lines with more than this share of all are filed once, not once for each copy.
 FREQUENT = 1e-5
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_no``, ``line`` and ``id``, a hash of the line, for long enough lines."""
+    """``doc_id``, ``line_no``, ``line`` and ``id``, a hash of the line, for lines that are not blank."""
     return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-            .filter(F.length("line") >= MIN_CHARS).withColumn("id", F.xxhash64("line")))
+            .filter(F.col("line").rlike(r"(?U)\S")).withColumn("id", F.xxhash64("line")))
+
+
+def _long() -> F.Column:
+    """Whether a line is compared by edit distance."""
+    return F.length("line") >= MIN_CHARS
 
 
 def _segment(length: F.Column, number: int) -> tuple[F.Column, F.Column]:
@@ -65,11 +70,12 @@ def _near(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _near_groups(docs: DataFrame, firsts: DataFrame) -> DataFrame:
-    """``node`` and ``component`` of lines that are linked by small edits."""
+    """``node`` and ``component`` of long lines that are linked by small edits."""
+    lines = _lines(docs).filter(_long())
     total = firsts.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0]
     often = firsts.filter((F.col("copies") > 1) & (F.col("copies") > FREQUENT * total)).select(
         F.col("id").alias("often"), "first")
-    once = _lines(docs).join(F.broadcast(often), F.col("id") == F.col("often"), "left").filter(
+    once = lines.join(F.broadcast(often), F.col("id") == F.col("often"), "left").filter(
         F.col("often").isNull() | (F.col("first") == F.struct("doc_id", "line_no")))
     key = W.partitionBy("key")
     met = written(_filed(once).select(
@@ -78,7 +84,7 @@ def _near_groups(docs: DataFrame, firsts: DataFrame) -> DataFrame:
         .filter(F.col("lead").isNotNull() & (F.col("low") < F.col("high"))).drop("low", "high"), "line-keys")
 
     involved = written(met.select("id").distinct(), "line-ids")
-    texts = written(likely_in(_lines(docs).select("id", "line"), "likely", "id", involved)
+    texts = written(likely_in(lines.select("id", "line"), "likely", "id", involved)
                     .filter("likely").join(involved, "id", "left_semi").groupBy("id")
                     .agg(F.min("line").alias("line")), "line-texts")
     # First each line meets one of those that share a key.  Then those left apart meet.
@@ -99,19 +105,21 @@ def _near_groups(docs: DataFrame, firsts: DataFrame) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """Keep the first of each group of equal or nearly equal lines.
 
-    ``docs`` needs ``doc_id`` and ``text``.  Lines are parted by a line feed; one of at least
-    ``MIN_CHARS`` characters is removed if it is linked to an earlier one, by ``doc_id`` and
-    line number, through lines within two edits of each other.  All other text stays as it is.
+    ``docs`` needs ``doc_id`` and ``text``.  Lines are parted by a line feed.  One is removed if
+    it equals an earlier one, by ``doc_id`` and line number, or if it has at least ``MIN_CHARS``
+    characters and is linked to an earlier one through such lines within two edits of each
+    other.  Blank lines part paragraphs and stay, as does all other text.
 
     Returns one row per row: ``doc_id``, ``text``, ``n_lines`` and ``n_removed``.  A null text
     stays null and has no lines.  Rows with the same ``doc_id`` count as copies of one
     document, and rows without one are left as they are.
     """
     named = docs.select("doc_id", "text")
-    places = written(_lines(named.filter(F.col("doc_id").isNotNull())).select("doc_id", "line_no", "id"), "line-places")
-    firsts = written(places.groupBy("id").agg(
+    places = written(_lines(named.filter(F.col("doc_id").isNotNull())).select(
+        "doc_id", "line_no", "id", _long().alias("long")), "line-places")
+    firsts = written(places.groupBy("id", "long").agg(
         F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies")), "line-firsts")
-    groups = _near_groups(named.filter(F.col("doc_id").isNotNull()), firsts)
+    groups = _near_groups(named.filter(F.col("doc_id").isNotNull()), firsts.filter("long"))
     grouped = firsts.join(groups, F.col("id") == F.col("node"), "left").select(
         "id", "first", "copies", F.coalesce("component", "id").alias("component"), F.col("node").isNotNull().alias("near"))
     heads = grouped.filter("near").groupBy("component").agg(F.min("first").alias("head"))
