@@ -33,6 +33,17 @@ def test_template_of_a_host_without_named_containers(spark):
         i: sentence(i, 20) for i in range(8)}
 
 
+@pytest.mark.parametrize("page", [
+    "<form><nav>Home</nav><div><p>{}</p></div><div class='ad'>Buy</div></form>",
+    "<form><div class='layout-sidebar'><article>{}</article><div class='sidebar'>" + "More " * 99 + "</div></div></form>",
+    "<main><div class='with-sidebar'><article>{}</article><aside>More</aside></div></main>",
+    "<article class='post no-comments'>{}</article><div class='related'><article>One</article></div>",
+    "<article>{}<div class='comments'>" + "<article>I agree</article>" * 99 + "</div></article>",
+])
+def test_wrappers_of_the_article_are_not_left_out(page):
+    assert main_text.main_text(page.format(sentence(1, 20)), set()) == sentence(1, 20)
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
