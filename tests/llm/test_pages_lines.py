@@ -33,6 +33,21 @@ def test_template_of_a_host_without_named_containers(spark):
         i: sentence(i, 20) for i in range(8)}
 
 
+def test_template_decides_inside_and_beside_articles(spark):
+    teasers = "<div><p>{}</p></div><article>Tea</article><article>{}</article><p>All rights reserved</p>"
+    inside = "<article><p>Read our app</p><p>{}</p><p>Thanks for reading</p></article>"
+    story = [sentence(i, 20) for i in range(8)]
+    rows = [(i, f"http://cards.example/{i}", teasers.format(story[i], f"Card {i}")) for i in range(8)]
+    rows += [(10 + i, f"http://inside.example/{i}", inside.format(story[i])) for i in range(8)]
+    rows += [(20 + i, f"http://copies.example/{i}", f"<article><p>{story[0]}</p><p>{story[1]}</p></article>") for i in range(8)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()}
+    assert [got[i].split("\n\n")[0] for i in range(8)] == story
+    assert not any("rights" in got[i] for i in range(8))
+    assert [got[10 + i] for i in range(8)] == story
+    assert {got[20 + i] for i in range(8)} == {f"{story[0]}\n\n{story[1]}"}
+
+
 @pytest.mark.parametrize("page", [
     "<form><nav>Home</nav><div><p>{}</p></div><div class='ad'>Buy</div></form>",
     "<form><div class='layout-sidebar'><article>{}</article><div class='sidebar'>" + "More " * 99 + "</div></div></form>",
