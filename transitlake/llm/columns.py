@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, types as T
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from transitlake.session import fresh_work_dir
 BATCH_BYTES = "8m"
 
 
-def _small_batches(df: DataFrame) -> None:
+def use_small_batches(df: DataFrame) -> None:
+    """Let Python workers get the session's rows in small batches from now on."""
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
@@ -27,7 +29,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     costs no more than the tasks it was running.  Python workers get the session's rows in
     small batches from then on.
     """
-    _small_batches(df)
+    use_small_batches(df)
     path = fresh_work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -40,7 +42,7 @@ def batch_columns(df: DataFrame, compute: Callable[[pa.RecordBatch], dict[str, o
     An added column replaces one of the same name.  ``drop`` names columns that only
     ``compute`` needs.
     """
-    _small_batches(df)
+    use_small_batches(df)
     kept = [f for f in df.schema.fields if f.name not in added and f.name not in drop]
     schema = T.StructType(kept + [T.StructField(n, t) for n, t in added.items()])
     names = [f.name for f in kept]
@@ -55,6 +57,11 @@ def batch_columns(df: DataFrame, compute: Callable[[pa.RecordBatch], dict[str, o
     return df.mapInArrow(run, schema)
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, ``lengths`` of them, one range behind the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """A column name starting with ``name`` that the table does not have."""
     taken = {c.lower() for c in df.columns}
@@ -63,13 +70,6 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def word_count(text: str) -> F.Column:
-    """Number of runs of anything but ASCII white space; null counts as none."""
-    # Byte-wise replacement keeps this in compiled code: squeeze each run to one mark.
-    spaced = F.translate(F.coalesce(F.col(text), F.lit("")), "\t\n\x0b\x0c\r", " " * 5)
-    return F.size(F.filter(F.split(spaced, " "), lambda x: x != "")).cast("long")
-
-
 #: Words of 64 bits in the filter of ``likely_in``; at most so many short rows are broadcast.
 FILTER_WORDS = 1 << 20
 

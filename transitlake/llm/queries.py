@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.llm import (decontamination, language_model, line_dedup, main_text, mixing, ngram_join, quality,
-                             token_blocks, token_counts, url_filter)
+from transitlake.llm import (decontamination, infilling, language_model, line_dedup, main_text, mixing, ngram_join,
+                             packing, quality, ranked_search, token_blocks, token_counts, url_filter)
 from transitlake.llm.tables import read_table
 from transitlake.llm.tokens import default_tokenizer
 from transitlake.llm.url_filter import Rule
@@ -80,3 +80,27 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without lines that repeat an earlier line of any document."""
     return line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def infilling_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rewritten for infilling, with digests of the new and the restored text."""
+    docs = infilling.infill(read_table(spark, data_dir, "documents"))
+    return docs.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(infilling.original_text(F.col("form"), F.col("output")).cast("binary"), 256).alias("restored_sha256"))
+
+
+def documents_for_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The highest-ranking documents for each benchmark item."""
+    return ranked_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the packed training sequences."""
+    sequences = packing.pack(read_table(spark, data_dir, "documents"), default_tokenizer())
+    checked = F.transform("pieces", lambda p: p.withField("ids_crc32", F.crc32(F.substring(
+        F.col("token_ids"), (4 * p["offset"] + 1).cast("int"), (4 * p["length"]).cast("int")))))
+    piece = sequences.select("sequence_id", F.explode(checked).alias("piece"))
+    return piece.select("piece.doc_id", "piece.start", "piece.length", "piece.ids_crc32", "piece.doc_tokens",
+                        "sequence_id", "piece.offset")

@@ -15,6 +15,8 @@ from collections.abc import Callable
 
 import numpy as np
 
+from transitlake.llm.columns import ranges
+
 #: Pieces that a worker remembers; later ones are encoded anew when they return.
 REMEMBERED = 1_000_000
 
@@ -56,11 +58,6 @@ class _Pieces(dict):
         return found
 
 
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The numbers from each start on, ``lengths`` of them, one range behind the other."""
-    return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
-
-
 class TextEncoder:
     """Token ids of texts as the tokenizers library gives them for a tokenizer file.
 
@@ -125,7 +122,7 @@ def _gather(pieces: _Pieces, numbers: np.ndarray) -> np.ndarray:
     if not len(numbers):
         return np.zeros(0, np.uint32)
     starts = (np.cumsum(pieces.lengths) - pieces.lengths)[numbers]
-    return pieces.ids[_ranges(starts, pieces.lengths[numbers])]
+    return pieces.ids[ranges(starts, pieces.lengths[numbers])]
 
 
 @functools.lru_cache(maxsize=2)
