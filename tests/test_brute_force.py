@@ -36,9 +36,7 @@ def _bool(v):
 
 
 def _str(v):
-    if v is None:
-        return None
-    return v if isinstance(v, str) else json.dumps(v, separators=(",", ":"))
+    return v if isinstance(v, str) else None
 
 
 def _hhmm(v):

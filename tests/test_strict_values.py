@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from transitlake import schemas
 from transitlake.functions import instant_to_wall, parse_instant, stamp_in_name
-from transitlake.operators import catalog, gtfs, positions, serving
+from transitlake.operators import catalog, gtfs, positions, ridership, serving
 from transitlake.plans import jdbc, jobs, lake
 from transitlake.plans.lake import Lake
 from transitlake.sources import rest, workbooks
@@ -176,3 +176,36 @@ def test_failed_login_uses_up_an_attempt(spark):
     manifest = spark.createDataFrame([("f",)], "url string")
     got = rest.manifest_fetch(manifest, "url", lambda: lambda *a, **k: (200, b"\xff\x00")).first()
     assert bytes(got.body) == b"\xff\x00"
+
+
+def test_line_breaks_behind_values_are_not_ignored(spark):
+    odd = json.dumps({"hr": "09:00\n", "l": [{"c": "1-10", "cl": 5, "sl": 1, "lt0": "A", "lt1": "B", "qv": 1,
+                                              "vs": [VEHICLE | {"ta": VEHICLE["ta"] + "\n"}]}]})
+    row = positions.flatten_documents(docs(spark, snapshot(0, odd))).first()
+    assert (row.horario_referencia, row.horario_localizacao) == (None, None)
+    cells = spark.createDataFrame([("f", 4, "01/02/2024\n", "123\n"), ("f", 5, "01/02/2024", "123.0")],
+                                  "file_name string, row_no int, data string, passageiros_pagantes string")
+    blank = {c: F.lit(None).cast("string") for c in ridership.SHEET_COLUMNS.values() if c not in cells.columns}
+    errors = ridership.conform_errors(cells.withColumns(blank)).collect()
+    assert sorted((r.row_no, r.reason) for r in errors) == [(4, "bad_date"), (4, "bad_integer")]
+
+
+def test_the_last_of_repeated_keys_counts(spark):
+    twice = body(VEHICLE).replace('"cl": 5', '"cl": 4, "cl": 5')
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    assert positions.flatten_documents(docs(spark, snapshot(0, twice))).first().codigo_linha == 5
+    lines = spark.createDataFrame([(1, T0, T0, "1", 200, '[{"cl": 1, "cl": 2, "lt": "A"}]')], schemas.LINE_SEARCH_REPLIES)
+    assert catalog.line_sweep_records(lines).first().cl == 2
+
+
+def test_numbers_in_signs_are_plain_decimals(spark):
+    texts = ["1e10", "1e3", "1.5e-7", "12", "0.10", "-2E2"]
+    record = "[" + ", ".join(f'{{"cl": {k}, "lt": {t}}}' for k, t in enumerate(texts)) + "]"
+    rows = spark.createDataFrame([(1, T0, T0, "1", 200, record)], schemas.LINE_SEARCH_REPLIES)
+    got = {r.codigo_linha: r.prim_letreiro for r in catalog.trusted_lines(rows).collect()}
+    assert [got[k] for k in range(6)] == ["10000000000", "1000", "0.00000015", "12", "0.1", "-200"]
+
+
+def test_documents_are_parsed_once(spark):
+    for frame in (positions.flatten_documents(docs(spark)), positions.document_quarantine(docs(spark))):
+        assert frame._jdf.queryExecution().optimizedPlan().toString().lower().count("parsejson") == 1

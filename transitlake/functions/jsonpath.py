@@ -10,20 +10,31 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def computed_once(df: DataFrame, *columns: Column) -> DataFrame:
+    """Add named columns that are worked out once, whatever is filtered on them later.
+
+    A filter on a projected column is moved below the projection with the whole expression
+    copied into it.  It cannot pass the generator that these columns come out of.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*columns))))
 
 
-def json_value(text: Column | str) -> Column:
-    """The variant of a text that is one whole JSON value, else null."""
+def with_json(df: DataFrame, name: str, text: str = "body") -> DataFrame:
+    """Add ``name``, the variant of a text that is one whole JSON value, else null.
+
+    Of a key that an object holds twice, the last value counts.  Spark takes that as a setting
+    of the session, which stays on.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Inside an array, anything behind the value breaks the array or is a second element.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("]")))
-    second = F.try_variant_get(wrapped, "$[1]", "variant")
-    return F.when(second.isNull(), F.try_variant_get(wrapped, "$[0]", "variant"))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("]")))
+    second = F.try_variant_get(F.col(name), "$[1]", "variant")
+    return computed_once(df, wrapped.alias(name)).withColumn(
+        name, F.when(second.isNull(), F.try_variant_get(F.col(name), "$[0]", "variant")))
 
 
 def json_field(value: Column, key: str) -> Column:
@@ -73,7 +84,10 @@ def as_boolean(value: Column) -> Column:
 
 def as_plain_text(value: Column) -> Column:
     """A JSON string without quotes or a number in plain decimal; null for any other type."""
-    return F.coalesce(as_text(value), F.when(as_double(value).isNotNull(), F.try_variant_get(value, "$", "string")))
+    # Only doubles are written with an exponent; the pattern allows for every digit they can have.
+    plain = F.call_function("format_number", as_double(value), F.lit("0." + "#" * 340))
+    return (F.when(F.schema_of_variant(value) == "DOUBLE", plain)
+            .otherwise(F.coalesce(as_text(value), F.when(as_double(value).isNotNull(), F.try_variant_get(value, "$", "string")))))
 
 
 def json_truthy(value: Column) -> Column:

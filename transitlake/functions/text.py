@@ -23,7 +23,7 @@ def base_name(path: Column) -> Column:
 
 def replace_extension(name: Column, old: str, new: str) -> Column:
     """Swap a final extension (``.json`` -> ``.parquet``); other names unchanged."""
-    return F.regexp_replace(name, "\\" + old + "$", new)
+    return F.regexp_replace(name, "\\" + old + r"\z", new)
 
 
 def url_spaces(name: Column) -> Column:

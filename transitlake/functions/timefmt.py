@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 LOCAL_ZONE = "America/Sao_Paulo"
 
 #: A date, a time and a zone, as services write instants.
-INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.]\d{1,9})?)?(Z|[+-]\d\d:?\d\d)$"
+INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.]\d{1,9})?)?(Z|[+-]\d\d:?\d\d)\z"
 #: A minute stamp that is not part of a longer number.
 STAMP = r"(?<!\d)(\d{8}_\d{4})(?!\d)"
 
@@ -31,13 +31,13 @@ def parse_instant(text: Column) -> Column:
 
 def parse_stamp(stamp: Column) -> Column:
     """Wall time of a ``YYYYMMDD_HHMM`` stamp; null unless it names a real minute."""
-    digits = F.regexp_replace(stamp, r"^(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)$", "$1-$2-$3T$4:$5:00")
+    digits = F.regexp_replace(stamp, r"^(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)\z", "$1-$2-$3T$4:$5:00")
     return F.when(stamp != "", digits.try_cast("timestamp_ntz"))
 
 
 def hhmm_to_hhmmss(text: Column) -> Column:
     """``HH:mm`` as ``HH:mm:ss``; null unless a real time of day in that form."""
-    return F.when(text.rlike(r"^([01]\d|2[0-3]):[0-5]\d$"), F.concat(text, F.lit(":00")))
+    return F.when(text.rlike(r"^([01]\d|2[0-3]):[0-5]\d\z"), F.concat(text, F.lit(":00")))
 
 
 def stamp_in_name(name: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.functions import (as_boolean, as_double, as_int, as_plain_text, as_text,
-                                   json_elements, json_field, json_value, route_sign_concat)
+                                   json_elements, json_field, route_sign_concat, with_json)
 
 SWEEP = "sweep_started_at"
 
@@ -45,8 +45,8 @@ def two_latest_sweeps(replies: DataFrame) -> DataFrame:
 def reply_elements(replies: DataFrame, only_ok: bool = True) -> DataFrame:
     """Elements of every reply whose body is a JSON array, as text with object keys sorted."""
     src = replies.where(F.col("status") == 200) if only_ok else replies
-    elements = json_elements(json_value("body"))
-    return (src.withColumn("_arr", F.transform(elements, lambda e: F.to_json(e))).where(F.col("_arr").isNotNull())
+    elements = F.transform(json_elements(F.col("_doc")), lambda e: F.to_json(e))
+    return (with_json(src, "_doc").withColumn("_arr", elements)
             .select(*[c for c in replies.columns if c != "body"],
                     F.posexplode("_arr").alias("position", "record")))
 
@@ -155,17 +155,17 @@ def route_stop_quarantine(requests: DataFrame) -> DataFrame:
 
 def fetch_failures(requests: DataFrame) -> DataFrame:
     """Requests that failed, as rows: bad HTTP status or a body that is not an array."""
-    is_array = json_elements(json_value("body")).isNotNull()
+    is_array = json_elements(F.col("_doc")).isNotNull()
     reason = (F.when(F.coalesce(F.col("status") != 200, F.lit(True)), "http_status")
               .when(~is_array, "bad_body"))
-    return (requests.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return (with_json(requests, "_doc").withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("fetch_id", "codigo_linha", "sentido", "fetched_at", "status", "reason"))
 
 
 def ingest_counts(replies: DataFrame, catalog: str) -> DataFrame:
     """Per sweep and term: status, records returned, and the sweep's totals."""
-    arr = json_elements(json_value("body"))
-    per_term = replies.select(F.lit(catalog).alias("catalog"), SWEEP, "term", "status",
+    arr = json_elements(F.col("_doc"))
+    per_term = with_json(replies, "_doc").select(F.lit(catalog).alias("catalog"), SWEEP, "term", "status",
                               F.coalesce(F.size(arr), F.lit(-1)).alias("records"))
     per_term = per_term.withColumn(
         "records", F.when(F.col("records") >= 0, F.col("records")).cast("int"))

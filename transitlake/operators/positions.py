@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitlake import schemas
-from transitlake.functions import (as_boolean, as_double, as_int, as_text, base_name, has_keys,
+from transitlake.functions import (as_boolean, as_double, as_int, as_text, base_name, computed_once, has_keys,
                                    hhmm_to_hhmmss, instant_to_wall, is_object, json_elements,
-                                   json_field, json_value, parse_instant, parse_stamp,
-                                   replace_extension)
+                                   json_field, parse_instant, parse_stamp, replace_extension,
+                                   with_json)
 from transitlake.functions.timefmt import LOCAL_ZONE, STAMP
 from transitlake.operators.versions import drop_superseded
 
@@ -69,12 +69,11 @@ def assess_documents(docs: DataFrame) -> DataFrame:
 
     reason is the first rule broken: bad_json, missing_hr, missing_l, bad_line.
     """
-    parsed = docs.withColumn("_doc", json_value("body"))
     doc = F.col("_doc")
     hr = json_field(doc, "hr")
-    out = parsed.select(*docs.columns, as_text(hr).alias("hr"), hr.isNotNull().alias("_timed"),
+    out = computed_once(with_json(docs, "_doc"), as_text(hr).alias("hr"), hr.isNotNull().alias("_timed"),
                         (hr.isNotNull() | is_object(doc)).alias("_object"),
-                        F.transform(json_elements(json_field(doc, "l")), _line).alias("lines"))
+                        F.transform(json_elements(json_field(doc, "l")), _line).alias("lines")).drop("_doc")
     reason = (F.when(~F.col("_object"), "bad_json").when(~F.col("_timed"), "missing_hr")
               .when(F.col("lines").isNull(), "missing_l")
               .when(F.exists("lines", lambda line: line["vs"].isNull()), "bad_line"))
@@ -224,7 +223,7 @@ def landed_objects(docs: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
 
 def _partition_value(key: Column, name: str, pattern: str) -> Column:
-    raw = F.regexp_extract(key, f"(?:^|/){name}=([^/]*)(?:/|$)", 1)
+    raw = F.regexp_extract(key, f"(?:^|/){name}=([^/]*)(?:/|\\z)", 1)
     return F.when(raw.rlike(pattern), raw)
 
 
@@ -239,10 +238,10 @@ def raw_key_partitions(keys: DataFrame) -> DataFrame:
     stamp = F.regexp_extract(base, STAMP, 1)
     return keys.select("object_key").distinct().select(
         "object_key",
-        _partition_value(key, "ano", r"^\d{4}$").alias("ano"),
-        _partition_value(key, "mes", r"^(0[1-9]|1[0-2])$").alias("mes"),
-        _partition_value(key, "dia", r"^(0[1-9]|[12]\d|3[01])$").alias("dia"),
-        _partition_value(key, "hora", r"^([01]\d|2[0-3])$").alias("hora"),
+        _partition_value(key, "ano", r"^\d{4}\z").alias("ano"),
+        _partition_value(key, "mes", r"^(0[1-9]|1[0-2])\z").alias("mes"),
+        _partition_value(key, "dia", r"^(0[1-9]|[12]\d|3[01])\z").alias("dia"),
+        _partition_value(key, "hora", r"^([01]\d|2[0-3])\z").alias("hora"),
         base.alias("base_name"),
         parse_stamp(stamp).alias("local_minute"),
         file_name_of(key).alias("nome_arquivo"),

@@ -31,7 +31,7 @@ TEXT_LIMITS = {"lote": 50, "grupo": 100, "empresa": 100, "linha": 100}
 # Month names used in the published file names, January to December.
 MONTH_NAMES = ["Janeiro", "Fevereiro", "Março", "Abril", "Maio", "Junho", "Julho",
                "Agosto", "Setembro", "Outubro", "Novembro", "Dezembro"]
-FILE_NAME_PATTERN = r"^Consolidado (\d{2})-([^-]+)-(\d{4})\.xls$"
+FILE_NAME_PATTERN = r"^Consolidado (\d{2})-([^-]+)-(\d{4})\.xls\z"
 
 
 def latest_downloads(rows: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def latest_downloads(rows: DataFrame) -> DataFrame:
 
 
 def _blank(c: Column) -> Column:
-    return c.isNull() | c.rlike(r"^\s*$")
+    return c.isNull() | c.rlike(r"^\s*\z")
 
 
 def bind_rows(rows: DataFrame) -> DataFrame:
@@ -64,12 +64,12 @@ def bind_rows(rows: DataFrame) -> DataFrame:
 
 
 def _count_value(c: Column) -> Column:
-    digits = F.regexp_extract(c, r"^(\d+)(\.0)?$", 1)
-    return F.when(c.rlike(r"^\d+(\.0)?$"), digits.try_cast("int"))
+    digits = F.regexp_extract(c, r"^(\d+)(\.0)?\z", 1)
+    return F.when(c.rlike(r"^\d+(\.0)?\z"), digits.try_cast("int"))
 
 
 def _date_value(c: Column) -> Column:
-    return F.when(c.rlike(r"^\d{2}/\d{2}/\d{4}$"), F.try_to_date(c, "dd/MM/yyyy"))
+    return F.when(c.rlike(r"^\d{2}/\d{2}/\d{4}\z"), F.try_to_date(c, "dd/MM/yyyy"))
 
 
 def conform_errors(bound: DataFrame) -> DataFrame:

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.functions import (as_plain_text, is_object, json_elements, json_field, json_truthy,
-                                   json_value)
+                                   with_json)
 
 
 def completed_titles(replies: DataFrame) -> DataFrame:
     """Per successful fetch (one run): titles of completed records, in array order."""
-    records = F.filter(json_elements(json_value("body")),
+    records = F.filter(json_elements(F.col("_doc")),
                        lambda e: is_object(e) & json_truthy(json_field(e, "completed")))
     titles = F.transform(records, lambda e: as_plain_text(json_field(e, "title")))
-    return (replies.where(F.col("status") == 200)
+    return (with_json(replies.where(F.col("status") == 200), "_doc")
             .select("reply_id", "fetched_at",
                     F.coalesce(titles, F.array().cast("array<string>")).alias("titles")))
 

@@ -292,7 +292,7 @@ def run_ridership_job(spark: SparkSession, sheet_rows: DataFrame, lake: Lake) ->
     write_overwrite(rid.conform_errors(landed), lake.path("quarantine", "ridership_cells"))
     accepted = rid.accepted_rows(landed).select(
         *schemas.RIDERSHIP.fieldNames(),
-        F.regexp_extract("nome_arquivo", r"-(\d{4})\.parquet$", 1).alias("ano"),
+        F.regexp_extract("nome_arquivo", r"-(\d{4})\.parquet\z", 1).alias("ano"),
         F.regexp_extract("nome_arquivo", r"^Consolidado (\d{2})-", 1).alias("mes"))
     write_overwrite(accepted, lake.path("trusted", "ridership"), MONTH_PARTITIONS)
     trusted_schema = with_partitions(schemas.RIDERSHIP, MONTH_PARTITIONS)
