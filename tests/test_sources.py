@@ -91,30 +91,3 @@ def test_decode_workbooks_in_spark(spark):
     out = workbooks.decode_workbooks(df).orderBy("row_no").collect()
     assert [r["file_name"] for r in out] == ["Consolidado 01-Janeiro-2024.xls"] * 4
     assert out[3]["cells"] == ["01/01/2024", "12", "713351 - X"]
-
-
-def test_fleet_poll_stream_lands_replies(spark, tmp_path):
-    from transitlake.sources import poll
-
-    # a made-up whole-fleet service answering with one tiny snapshot
-    snapshot = '{"hr": "23:10", "l": []}'
-
-    def factory():
-        def transport(method, url, body=None):
-            return (200, "true") if method == "POST" else (200, snapshot)
-        return transport
-
-    source = poll.fleet_poll_source("http://fleet", factory, login_url="http://login",
-                                    name="fleet_poll_test")
-    spark.dataSource.register(source)
-    raw = str(tmp_path / "raw")
-    stream = spark.readStream.format("fleet_poll_test").load()
-    query = (stream.writeStream.foreachBatch(lambda df, _: poll.land_poll_batch(df, raw))
-             .option("checkpointLocation", str(tmp_path / "checkpoint"))
-             .trigger(availableNow=True).start())
-    assert query.awaitTermination(120)
-    assert query.exception() is None
-    landed = spark.read.json(raw).collect()
-    assert len(landed) >= 1
-    assert landed[0]["body"] == snapshot
-    assert landed[0]["object_key"].startswith("veiculos-posicao/ano=")

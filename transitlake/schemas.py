@@ -56,7 +56,26 @@ GTFS_FILES = table_schema("file_name string, body string")
 TODO_REPLIES = table_schema(
     "reply_id bigint, url string, fetched_at timestamp, status int, body string")
 
+POSITION_SERVICE_REPLIES = table_schema(
+    "reply_id bigint, poll_at timestamp, request string, requested_at timestamp, "
+    "replied_at timestamp, status int, body string")
+KEYED_SERVICE_REPLIES = table_schema(
+    "reply_id bigint, run_at timestamp, codigo_linha bigint, try_no int, login_status int, "
+    "login_body string, status int, body string")
+CATALOG_SERVICE_REPLIES = table_schema(
+    "reply_id bigint, catalog string, sweep_at timestamp, request string, term string, "
+    "status int, body string")
+DAY_PREDICTIONS = table_schema(
+    "codigo_linha bigint, codigo_parada bigint, nome_parada string, latitude_parada double, "
+    "longitude_parada double, prefixo_veiculo bigint, horario_chegada string, acessivel boolean, "
+    "horario_localizacao timestamp_ntz, latitude_veiculo double, longitude_veiculo double, "
+    "nome_arquivo string")
+
 INPUTS = {
+    "position_service_replies": POSITION_SERVICE_REPLIES,
+    "keyed_service_replies": KEYED_SERVICE_REPLIES,
+    "catalog_service_replies": CATALOG_SERVICE_REPLIES,
+    "day_predictions": DAY_PREDICTIONS,
     "position_docs": POSITION_DOCS,
     "served_positions": SERVED_POSITIONS,
     "day_positions": DAY_POSITIONS,

@@ -92,7 +92,7 @@ def fetch_with_retry(transport: Transport, url: str, key: str, attempts: int = 3
         except (ConnectionError, LoginFailed) as err:
             rows.append(dict(key=key, attempt=attempt, requested_at=requested, status=None,
                              error=str(err), body=None))
-            if attempt < attempts:
+            if attempt < attempts and isinstance(err, ConnectionError):
                 time.sleep(wait_seconds)
     return rows
 
@@ -137,14 +137,6 @@ def term_sweep(spark: SparkSession, terms: list[str], url_template: str,
                        login_url=login_url, partitions=min(len(terms), 8) or 1)
 
 
-def snapshot_poll(spark: SparkSession, url: str, transport_factory: Callable[[], Transport],
-                  login_url: str | None = None) -> DataFrame:
-    """One poll of a whole-fleet document, as (captured_at, status, body)."""
-    rows = keyed_fetch(spark.createDataFrame([("fleet",)], "key string"), "key", url,
-                       transport_factory, attempts=1, login_url=login_url)
-    return rows.selectExpr("requested_at AS captured_at", "status", "body")
-
-
 def fetch_records(spark: SparkSession, urls: list[str],
                   transport_factory: Callable[[], Transport]) -> DataFrame:
     """Fetch JSON-array endpoints without login; any HTTP error fails the job."""
