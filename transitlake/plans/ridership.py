@@ -49,13 +49,18 @@ def ridership_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.parse_file_names(_rows(spark, data_dir))
 
 
-def ridership_expected_files(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
-    """The twelve monthly files expected for ``year`` and which are present."""
+def manifest(spark: SparkSession, year: int) -> DataFrame:
+    """The files that the download site is expected to have for a year, one a month."""
     months = spark.range(1, 13).select(F.col("id").cast("int").alias("m"))
-    expected = months.select(
+    return months.select(
         F.format_string("%04d", F.lit(year)).alias("ano"),
         F.format_string("%02d", F.col("m")).alias("mes"),
         ops.expected_file_name(F.lit(year), F.col("m")).alias("file_name"))
+
+
+def ridership_expected_files(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    """The twelve monthly files expected for ``year`` and which are present."""
+    expected = manifest(spark, year)
     present = (_rows(spark, data_dir).select("file_name").distinct()
                .withColumn("present", F.lit(True)))
     return (expected.join(present, "file_name", "left")

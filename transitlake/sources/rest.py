@@ -159,6 +159,5 @@ def fetch_records(spark: SparkSession, urls: list[str],
 
 def manifest_fetch(manifest: DataFrame, url_col: str,
                    transport_factory: Callable[[], Transport]) -> DataFrame:
-    """Download each listed file as bytes; a missing one (404 or other error) is skipped."""
-    rows = keyed_fetch(manifest, url_col, "{key}", transport_factory, attempts=1, binary=True)
-    return rows.where("status = 200")
+    """Download each listed file as bytes; the row of a missing one tells its status or error."""
+    return keyed_fetch(manifest, url_col, "{key}", transport_factory, attempts=1, binary=True)

@@ -23,6 +23,7 @@ from transitlake.schemas import table_schema
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships"}
 SHEET_ROWS = table_schema("file_name string, row_no int, cells array<string>")
+DECODED = table_schema("file_name string, row_no int, cells array<string>, error string")
 # Built-in number formats that display dates.
 DATE_FORMAT_IDS = {14, 15, 16, 17, 22}
 EXCEL_EPOCH = datetime(1899, 12, 30)
@@ -75,7 +76,8 @@ def decode_first_sheet(data: bytes) -> list[list[str]]:
         sheet = ET.fromstring(zf.read(_first_sheet_path(zf)))
     rows: dict[int, dict[int, str]] = {}
     for row in sheet.iter(f"{{{NS['m']}}}row"):
-        r = int(row.get("r"))
+        # Rows and cells may leave out their place; they then follow the one before.
+        r = int(row.get("r") or max(rows, default=0) + 1)
         cells = rows.setdefault(r, {})
         for c in row.findall("m:c", NS):
             kind, value = c.get("t"), c.find("m:v", NS)
@@ -88,7 +90,7 @@ def decode_first_sheet(data: bytes) -> list[list[str]]:
                 text = "TRUE" if text == "1" else "FALSE"
             elif kind is None and text and int(c.get("s", 0)) in dates:
                 text = (EXCEL_EPOCH + timedelta(days=float(text))).strftime("%d/%m/%Y")
-            cells[_column_index(c.get("r"))] = text
+            cells[_column_index(c.get("r")) if c.get("r") else max(cells, default=-1) + 1] = text
     if not rows:
         return []
     width = max((max(c) + 1 for c in rows.values() if c), default=0)
@@ -96,10 +98,11 @@ def decode_first_sheet(data: bytes) -> list[list[str]]:
             for r in range(1, max(rows) + 1)]
 
 
-def decode_workbooks(files: DataFrame) -> DataFrame:
-    """Decode a ``binaryFile`` DataFrame (path, content) into (file_name, row_no, cells).
+def decode_files(files: DataFrame) -> DataFrame:
+    """Decode a ``binaryFile`` DataFrame (path, content) into (file_name, row_no, cells, error).
 
-    A file that is no whole workbook, such as a download that broke off, gives no rows.
+    A file that can't be read, such as a download that broke off, gives one row with the reason
+    in ``error``; it never stops the others.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -108,12 +111,17 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
                 name = path.rsplit("/", 1)[-1].replace("%20", " ")
                 try:
                     rows = decode_first_sheet(bytes(content))
-                except (zipfile.BadZipFile, ET.ParseError):
-                    continue
-                for i, cells in enumerate(rows, start=1):
-                    out.append(dict(file_name=name, row_no=i, cells=cells))
-            yield pd.DataFrame(out, columns=SHEET_ROWS.fieldNames())
-    return files.select("path", "content").mapInPandas(run, SHEET_ROWS)
+                except Exception as err:  # damage can show anywhere in the package
+                    out.append((name, None, None, f"{type(err).__name__}: {err}"))
+                else:
+                    out += [(name, number, cells, None) for number, cells in enumerate(rows, start=1)]
+            yield pd.DataFrame(out, columns=DECODED.fieldNames()).astype({"row_no": "Int32"})
+    return files.select("path", "content").mapInPandas(run, DECODED)
+
+
+def decode_workbooks(files: DataFrame) -> DataFrame:
+    """Rows (file_name, row_no, cells) of the workbooks that can be read."""
+    return decode_files(files).where("error IS NULL").select(*SHEET_ROWS.fieldNames())
 
 
 def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
