@@ -24,6 +24,16 @@ def instant_to_wall(ts: Column, zone: str) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), F.lit("1970-01-01").cast("timestamp_ntz") + second)
 
 
+def wall_seconds(wall: Column) -> Column:
+    """Seconds between 1970 and a wall time, as if it were UTC; no clock change of any zone counts."""
+    since = wall - F.lit("1970-01-01").cast("timestamp_ntz")
+    parts = {"DAY": 86400, "HOUR": 3600, "MINUTE": 60, "SECOND": 1}
+    total = F.lit(0.0)
+    for part, seconds in parts.items():
+        total = total + F.extract(F.lit(part), since).cast("double") * seconds
+    return total
+
+
 def parse_instant(text: Column) -> Column:
     """An ISO-8601 instant such as ``2024-11-01T02:59:15Z``; null without date, time or zone."""
     return F.when(text.rlike(INSTANT), text.try_cast("timestamp"))

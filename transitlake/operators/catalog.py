@@ -93,13 +93,14 @@ def stop_sweep_records(replies: DataFrame) -> DataFrame:
     return distinct_records(replies).select(SWEEP, *stop_fields().values(), "terms")
 
 
-def trusted_lines(replies: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Distinct (codigo_linha, circular, prim_letreiro, seg_letreiro, sentido) per sweep.
+def line_versions(replies: DataFrame) -> DataFrame:
+    """Distinct lines per sweep, out of records that are objects; columns as in ``trusted_lines``."""
+    return _lines_of(distinct_records(replies).where(F.col("record").startswith("{")), ())
 
-    The sign parts are their JSON text: strings unquoted, numbers as written.
-    """
+
+def _lines_of(records: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     rec, text = line_fields(), line_sign_parts()
-    return (distinct_records(replies, keep).select(
+    return (records.select(
         SWEEP, *keep,
         rec["cl"].alias("codigo_linha"), rec["lc"].alias("circular"),
         text["lt"].alias("prim_letreiro"), text["tl"].alias("seg_letreiro"),
@@ -107,6 +108,14 @@ def trusted_lines(replies: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         .distinct())
 
 
+def trusted_lines(replies: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct (codigo_linha, circular, prim_letreiro, seg_letreiro, sentido) per sweep.
+
+    The sign parts are their JSON text: strings unquoted, numbers as written.
+    """
+    return _lines_of(distinct_records(replies, keep), keep)
+
+
 def refined_lines(trusted: DataFrame) -> DataFrame:
     """Serving rows: sign parts joined by a comma, then dropped."""
     extra = [c for c in trusted.columns

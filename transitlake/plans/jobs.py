@@ -24,6 +24,7 @@ from transitlake.operators import positions as pos
 from transitlake.operators import predictions as pred
 from transitlake.operators import ridership as rid
 from transitlake.operators import todos as tod
+from transitlake.operators.history import extend_history
 from transitlake.operators.versions import written_ids
 from transitlake.plans.lake import Lake, RunLog, ServingTable, land_csv, read_csv, write_overwrite
 from transitlake.sources import read_input
@@ -229,6 +230,30 @@ def lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
                          Lake.fresh(spark, "lines-job"))
 
 
+LINE_HISTORY = table_schema(
+    "codigo_linha int, circular boolean, prim_letreiro string, seg_letreiro string, sentido int, "
+    "valid_from timestamp, valid_to timestamp, seen_at timestamp")
+
+
+def run_line_history_job(spark: SparkSession, replies: DataFrame, lake: Lake) -> DataFrame:
+    """Carry the stored history of the line catalogue on over new sweeps; return it in full.
+
+    The history before this run stays readable until the new one is complete, and sweeps that it
+    holds already change nothing.
+    """
+    table = ServingTable(spark, lake.path("serving", "line_history"), LINE_HISTORY)
+    table.ensure()
+    return table.replace_all(extend_history(table.current(), replies))
+
+
+def line_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every line, with the period in which it was in the catalogue."""
+    history = run_line_history_job(spark, read_input(spark, data_dir, "line_search_replies"),
+                                   Lake.fresh(spark, "line-history"))
+    return cat.refined_lines(history.drop("seen_at")).select(
+        "codigo_linha", "circular", "sentido", "letreiro", "valid_from", "valid_to")
+
+
 def run_stops_job(spark: SparkSession, replies: DataFrame, lake: Lake) -> DataFrame:
     """Latest letter sweep -> raw CSV -> trusted -> refined -> full refresh of the stop table."""
     records = cat.distinct_records(cat.latest_sweep(replies))

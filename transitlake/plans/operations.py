@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from transitlake.functions import stamp_in_name
 from transitlake.functions.timefmt import LOCAL_ZONE
+from transitlake.operators import movement
 from transitlake.operators import ridership as rid
 from transitlake.sources import read_input
 from transitlake.sources.workbooks import decode_workbooks
@@ -67,6 +68,17 @@ def line_headway_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_headways(_positions(spark, data_dir, "prefixo_veiculo", "horario_localizacao", "codigo_linha"))
 
 
+def line_speed_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average speed of the buses on each line and direction, per hour of the day."""
+    return movement.line_speeds(_positions(spark, data_dir, "prefixo_veiculo", "codigo_linha", "horario_localizacao",
+                                           *movement.PLACE))
+
+
+def stop_arrival_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far predicted arrivals are from observed ones, per stop."""
+    return movement.arrival_accuracy(read_input(spark, data_dir, "day_predictions"), read_input(spark, data_dir, "day_positions"))
+
+
 def riders_per_bus(passengers: DataFrame, served: DataFrame) -> DataFrame:
     """Passengers per bus for each day and route sign that both tables hold.
 
@@ -123,3 +135,44 @@ gaps AS (
 SELECT codigo_linha, hora, count(*) AS departures, count(gap) AS gaps, avg(gap) AS headway_seconds
 FROM gaps GROUP BY codigo_linha, hora
 """
+
+KM = "12742 * asin(sqrt(least(1, pow(sin(radians({b}.lat - {a}.lat) / 2), 2) + cos(radians({a}.lat)) * cos(radians({b}.lat)) * pow(sin(radians({b}.lon - {a}.lon) / 2), 2))))"
+
+SPEED_SQL = f"""
+WITH fixes AS (
+  SELECT prefixo_veiculo AS bus, horario_localizacao AS seen, min((codigo_linha, latitude_veiculo, longitude_veiculo)) AS f
+  FROM (SELECT prefixo_veiculo, codigo_linha::BIGINT AS codigo_linha, horario_localizacao, latitude_veiculo, longitude_veiculo FROM served_positions
+        UNION ALL SELECT prefixo_veiculo, codigo_linha, horario_localizacao, latitude_veiculo, longitude_veiculo FROM day_positions)
+  WHERE prefixo_veiculo IS NOT NULL AND codigo_linha IS NOT NULL AND horario_localizacao IS NOT NULL
+    AND latitude_veiculo IS NOT NULL AND longitude_veiculo IS NOT NULL
+  GROUP BY ALL),
+b AS (SELECT bus, seen, f[1] AS line, f[2] AS lat, f[3] AS lon, row_number() OVER (PARTITION BY bus ORDER BY seen) AS n FROM fixes),
+legs AS (
+  SELECT a.line, a.seen, epoch(b.seen - a.seen) / 3600 AS hours, {KM.format(a="a", b="b")} AS km
+  FROM b JOIN b AS a ON a.bus = b.bus AND a.n = b.n - 1 AND a.line = b.line WHERE b.seen - a.seen <= INTERVAL 10 MINUTE)
+SELECT line AS codigo_linha, hour((seen AT TIME ZONE 'UTC') AT TIME ZONE 'America/Sao_Paulo')::INT AS hora, count(*) AS legs,
+       sum(km) AS km, sum(km) / sum(hours) AS speed_kmh
+FROM legs WHERE km <= 120 * hours GROUP BY ALL
+"""
+
+ARRIVAL_SQL = rf"""
+WITH runs AS (
+  SELECT row_number() OVER () AS id, *, latitude_parada AS lat, longitude_parada AS lon,
+         try_strptime(regexp_extract(nome_arquivo, '(\d{{8}}_\d{{4}})', 1), '%Y%m%d_%H%M') AS run
+  FROM (SELECT DISTINCT * FROM day_predictions)
+  WHERE codigo_linha IS NOT NULL AND codigo_parada IS NOT NULL AND latitude_parada IS NOT NULL
+    AND longitude_parada IS NOT NULL AND prefixo_veiculo IS NOT NULL AND horario_chegada IS NOT NULL),
+p AS (
+  SELECT *, run::DATE + try_cast(horario_chegada AS TIME) AS t, CASE WHEN t >= run THEN t ELSE t + INTERVAL 1 DAY END AS local_at,
+         (local_at AT TIME ZONE 'America/Sao_Paulo') AT TIME ZONE 'UTC' AS due, (run AT TIME ZONE 'America/Sao_Paulo') AT TIME ZONE 'UTC' AS since
+  FROM runs WHERE run IS NOT NULL AND t IS NOT NULL),
+v AS (SELECT *, latitude_veiculo AS lat, longitude_veiculo AS lon FROM day_positions),
+near AS (
+  SELECT id, min(({KM.format(a="p", b="v")}, v.horario_localizacao)) AS best FROM p JOIN v
+    ON v.prefixo_veiculo = p.prefixo_veiculo AND v.codigo_linha = p.codigo_linha AND v.horario_localizacao >= since
+   AND v.horario_localizacao BETWEEN due - INTERVAL 20 MINUTE AND due + INTERVAL 20 MINUTE
+  WHERE v.lat IS NOT NULL AND v.lon IS NOT NULL GROUP BY id),
+errors AS (SELECT codigo_parada, CASE WHEN best[1] <= 0.5 THEN epoch(best[2]) - epoch(due) END AS e FROM p LEFT JOIN near USING (id))
+SELECT codigo_parada, count(*) AS predictions, count(e) AS observed, avg(e) AS mean_error_seconds, avg(abs(e)) AS mean_abs_error_seconds
+FROM errors GROUP BY codigo_parada
+"""

@@ -22,6 +22,7 @@ from transitlake.plans.lake import Lake, path_exists
 from transitlake.sources import read_input
 from transitlake.streaming.positions import batch_outputs, with_trigger
 from transitlake.streaming.replay import replay
+from transitlake.streaming.state import KeyedState
 
 ATTEMPT_LOG = table_schema(
     "fetch_id bigint, run_at timestamp, codigo_linha int, attempt int, status int")
@@ -34,14 +35,14 @@ class PredictionsTrustedStream:
     def __init__(self, spark: SparkSession, lake: Lake):
         self.spark, self.lake = spark, lake
         self.log = lake.path("trusted", "prediction_attempts_log")
+        self.seen = KeyedState(spark, lake.path("state", "prediction_attempts"), table_schema("fetch_id bigint"))
         self.rows = lake.path("trusted", "predictions_versions")
         self.quarantine = lake.path("quarantine", "predictions")
         self.checkpoint = lake.path("checkpoints", "predictions_trusted")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         out = f"batch={batch_id}"
-        seen = batch_outputs(self.spark, self.log, ATTEMPT_LOG, before=batch_id).select("fetch_id")
-        fresh = batch.join(seen, "fetch_id", "left_anti")
+        fresh = batch.join(self.seen.of(batch, batch_id), "fetch_id", "left_anti")
         (fresh.select(*ATTEMPT_LOG.fieldNames()).write.mode("overwrite")
          .parquet(f"{self.log}/{out}"))
         ok = pred.assess_replies(fresh.where(F.col("status") == 200)).persist(
@@ -51,6 +52,7 @@ class PredictionsTrustedStream:
         rows = pred.flatten_replies(ok, carry=("fetch_id", "run_at"))
         (rows.select(*VERSIONED_ROWS.fieldNames(), *local_parts("run_at", DAY_PARTITIONS))
          .write.mode("overwrite").partitionBy(*DAY_PARTITIONS).parquet(f"{self.rows}/{out}"))
+        self.seen.update(fresh, batch_id)
         ok.unpersist()
 
     def run(self, inbox: str, trigger: str = "once") -> None:
