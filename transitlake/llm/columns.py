@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import ctypes
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -22,6 +24,28 @@ def use_small_batches(df: DataFrame) -> None:
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
+def free_memory() -> None:
+    """Give memory that this worker no longer uses back to the system.
+
+    Workers live on after a task and would keep what their largest task has taken.
+    """
+    pa.default_memory_pool().release_unused()
+    with contextlib.suppress(OSError, AttributeError):  # only some C libraries have this
+        ctypes.CDLL(None).malloc_trim(0)
+
+
+def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                schema: T.StructType | str) -> DataFrame:
+    """``mapInArrow`` in small batches, with workers that give back their memory after each task."""
+    use_small_batches(df)
+
+    def tidy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        free_memory()
+
+    return df.mapInArrow(tidy, schema)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write a table once to the shared work folder and read it back.
 

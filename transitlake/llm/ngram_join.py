@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window as W
 from pyspark.sql import functions as F
 
 from transitlake.llm import words as w
-from transitlake.llm.columns import likely_in, written
+from transitlake.llm.columns import free_memory, likely_in, map_batches, written
 from transitlake.llm.components import connected_components
 
 WORDS = 5
@@ -33,7 +33,8 @@ PERCENT = 75
 STRETCH, SHARED = 2_000_000, 3
 #: So many of the most shared n-grams are put last; this changes the cost, not the links.
 ORDERED = 1_000_000
-PAIRS_PER_BLOCK = 500
+#: A block holds pairs whose sets have so many n-grams together, or a single pair.
+BLOCK_NGRAMS = 1_000_000
 
 _ROW_BITS = np.uint64(14)
 
@@ -92,8 +93,8 @@ def _signatures(docs: DataFrame) -> DataFrame:
         if held:
             yield shared()
 
-    return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, size long, digest long, ngram long, texts long")
+    return map_batches(docs.select("doc_id", "text"), run,
+                       "doc_id long, size long, digest long, ngram long, texts long")
 
 
 def _postings(docs: DataFrame, common: np.ndarray, wide: bool) -> DataFrame:
@@ -135,7 +136,7 @@ def _postings(docs: DataFrame, common: np.ndarray, wide: bool) -> DataFrame:
                     [pa.array(value[front].view(np.int64)), pa.array(digest[row].view(np.int64)),
                      pa.array((place[front] << 32) + sizes[row])], ["ngram", "class", "spot"])
 
-    return docs.select("text").mapInArrow(run, "ngram long, class long, spot long")
+    return map_batches(docs.select("text"), run, "ngram long, class long, spot long")
 
 
 def _with_leader(docs: DataFrame, common: np.ndarray) -> DataFrame:
@@ -196,7 +197,7 @@ def _sets(docs: DataFrame) -> DataFrame:
                     [pa.array(_digests(sizes, value).view(np.int64)), packed.cast(pa.binary())],
                     ["class", "grams"])
 
-    return docs.select("text").mapInArrow(run, "class long, grams binary")
+    return map_batches(docs.select("text"), run, "class long, grams binary")
 
 
 def _block_product(pairs: pa.Table, rows: pa.Table) -> pa.Table:
@@ -206,7 +207,7 @@ def _block_product(pairs: pa.Table, rows: pa.Table) -> pa.Table:
         return empty
     names = rows["class"].to_numpy()
     order = np.argsort(names)
-    grams = [np.frombuffer(g, np.uint64) for g in rows["grams"].to_pylist()]
+    grams = [np.frombuffer(g.as_buffer(), np.uint64) for g in rows["grams"]]
     grams = [grams[i] for i in order]
     names = names[order]
     sizes = np.array([len(g) for g in grams])
@@ -227,19 +228,26 @@ def _block_product(pairs: pa.Table, rows: pa.Table) -> pa.Table:
             common = np.count_nonzero(marked[entry[bounds[a[i]]:bounds[a[i] + 1]]])
             linked[i] = 100 * common >= PERCENT * (sizes[a[i]] + sizes[b[i]] - common)
         marked[own] = False
-    return pa.table({"a": names[a[linked]], "b": names[b[linked]]})
+    found = pa.table({"a": names[a[linked]], "b": names[b[linked]]})
+    del grams, columns, entry, marked
+    free_memory()
+    return found
 
 
 def _similar(pairs: DataFrame, docs: DataFrame, classes: DataFrame) -> DataFrame:
     """The pairs (a, b) of classes whose sets are similar enough, multiplied in blocks."""
-    pairs = written(pairs, "ngram-pairs")
-    blocks = max(1, -(-pairs.count() // PAIRS_PER_BLOCK))
+    sizes = classes.select(F.col("digest").alias("of"), "size")
+    weighed = pairs
+    for side in ("a", "b"):
+        weighed = weighed.join(sizes.withColumnsRenamed({"of": side, "size": f"{side}_grams"}), side)
+    pairs = written(weighed.select("a", "b", (F.col("a_grams") + F.col("b_grams")).alias("grams")), "ngram-pairs")
+    blocks = max(1, -(-(pairs.agg(F.sum("grams")).first()[0] or 0) // BLOCK_NGRAMS))
     involved = written(pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct()
                        .join(classes, "digest").select(F.col("first_id").alias("doc_id")), "ngram-involved")
     near = likely_in(docs.select("doc_id", "text"), "likely", "doc_id", involved).filter("likely")
     sets = _sets(near.join(involved, "doc_id", "left_semi"))
     # Pairs with the same b share a block, unless b has so many that they need several.
-    parts = pairs.groupBy("b").agg(F.ceil(F.count("*") / PAIRS_PER_BLOCK).alias("parts"))
+    parts = pairs.groupBy("b").agg(F.ceil(F.sum("grams") / BLOCK_NGRAMS).alias("parts"))
     part = F.pmod(F.xxhash64("a"), F.col("parts"))
     placed = written(pairs.join(parts, "b").select(
         "a", "b", F.pmod(F.xxhash64("b", part), F.lit(blocks)).alias("block")), "ngram-blocks")
@@ -268,7 +276,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     common = shared.orderBy(F.desc("texts"), "ngram").limit(ORDERED).select("ngram").toArrow()
     common = common["ngram"].to_numpy().view(np.uint64)[::-1]
     classes = written(signatures.filter(F.col("digest").isNotNull())
-                      .groupBy("digest").agg(F.min("doc_id").alias("first_id")), "ngram-classes")
+                      .groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("size").alias("size")), "ngram-classes")
 
     postings = written(_with_leader(docs, common), "ngram-postings")
     # Of the classes that lead its n-grams, each class meets the most frequent one of fitting size.

@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window as W
 from pyspark.sql import functions as F
 
+from transitlake.llm.columns import map_batches, written
 from transitlake.llm.tokens import text_encoder
 
 BLOCK = 512
@@ -149,8 +150,8 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         if names:
             yield packed()
 
-    (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(run, SEGMENTS).write.parquet(path))
+    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    map_batches(ordered, run, SEGMENTS).write.parquet(path)
 
 
 def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
@@ -164,6 +165,8 @@ def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
               .join(offsets, F.col("shard") == F.col("of"))
               .select(F.col("shard").alias("p_shard"), F.col("segment").alias("p_segment"),
                       (F.col("offset") + F.col("within")).alias("start")))
+    # Once written, the places are known to be few, and the blocks stay where they are.
+    places = written(places, "token-places")
     return segments.join(places, (F.col("shard") == F.col("p_shard")) & (F.col("segment") == F.col("p_segment"))
                          ).drop("p_shard", "p_segment")
 
@@ -183,6 +186,6 @@ def stored_documents(spark: SparkSession, path: str) -> DataFrame:
                     [pa.array(row["doc_ids"], pa.int64()), pa.array(starts + row["start"]), pa.array(sizes),
                      pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return (read_token_blocks(spark, path)
-            .select("start", "n_tokens", "doc_ids", "doc_tokens", "block_starts", "blocks")
-            .mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long"))
+    segments = read_token_blocks(spark, path).select(
+        "start", "n_tokens", "doc_ids", "doc_tokens", "block_starts", "blocks")
+    return map_batches(segments, run, "doc_id long, start long, n_tokens long, ids_crc32 long")

@@ -17,8 +17,10 @@ import numpy as np
 
 from transitlake.llm.columns import ranges
 
-#: Pieces that a worker remembers; later ones are encoded anew when they return.
-REMEMBERED = 1_000_000
+#: Bytes of pieces that a worker remembers; later ones are encoded anew when they return.
+REMEMBERED = 150_000_000
+#: What a piece takes besides its characters.
+_PIECE_BYTES = 150
 
 
 class _Pieces(dict):
@@ -28,6 +30,7 @@ class _Pieces(dict):
         super().__init__()
         self.encode, self.prefix = encode, prefix
         self.waiting: list[str] = []
+        self.held = 0
         self.ids = np.zeros(0, np.uint32)
         self.lengths = np.zeros(0, np.int64)
         self.odd = np.zeros(0, bool)
@@ -52,8 +55,11 @@ class _Pieces(dict):
             self.lengths = np.concatenate([self.lengths, np.array([len(x) for x in got], np.int64)])
             self.odd = np.concatenate([self.odd, np.array(
                 [bool(self.prefix) and (not p or p[0].isspace()) for p in self.waiting], bool)])
-            if len(self) > REMEMBERED:
+            size = sum(map(len, self.waiting)) + _PIECE_BYTES * len(self.waiting)
+            if self.held + size > REMEMBERED:
                 self.extra = self.waiting
+            else:
+                self.held += size
             self.waiting = []
         return found
 
