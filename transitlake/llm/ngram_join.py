@@ -174,13 +174,11 @@ def _required() -> F.Column:
 def _promising(pairs: DataFrame) -> DataFrame:
     """Add up the n-grams that pairs share near their fronts, and drop hopeless pairs.
 
-    ``pairs`` has a row for each shared n-gram, with the size of both sets and its place in
-    them.  All else that two sets share lies behind the last of these n-grams in both, and
-    behind the first quarter of at least one.
+    ``pairs`` has a row for each such n-gram, with the size of both sets and its place in them.
+    All else that two sets share lies behind the last of these n-grams in both.
     """
     last = F.least(F.col("a_size") - F.max("a_place"), F.col("b_size") - F.max("b_place")) - 1
-    quarter = F.ceil(F.greatest("a_size", "b_size") * PERCENT / 100) - 1
-    return (pairs.groupBy("a", "b", "a_size", "b_size").agg((F.count("*") + F.least(last, quarter)).alias("most"))
+    return (pairs.groupBy("a", "b", "a_size", "b_size").agg((F.count("*") + last).alias("most"))
             .filter((100 + PERCENT) * F.col("most") >= _required()).select("a", "b"))
 
 
@@ -286,17 +284,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
            .agg(F.max(F.struct("times", "lead")).alias("most")).select("a", F.col("most.lead").alias("b")))
     links = _similar(led, docs, classes)
 
-    # No set overlaps with another before the first n-gram that it shares with any.
-    reach = postings.groupBy(F.col("class").alias("of")).agg(F.max(F.col("size") - F.col("place")).alias("reach"))
-    placed = (postings.select("ngram", "class", "size", "place").join(reach, F.col("class") == F.col("of"))
+    placed = (postings.select("ngram", "class", "size", "place")
               .join(connected_components(links), F.col("class") == F.col("node"), "left").select(
-                  "ngram", "class", "size", "place", "reach", F.coalesce("component", "class").alias("component")))
+                  "ngram", "class", "size", "place", F.coalesce("component", "class").alias("component")))
     several = placed.groupBy("ngram").agg(
         F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("ngram")
     apart = written(placed.join(several, "ngram").distinct(), "ngram-apart")
-    one = apart.select("ngram", *[F.col(c).alias(f"a_{c}") for c in ("class", "size", "place", "reach", "component")])
-    two = apart.select("ngram", *[F.col(c).alias(f"b_{c}") for c in ("class", "size", "place", "reach", "component")])
-    near_enough = (100 + PERCENT) * F.least("a_reach", "b_reach") >= _required()
+    one = apart.select("ngram", *[F.col(c).alias(f"a_{c}") for c in ("class", "size", "place", "component")])
+    two = apart.select("ngram", *[F.col(c).alias(f"b_{c}") for c in ("class", "size", "place", "component")])
+    # The first n-gram that two sets share has their whole overlap from there on, in both.  So it
+    # stands nearer to the front than the n-grams that only one of them has would allow otherwise,
+    # and most copies that are just too different meet nowhere.
+    behind = F.least(F.col("a_size") - F.col("a_place"), F.col("b_size") - F.col("b_place"))
+    near_enough = (100 + PERCENT) * behind >= _required()
     rest = one.join(two, "ngram").filter(
         (F.col("a_class") > F.col("b_class")) & (F.col("a_component") != F.col("b_component")) & near_enough
     ).select(F.col("a_class").alias("a"), "a_size", "a_place", F.col("b_class").alias("b"), "b_size", "b_place")
