@@ -36,6 +36,9 @@ ORDERED = 1_000_000
 #: A block holds pairs whose sets have so many n-grams together, or a single pair.
 BLOCK_NGRAMS = 1_000_000
 
+#: A table of two numbers a row is sent to all workers up to this length, about 32 MB.
+BROADCAST_ROWS = 2_000_000
+
 _ROW_BITS = np.uint64(14)
 
 
@@ -166,19 +169,28 @@ def _with_leader(docs: DataFrame, common: np.ndarray) -> DataFrame:
                        F.col("lead.class").alias("lead"), size("lead.spot").alias("lead_size"))
 
 
+def _sent_if_few(numbers: DataFrame) -> DataFrame:
+    """A written table of two numbers a row, for a join in which the other side need not move while this is short."""
+    return F.broadcast(numbers) if numbers.count() <= BROADCAST_ROWS else numbers
+
+
 def _required() -> F.Column:
     """The overlap, times 100 + PERCENT, that sets of ``a_size`` and ``b_size`` need."""
     return PERCENT * (F.col("a_size") + F.col("b_size"))
 
 
-def _promising(pairs: DataFrame) -> DataFrame:
+def _promising(met: DataFrame, one: DataFrame, two: DataFrame) -> DataFrame:
     """Add up the n-grams that pairs share near their fronts, and drop hopeless pairs.
 
-    ``pairs`` has a row for each such n-gram, with the size of both sets and its place in them.
-    All else that two sets share lies behind the last of these n-grams in both.
+    ``one`` and ``two`` list the n-grams near the front of each set, with their places.  All else
+    that two sets share lies behind the last of these n-grams in both, and behind the first
+    quarter of at least one.
     """
+    shared = (_sent_if_few(met).join(one.select(F.col("a_class").alias("a"), "ngram", "a_place", "a_size"), "a")
+              .join(two.select(F.col("b_class").alias("b"), "ngram", "b_place", "b_size"), ["b", "ngram"]))
     last = F.least(F.col("a_size") - F.max("a_place"), F.col("b_size") - F.max("b_place")) - 1
-    return (pairs.groupBy("a", "b", "a_size", "b_size").agg((F.count("*") + last).alias("most"))
+    quarter = F.ceil(F.greatest("a_size", "b_size") * PERCENT / 100) - 1
+    return (shared.groupBy("a", "b", "a_size", "b_size").agg((F.count("*") + F.least(last, quarter)).alias("most"))
             .filter((100 + PERCENT) * F.col("most") >= _required()).select("a", "b"))
 
 
@@ -242,15 +254,16 @@ def _similar(pairs: DataFrame, docs: DataFrame, classes: DataFrame) -> DataFrame
     blocks = max(1, -(-(pairs.agg(F.sum("grams")).first()[0] or 0) // BLOCK_NGRAMS))
     involved = written(pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct()
                        .join(classes, "digest").select(F.col("first_id").alias("doc_id")), "ngram-involved")
-    near = likely_in(docs.select("doc_id", "text"), "likely", "doc_id", involved).filter("likely")
-    sets = _sets(near.join(involved, "doc_id", "left_semi"))
+    # The few other texts that this lets through find no block below.
+    sets = _sets(likely_in(docs.select("doc_id", "text"), "likely", "doc_id", involved).filter("likely"))
     # Pairs with the same b share a block, unless b has so many that they need several.
     parts = pairs.groupBy("b").agg(F.ceil(F.sum("grams") / BLOCK_NGRAMS).alias("parts"))
     part = F.pmod(F.xxhash64("a"), F.col("parts"))
     placed = written(pairs.join(parts, "b").select(
         "a", "b", F.pmod(F.xxhash64("b", part), F.lit(blocks)).alias("block")), "ngram-blocks")
-    needed = (placed.select(F.col("block").alias("in_block"), F.col("a").alias("class"))
-              .union(placed.select("block", "b")).distinct().join(sets, "class"))
+    members = written(placed.select(F.col("block").alias("in_block"), F.col("a").alias("class"))
+                      .union(placed.select("block", "b")).distinct(), "ngram-members")
+    needed = sets.join(_sent_if_few(members), "class")
     return written(placed.groupBy("block").cogroup(needed.groupBy("in_block"))
                    .applyInArrow(_block_product, "a long, b long"), "ngram-links")
 
@@ -284,8 +297,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
            .agg(F.max(F.struct("times", "lead")).alias("most")).select("a", F.col("most.lead").alias("b")))
     links = _similar(led, docs, classes)
 
+    components = _sent_if_few(written(connected_components(links), "ngram-components"))
     placed = (postings.select("ngram", "class", "size", "place")
-              .join(connected_components(links), F.col("class") == F.col("node"), "left").select(
+              .join(components, F.col("class") == F.col("node"), "left").select(
                   "ngram", "class", "size", "place", F.coalesce("component", "class").alias("component")))
     several = placed.groupBy("ngram").agg(
         F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("ngram")
@@ -299,8 +313,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     near_enough = (100 + PERCENT) * behind >= _required()
     rest = one.join(two, "ngram").filter(
         (F.col("a_class") > F.col("b_class")) & (F.col("a_component") != F.col("b_component")) & near_enough
-    ).select(F.col("a_class").alias("a"), "a_size", "a_place", F.col("b_class").alias("b"), "b_size", "b_place")
-    links = links.union(_similar(_promising(rest), docs, classes))
+    ).select(F.col("a_class").alias("a"), F.col("b_class").alias("b")).distinct()
+    links = links.union(_similar(_promising(written(rest, "ngram-met"), one, two), docs, classes))
 
     first_a = classes.select(F.col("digest").alias("a"), F.col("first_id").alias("id_a"))
     first_b = classes.select(F.col("digest").alias("b"), F.col("first_id").alias("id_b"))
