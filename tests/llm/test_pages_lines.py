@@ -1,5 +1,8 @@
 """Main text of made-up pages, and removal of repeated lines against brute force."""
 
+import random
+import string
+
 import pytest
 from texts import documents, empty, sentence
 
@@ -84,7 +87,7 @@ def test_repeated_lines_equal_brute_force(spark, edited):
     for a in range(len(lines)):
         for b in range(a):
             one, two = lines[a][2], lines[b][2]
-            if one == two or min(len(one), len(two)) >= 40 and distance(one, two) <= 2:
+            if one == two or distance(one, two) <= min(2, len(one) // 20, len(two) // 20):
                 low, high = sorted((group[a], group[b]))
                 group = [low if g == high else g for g in group]
     gone = {lines[k][:2] for k, g in enumerate(group) if g != k}
@@ -97,6 +100,29 @@ def test_repeated_lines_equal_brute_force(spark, edited):
     assert line_dedup.remove_repeated_lines(empty(spark)).count() == 0
 
 
+def test_edits_in_proportion_to_length(spark):
+    line = "abcdefghijklmnopqrstuvwxyz0123456789ABCD"
+    pairs = [(line[:19], line[:18] + "é"), (line[:20], line[:19] + "é"), (line[:20], line[1:20]), (line[:39], "é" + line[1:38] + "é"),
+             (line[:39], line[:20] + "é" + line[20:39]), (line, "é" + line[1:39] + "é"), (line, line[:10] + "éé" + line[10:])]
+    for one, two in pairs:
+        docs = documents(spark, [(1, one, None, None, None), (2, two, None, None, None)])
+        got = {r.doc_id: r.n_removed for r in line_dedup.remove_repeated_lines(docs).collect()}
+        assert got == {1: 0, 2: int(distance(one, two) <= min(2, len(one) // 20, len(two) // 20))}
+
+
+def test_variants_of_a_sentence_rarely_meet(spark, monkeypatch):
+    words = sentence(5, 30).split(" ")
+    rng = random.Random(5)
+    other = ["".join(rng.choices(string.ascii_lowercase, k=12)) for _ in range(150)]
+    variants = [" ".join(words[:i % 30] + [word] + words[i % 30 + 1:]) for i, word in enumerate(other)]
+    met = []
+    near = line_dedup._near
+    monkeypatch.setattr(line_dedup, "_near", lambda pairs, texts: met.append(pairs.count()) or near(pairs, texts))
+    docs = documents(spark, [(i, text, None, None, None) for i, text in enumerate(variants)])
+    assert {r.n_removed for r in line_dedup.remove_repeated_lines(docs).collect()} == {0}
+    assert sum(met) < 10 * len(variants)
+
+
 def test_short_lines_are_removed_only_if_equal(spark):
     texts = ["Read more\n\none\n \nRead more", "Read mode\n\n \nRead more\ntwo", "one\ntwo\n\u00a0\n\u00a0"]
     docs = documents(spark, [(i, text, None, None, None) for i, text in enumerate(texts)])

@@ -1,25 +1,35 @@
-"""Remove lines that repeat an earlier line of any document, exactly or but for two edits.
+"""Remove lines that repeat an earlier line of any document, exactly or but for a few edits.
 
-Exact repeats have the same hash.  For the others, a line within two edits of another has at least one of three segments of the other unchanged,
-at most two characters away from its place.  Each line is therefore filed under its segments,
-together with its length, and looked up under those of its substrings that could be a segment
-of an equally long or slightly shorter line.  Lines that meet are compared by edit distance
-with a limit, which fills only a band of the table.
+Lines may differ by one edit for every 20 characters, and by two at most.  Exact repeats have
+the same hash.  For the others, a line within two edits of another has at least one of three
+segments of the other unchanged, at most two characters away from its place.  Each line is
+therefore filed under its segments, together with its length, and looked up under those of its
+substrings that could be a segment of an equally long or slightly shorter line.
+
+Many variants of one sentence can share a segment although no two of them are near.  So lines
+that share a segment meet only if they also agree in how often the letters of some classes
+occur: two edits change four counts at most, which leaves two of six classes of letters alone.
+Lines that meet are compared by edit distance with a limit, which fills only a band of the table.
 
 Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, Window as W
 from pyspark.sql import functions as F
 
 from transitlake.llm.columns import likely_in, written
 from transitlake.llm.components import connected_components
 
+#: Most edits between two lines.
 EDITS = 2
-#: Shorter lines have to be equal: a few edits turn one of them into another with a meaning of its own.
-MIN_CHARS = 40
+#: Characters of a line for each edit: one edit gives a very short line a meaning of its own.
+CHARS_PER_EDIT = 20
+#: Classes of letters; each edit changes the counts of two of them at most.
+CLASSES = 2 * EDITS + 2
 #: Lines with more than this share of all are filed once, not once for each copy.
 FREQUENT = 1e-5
 
@@ -30,14 +40,13 @@ def _lines(docs: DataFrame) -> DataFrame:
             .filter(F.col("line").rlike(r"(?U)\S")).withColumn("id", F.xxhash64("line")))
 
 
-def _long() -> F.Column:
-    """Whether a line is compared by edit distance."""
-    return F.length("line") >= MIN_CHARS
+def _edits(length: F.Column) -> F.Column:
+    """How many edits may part a line of this length from a longer one."""
+    return F.least(F.lit(EDITS), F.floor(length / CHARS_PER_EDIT))
 
 
-def _segment(length: F.Column, number: int) -> tuple[F.Column, F.Column]:
+def _segment(length: F.Column, number: int, parts: int) -> tuple[F.Column, F.Column]:
     """Start (from 1) and length of a segment; the last ones take what is left over."""
-    parts = EDITS + 1
     short, rest = F.floor(length / parts), length % parts
     longer = F.greatest(F.lit(0), number - (parts - rest))
     return number * short + longer + 1, short + F.when(parts - rest <= number, 1).otherwise(0)
@@ -47,18 +56,32 @@ def _filed(lines: DataFrame) -> DataFrame:
     """Rows (key, id, filed): each line under its segments, and under what it looks up."""
     entries = []
     own = F.length("line")
-    for shorter in range(EDITS + 1):
-        for number in range(EDITS + 1):
+    for edits in range(1, EDITS + 1):
+        for shorter, number in itertools.product(range(edits + 1), repeat=2):
             # Edits before and after the segment bound how far it can have moved.
-            start, size = _segment(own - shorter, number)
-            left = max(-number, shorter - (EDITS - number))
-            right = min(number, shorter + (EDITS - number))
+            start, size = _segment(own - shorter, number, edits + 1)
+            left = max(-number, shorter - (edits - number))
+            right = min(number, shorter + (edits - number))
             for shift in range(left, right + 1):
                 text = F.substring(F.col("line"), (start + shift).cast("int"), size.cast("int"))
-                entries.append(F.struct(
+                entries.append(F.when(_edits(own - shorter) == edits, F.struct(
                     F.xxhash64(F.lit(number), own - shorter, text).alias("key"),
-                    F.lit(shorter == 0 and shift == 0).alias("filed")))
-    return lines.select("id", F.explode(F.array(*entries)).alias("entry")).select("entry.key", "id", "entry.filed")
+                    F.lit(shorter == 0 and shift == 0).alias("filed"))))
+    return (lines.select("id", F.explode(F.array(*entries)).alias("entry")).filter("entry is not null")
+            .select("entry.key", "id", "entry.filed"))
+
+
+def _letter_counts(texts: DataFrame) -> DataFrame:
+    """``id`` and ``counts``: one hash for each pair of letter classes and how often their letters occur."""
+    letters = F.split("line", "")
+
+    def own(number: int) -> F.Column:
+        return F.xxhash64(F.array_sort(F.filter(letters, lambda letter: F.ascii(letter) % CLASSES == number)))
+
+    hashed = texts.select("id", F.array(*[own(k) for k in range(CLASSES)]).alias("classes"))
+    return hashed.select("id", F.array(*[
+        F.xxhash64(F.lit(f"{one} {two}"), F.col("classes")[one], F.col("classes")[two])
+        for one, two in itertools.combinations(range(CLASSES), 2)]).alias("counts"))
 
 
 def _near(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -66,12 +89,13 @@ def _near(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     one = texts.select(F.col("id").alias("a"), F.col("line").alias("line_a"))
     two = texts.select(F.col("id").alias("b"), F.col("line").alias("line_b"))
     return (pairs.join(one, "a").join(two, "b")
-            .filter(F.levenshtein("line_a", "line_b", EDITS) >= 0).select("a", "b"))
+            .filter(F.levenshtein("line_a", "line_b", EDITS).between(
+                0, _edits(F.least(F.length("line_a"), F.length("line_b"))))).select("a", "b"))
 
 
 def _near_groups(docs: DataFrame, firsts: DataFrame) -> DataFrame:
-    """``node`` and ``component`` of long lines that are linked by small edits."""
-    lines = _lines(docs).filter(_long())
+    """``node`` and ``component`` of lines that are linked by small edits."""
+    lines = _lines(docs).filter(_edits(F.length("line")) > 0)
     total = firsts.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0]
     often = firsts.filter((F.col("copies") > 1) & (F.col("copies") > FREQUENT * total)).select(
         F.col("id").alias("often"), "first")
@@ -87,14 +111,18 @@ def _near_groups(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     texts = written(likely_in(lines.select("id", "line"), "likely", "id", involved)
                     .filter("likely").join(involved, "id", "left_semi").groupBy("id")
                     .agg(F.min("line").alias("line")), "line-texts")
-    # First each line meets one of those that share a key.  Then those left apart meet.
+    # First each line meets one of those that share a key.  Then those left apart meet if they
+    # agree in the counts of some letters, too.
     led = met.filter(F.col("id") != F.col("lead")).select(F.col("id").alias("a"), F.col("lead").alias("b")).distinct()
     links = written(_near(led, texts), "line-links")
     placed = met.join(connected_components(links), F.col("id") == F.col("node"), "left").select(
         "key", "id", "filed", F.coalesce("component", "id").alias("component"))
     several = placed.groupBy("key").agg(
         F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
-    apart = written(placed.join(several, "key").distinct(), "line-keys")
+    apart = (placed.join(several, "key").distinct().join(_letter_counts(texts), "id")
+             .select("id", "filed", "component", F.explode("counts").alias("count"), "key")
+             .withColumn("key", F.xxhash64("key", "count")).drop("count"))
+    apart = written(apart, "line-keys")
     one, two = apart.filter("filed").alias("one"), apart.alias("two")
     rest = (one.join(two, (F.col("one.key") == F.col("two.key"))
                      & (F.col("one.component") != F.col("two.component")))
@@ -106,9 +134,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """Keep the first of each group of equal or nearly equal lines.
 
     ``docs`` needs ``doc_id`` and ``text``.  Lines are parted by a line feed.  One is removed if
-    it equals an earlier one, by ``doc_id`` and line number, or if it has at least ``MIN_CHARS``
-    characters and is linked to an earlier one through such lines within two edits of each
-    other.  Blank lines part paragraphs and stay, as does all other text.
+    it equals an earlier one, by ``doc_id`` and line number, or if it is linked to an earlier one
+    through lines that differ by few edits: one for every 20 characters, and two at most.  Blank lines part paragraphs and stay, as does all other text.
 
     Returns one row per row: ``doc_id``, ``text``, ``n_lines`` and ``n_removed``.  A null text
     stays null and has no lines.  Rows with the same ``doc_id`` count as copies of one
@@ -116,7 +143,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     named = docs.select("doc_id", "text")
     places = written(_lines(named.filter(F.col("doc_id").isNotNull())).select(
-        "doc_id", "line_no", "id", _long().alias("long")), "line-places")
+        "doc_id", "line_no", "id", (_edits(F.length("line")) > 0).alias("long")), "line-places")
     firsts = written(places.groupBy("id", "long").agg(
         F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies")), "line-firsts")
     groups = _near_groups(named.filter(F.col("doc_id").isNotNull()), firsts.filter("long"))
@@ -131,9 +158,11 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     marked = likely_in(named, "likely", "doc_id", removed.select("doc_id"))
     joined = marked.filter("likely").join(removed, "doc_id", "left").select("doc_id", "text", "gone")
     same = marked.filter("not likely").select("doc_id", "text", F.lit(None).cast("array<int>").alias("gone"))
-    lines = F.split("text", "\n")
-    kept = F.array_join(F.filter(lines, lambda line, number: ~F.array_contains("gone", number)), "\n")
-    return joined.union(same).select(
+    rows = joined.union(same).withColumn("lines", F.split("text", "\n"))
+    lines = F.col("lines")
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone")
+    kept = F.array_join(F.transform(left, lambda number: lines[number]), "\n")
+    return rows.select(
         "doc_id", F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept).alias("text"),
         F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"),
         F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long").alias("n_removed"))
