@@ -78,7 +78,8 @@ def _letter_counts(texts: DataFrame) -> DataFrame:
     def own(number: int) -> F.Column:
         return F.xxhash64(F.array_sort(F.filter(letters, lambda letter: F.ascii(letter) % CLASSES == number)))
 
-    hashed = texts.select("id", F.array(*[own(k) for k in range(CLASSES)]).alias("classes"))
+    # Written, so that each class is hashed once and not once for each pair.
+    hashed = written(texts.select("id", F.array(*[own(k) for k in range(CLASSES)]).alias("classes")), "line-letters")
     return hashed.select("id", F.array(*[
         F.xxhash64(F.lit(f"{one} {two}"), F.col("classes")[one], F.col("classes")[two])
         for one, two in itertools.combinations(range(CLASSES), 2)]).alias("counts"))
