@@ -22,8 +22,9 @@ def test_quality_outliers_go_and_usual_texts_stay(spark):
     assert {i: v for i, v in judged.items() if i >= 100} == {
         100: (False, False), 101: (True, False), 102: (True, False), 103: (True, False)}
     assert all(judged[i] == (False, True) for i in range(60))
-    kept = quality.keep_good(docs.withColumn("kept", F.lit("own")))
-    assert kept.columns == [*docs.columns, "kept"] and kept.select("kept").distinct().collect()[0][0] == "own"
+    clashing = ["kept", "t_lang", "word_length_most", "limits"]
+    kept = quality.keep_good(docs.select("*", *[F.lit("own").alias(c) for c in clashing]))
+    assert kept.columns == [*docs.columns, *clashing] and kept.select("kept").distinct().collect()[0][0] == "own"
     assert kept.count() == 60 and quality.judge(empty(spark)).count() == 0
 
 

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame, Window as W, types as T
 from pyspark.sql import functions as F
 
-from transitlake.llm.columns import batch_columns, written
+from transitlake.llm.columns import batch_columns, free_name, written
 from transitlake.llm.profiles import COUNT_COLUMNS, profile
 
 MIN_WORDS = 50
@@ -112,15 +112,16 @@ def judge(docs: DataFrame, drop: tuple[str, ...] = ()) -> DataFrame:
     """
     narrow = docs.select("text", "lang", "source")
     sketch = written(quantile_sketches(with_counts(narrow, drop=("text",))), "quality-sketches")
-    limits = adaptive_thresholds(sketch)
     counted = with_counts(docs, drop).withColumn("base_failed", base_failed())
+    own = free_name(counted, "limits")
+    limits = adaptive_thresholds(sketch).select(F.struct("*").alias(own))
     usual = F.lit(True)
     for name, (_, both) in RATIOS.items():
-        usual = usual & (_ratio(name) <= F.col(f"{name}_most"))
+        usual = usual & (_ratio(name) <= F.col(own)[f"{name}_most"])
         if both:
-            usual = usual & (_ratio(name) >= F.col(f"{name}_least"))
-    joined = counted.join(limits, counted["lang"].eqNullSafe(F.col("t_lang"))
-                          & counted["source"].eqNullSafe(F.col("t_source")), "left")
+            usual = usual & (_ratio(name) >= F.col(own)[f"{name}_least"])
+    joined = counted.join(limits, F.col("lang").eqNullSafe(F.col(own)["t_lang"])
+                          & F.col("source").eqNullSafe(F.col(own)["t_source"]), "left")
     # Without limits, the whole group failed the base rule.
     return (joined.withColumn("kept", ~F.col("base_failed") & F.coalesce(usual, F.lit(False)))
             .select(*counted.columns, "kept"))
