@@ -170,3 +170,27 @@ def month_name(month: Column) -> Column:
 def expected_file_name(year: Column, month: Column) -> Column:
     """Published file name of a year and month."""
     return F.format_string("Consolidado %02d-%s-%04d.xls", month, month_name(month), year)
+
+
+def daily_riders(typed: DataFrame) -> DataFrame:
+    """Passengers per day and route sign (``data``, ``letreiro``, ``passengers``), where both are known."""
+    return (typed.select("data", F.substring("linha", 1, 6).alias("letreiro"), "passtot").dropna()
+            .groupBy("data", "letreiro").agg(F.sum("passtot").cast("bigint").alias("passengers")))
+
+
+def forecast_latest_month(daily: DataFrame) -> DataFrame:
+    """Forecast each route sign's passengers for the days of the latest month from all earlier days.
+
+    Ridership follows the days of the week, so the forecast is the sign's median on that day of the
+    week.  A sign that was never seen on it takes its median over all days.  Signs that are new in
+    the latest month have no forecast.
+    """
+    month, weekday = F.trunc("data", "month"), F.dayofweek("data").alias("weekday")
+    latest = daily.agg(F.max(month)).first()[0]
+    earlier = daily.where(F.col("data") < F.lit(latest)).select("letreiro", weekday, "passengers")
+    usual = earlier.groupBy("letreiro").agg(F.median("passengers").alias("usual"))
+    on_weekday = earlier.groupBy("letreiro", "weekday").agg(F.median("passengers").alias("on_weekday"))
+    return (daily.where(F.col("data") >= F.lit(latest)).withColumn("weekday", F.dayofweek("data"))
+            .join(usual, "letreiro").join(on_weekday, ["letreiro", "weekday"], "left")
+            .select("data", "letreiro", "passengers",
+                    F.greatest(F.lit(0.0), F.coalesce("on_weekday", "usual")).alias("forecast")))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from transitlake.functions import stamp_in_name
 from transitlake.functions.timefmt import LOCAL_ZONE
-from transitlake.operators import movement
+from transitlake.operators import movement, network, timetable
 from transitlake.operators import ridership as rid
+from transitlake.plans.catalog import route_stops_rows
 from transitlake.sources import read_input
 from transitlake.sources.workbooks import decode_workbooks
 
@@ -79,6 +80,23 @@ def stop_arrival_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return movement.arrival_accuracy(read_input(spark, data_dir, "day_predictions"), read_input(spark, data_dir, "day_positions"))
 
 
+def observed_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each bus passed each stop, and how long after the bus before it."""
+    return timetable.observed_timetable(read_input(spark, data_dir, "day_predictions"),
+                                        read_input(spark, data_dir, "day_positions"))
+
+
+def arrival_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Later predictions, corrected by how earlier ones turned out, beside the observed arrivals."""
+    return timetable.corrected_predictions(read_input(spark, data_dir, "day_predictions"),
+                                           read_input(spark, data_dir, "day_positions"))
+
+
+def rides_from_hub(spark: SparkSession, data_dir: str, origin: int | None = None) -> DataFrame:
+    """The fewest rides to every stop from ``origin``, by default the stop with most lines."""
+    return network.rides_from(route_stops_rows(spark, data_dir), origin)
+
+
 def riders_per_bus(passengers: DataFrame, served: DataFrame) -> DataFrame:
     """Passengers per bus for each day and route sign that both tables hold.
 
@@ -176,3 +194,29 @@ errors AS (SELECT codigo_parada, CASE WHEN best[1] <= 0.5 THEN epoch(best[2]) -
 SELECT codigo_parada, count(*) AS predictions, count(e) AS observed, avg(e) AS mean_error_seconds, avg(abs(e)) AS mean_abs_error_seconds
 FROM errors GROUP BY codigo_parada
 """
+
+STOP_TIMES_SQL = f"""
+WITH stops AS (
+  SELECT codigo_linha, codigo_parada, p[1] AS lat, p[2] AS lon FROM (
+    SELECT codigo_linha, codigo_parada, min((latitude_parada, longitude_parada)) AS p FROM day_predictions
+    WHERE codigo_linha IS NOT NULL AND codigo_parada IS NOT NULL AND latitude_parada IS NOT NULL AND longitude_parada IS NOT NULL
+    GROUP BY ALL)),
+fixes AS (
+  SELECT DISTINCT codigo_linha, prefixo_veiculo, horario_localizacao AS seen, latitude_veiculo AS lat, longitude_veiculo AS lon
+  FROM day_positions WHERE latitude_veiculo IS NOT NULL AND longitude_veiculo IS NOT NULL AND prefixo_veiculo IS NOT NULL
+    AND codigo_linha IS NOT NULL AND horario_localizacao IS NOT NULL),
+near AS (
+  SELECT s.codigo_linha, codigo_parada, prefixo_veiculo, seen, 1000 * {KM.format(a="s", b="f")} AS m
+  FROM stops s JOIN fixes f USING (codigo_linha) WHERE m <= 500),
+marked AS (
+  SELECT *, coalesce(seen - lag(seen) OVER bus > INTERVAL 10 MINUTE, true) AS new FROM near
+  WINDOW bus AS (PARTITION BY codigo_linha, codigo_parada, prefixo_veiculo ORDER BY seen)),
+numbered AS (
+  SELECT *, sum(new::INT) OVER (PARTITION BY codigo_linha, codigo_parada, prefixo_veiculo ORDER BY seen) AS visit FROM marked),
+visits AS (
+  SELECT codigo_linha, codigo_parada, prefixo_veiculo, min((m, seen)) AS best FROM numbered
+  GROUP BY codigo_linha, codigo_parada, prefixo_veiculo, visit)
+SELECT codigo_linha, codigo_parada, prefixo_veiculo, best[2] AS passed_at, best[1] AS distance_m,
+       epoch(best[2] - lag(best[2]) OVER (PARTITION BY codigo_linha, codigo_parada ORDER BY best[2], prefixo_veiculo)) AS gap_seconds
+FROM visits
+"""

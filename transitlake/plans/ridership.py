@@ -44,6 +44,11 @@ def ridership_total_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.total_mismatch(ops.bind_rows(_rows(spark, data_dir)))
 
 
+def ridership_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passengers per day and route sign of the latest month, with a forecast from earlier months."""
+    return ops.forecast_latest_month(ops.daily_riders(ops.typed_rows(ops.bind_rows(_rows(spark, data_dir)))))
+
+
 def ridership_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed file names with trusted name and download history."""
     return ops.parse_file_names(_rows(spark, data_dir))
