@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, types as T
 from pyspark.sql import functions as F
 
-from transitlake.llm.columns import batch_columns, written
+from transitlake.llm.columns import batch_columns, free_name, written
 from transitlake.llm.words import mix
 
 #: Workers hold one cascade at a time; longer lists are split into several by hash.
@@ -148,21 +148,22 @@ def judge_urls(pages: DataFrame, rules: list[Rule], listed: F.Column) -> DataFra
     universe = written(parsed.select("host").distinct().select(
         *[c.alias(n) for n, c in hashes.items()], F.coalesce(listed, F.lit(False)).alias("listed")), "url-keys")
     parts = max(1, -(-universe.filter("listed").count() // KEYS_PER_CASCADE))
-    asked = parsed.select("*", F.struct(*[c.alias(n) for n, c in hashes.items()]).alias("url_key"))
+    key, answer = free_name(parsed, "url_key"), free_name(parsed, "on_list")
+    asked = parsed.select("*", F.struct(*[c.alias(n) for n, c in hashes.items()]).alias(key))
 
     def answered(part: int) -> DataFrame:
         own = F.pmod("first", F.lit(parts)) == part
         cascade = pages.sparkSession.sparkContext.broadcast(build_cascade(universe.filter(own)))
 
         def ask(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
-            key = pa.RecordBatch.from_struct_array(batch.column("url_key"))
-            return {"on_list": cascade.value.listed(*_hashes(key))}
+            keys = pa.RecordBatch.from_struct_array(batch.column(batch.schema.get_field_index(key)))
+            return {answer: cascade.value.listed(*_hashes(keys))}
 
-        rows = asked.filter(F.pmod("url_key.first", F.lit(parts)) == part)
-        return batch_columns(rows, ask, {"on_list": T.BooleanType()}, drop=("url_key",))
+        rows = asked.filter(F.pmod(F.col(key)["first"], F.lit(parts)) == part)
+        return batch_columns(rows, ask, {answer: T.BooleanType()}, drop=(key,))
 
     judged = functools.reduce(DataFrame.union, [answered(k) for k in range(parts)])
-    allowed = F.coalesce(fitting_rule(rules, "allow"), ~F.col("on_list"))
+    allowed = F.coalesce(fitting_rule(rules, "allow"), ~F.col(answer))
     return judged.withColumns({
         "rule": fitting_rule(rules, "name").cast("string"),
-        "verdict": F.when(allowed, "allow").otherwise("block")}).drop("on_list")
+        "verdict": F.when(allowed, "allow").otherwise("block")}).drop(answer)
