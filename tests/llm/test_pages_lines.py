@@ -104,10 +104,14 @@ def test_edits_in_proportion_to_length(spark):
     line = "abcdefghijklmnopqrstuvwxyz0123456789ABCD"
     pairs = [(line[:19], line[:18] + "é"), (line[:20], line[:19] + "é"), (line[:20], line[1:20]), (line[:39], "é" + line[1:38] + "é"),
              (line[:39], line[:20] + "é" + line[20:39]), (line, "é" + line[1:39] + "é"), (line, line[:10] + "éé" + line[10:])]
-    for one, two in pairs:
-        docs = documents(spark, [(1, one, None, None, None), (2, two, None, None, None)])
-        got = {r.doc_id: r.n_removed for r in line_dedup.remove_repeated_lines(docs).collect()}
-        assert got == {1: 0, 2: int(distance(one, two) <= min(2, len(one) // 20, len(two) // 20))}
+    rows, want = [], {}
+    for k, (one, two) in enumerate(pairs):
+        # Each pair gets letters in an order of its own, so that it is near no other pair.
+        letters = str.maketrans(line, "".join(random.Random(k).sample(line, len(line))))
+        rows += [(2 * k + side, text.translate(letters), None, None, None) for side, text in enumerate((one, two))]
+        want |= {2 * k: 0, 2 * k + 1: int(distance(one, two) <= min(2, len(one) // 20, len(two) // 20))}
+    got = {r.doc_id: r.n_removed for r in line_dedup.remove_repeated_lines(documents(spark, rows)).collect()}
+    assert got == want
 
 
 def test_variants_of_a_sentence_rarely_meet(spark, monkeypatch):
