@@ -59,3 +59,21 @@ def test_legs_cross_stretches_and_leave_out_jumps(spark):
     assert rows_of(movement.line_speeds(frame), ["codigo_linha", "hora", "legs"]) == [(7, 2, 1), (8, 3, 1)]
     moved = {r.codigo_linha: (round(r.km, 3), round(r.speed_kmh, 2)) for r in movement.line_speeds(frame).collect()}
     assert moved == {7: (1.112, 22.24), 8: (0.0, 0.0)}
+
+
+def test_nearest_fix_is_sought_in_many_tasks_among_those_at_the_stop(spark, capsys):
+    predictions = spark.createDataFrame(
+        [(7, stop, 0.0, 0.01 * stop, 1, "05:10:00", "run_20241202_0500.parquet") for stop in (1, 2, 90)],
+        "codigo_linha bigint, codigo_parada bigint, latitude_parada double, longitude_parada double, "
+        "prefixo_veiculo bigint, horario_chegada string, nome_arquivo string")
+    # The bus passes stop 1 at 5:08 and stop 2 at 5:12, local time, and never comes near stop 90.
+    fixes = spark.createDataFrame(
+        [(1, 7, dt.datetime(2024, 12, 2, 8, minute), 0.0, 0.0025 * (minute - 4)) for minute in range(4, 20)],
+        "prefixo_veiculo int, codigo_linha int, horario_localizacao timestamp_ntz, "
+        "latitude_veiculo double, longitude_veiculo double")
+    seen = movement.observed_arrivals(movement.predicted_arrivals(predictions), fixes)
+    error = seen.selectExpr("codigo_parada", "cast(observed_s - predicted_s as int) as error")
+    assert rows_of(error) == [(1, -120), (2, 120), (90, None)]
+    capsys.readouterr()
+    seen.explain()
+    assert capsys.readouterr().out.count("REPARTITION_BY_NUM") >= 2

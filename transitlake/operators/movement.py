@@ -97,12 +97,18 @@ def observed_arrivals(predicted: DataFrame, positions: DataFrame) -> DataFrame:
     fixes = known_fixes(positions).select(
         F.col("prefixo_veiculo").alias("bus"), F.col("codigo_linha").alias("line"), "at", *PLACE,
         F.floor(F.col("at") / AROUND_SECONDS).alias("at_slot"))
+    # The rows are few bytes each but meet many others, so they are not gathered in few tasks.
+    tasks = int(predicted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = slots.repartition(tasks, "prefixo_veiculo", "codigo_linha", "slot")
+    fixes = fixes.repartition(tasks, "bus", "line", "at_slot")
     near = slots.join(fixes, (F.col("prefixo_veiculo") == F.col("bus")) & (F.col("codigo_linha") == F.col("line"))
                       & (F.col("slot") == F.col("at_slot"))).where(
         (F.col("at") >= F.col("run_s")) & (F.abs(F.col("at") - F.col("predicted_s")) <= AROUND_SECONDS))
     km = distance_km(F.col("latitude_parada"), F.col("longitude_parada"), *[F.col(c) for c in PLACE])
-    nearest = near.groupBy(*key).agg(F.min(F.struct(km.alias("km"), F.col("at"))).alias("nearest"))
-    seen = nearest.where(F.col("nearest.km") <= AT_STOP_KM).select(*key, F.col("nearest.at").alias("observed_s"))
+    # Most fixes are made between stops.  Without them, little is left to sort for the nearest.
+    at_stop = near.select(*key, "at", km.alias("km")).where(F.col("km") <= AT_STOP_KM)
+    nearest = at_stop.groupBy(*key).agg(F.min(F.struct("km", "at")).alias("nearest"))
+    seen = nearest.select(*key, F.col("nearest.at").alias("observed_s"))
     return predicted.join(seen, key, "left")
 
 
