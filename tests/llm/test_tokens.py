@@ -61,3 +61,13 @@ def test_counts_are_cached(spark):
     assert rows == len({r.text or "" for r in docs.collect()})
     assert {tuple(r) for r in token_counts.count_tokens(docs, path, default_tokenizer()).collect()} == first
     assert spark.read.parquet(path).count() == rows
+
+
+def test_new_words_are_encoded_together(monkeypatch):
+    encoder, given_texts = TextEncoder(default_tokenizer()), []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: given_texts.extend(texts) or encode(texts))
+    text = " ".join(f"word{n}.\nNext" for n in range(1000))
+    _, ids = encoder.encode([text])
+    assert ids.tolist() == encode([text])[0]
+    assert len(given_texts) < 20

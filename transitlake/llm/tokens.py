@@ -21,14 +21,16 @@ from transitlake.llm.columns import ranges
 REMEMBERED = 150_000_000
 #: What a piece takes besides its characters.
 _PIECE_BYTES = 150
+#: New words that are encoded as one text.
+WORDS_AT_ONCE = 100
 
 
 class _Pieces(dict):
     """Numbers of the pieces seen so far, with the token ids of each."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], prefix: str):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], after_space: bool):
         super().__init__()
-        self.encode, self.prefix = encode, prefix
+        self.encode, self.after_space = encode, after_space
         self.waiting: list[str] = []
         self.held = 0
         self.ids = np.zeros(0, np.uint32)
@@ -50,11 +52,13 @@ class _Pieces(dict):
             self.ids = self.ids[:self.lengths.sum()]
         found = np.fromiter(map(self.__getitem__, pieces), np.int64, len(pieces))
         if self.waiting:
-            got = self.encode([self.prefix + p for p in self.waiting])
-            self.ids = np.concatenate([self.ids, np.array([i for x in got for i in x], np.uint32)])
-            self.lengths = np.concatenate([self.lengths, np.array([len(x) for x in got], np.int64)])
-            self.odd = np.concatenate([self.odd, np.array(
-                [bool(self.prefix) and (not p or p[0].isspace()) for p in self.waiting], bool)])
+            odd = np.array([self.after_space and (not p or p[0].isspace()) for p in self.waiting], bool)
+            # Texts with odd pieces are encoded as a whole, so these need no ids of their own.
+            lengths = np.zeros(len(odd), np.int64)
+            lengths[~odd], ids = self.encode([p for p, o in zip(self.waiting, odd.tolist()) if not o])
+            self.ids = np.concatenate([self.ids, ids])
+            self.lengths = np.concatenate([self.lengths, lengths])
+            self.odd = np.concatenate([self.odd, odd])
             size = sum(map(len, self.waiting)) + _PIECE_BYTES * len(self.waiting)
             if self.held + size > REMEMBERED:
                 self.extra = self.waiting
@@ -86,17 +90,38 @@ class TextEncoder:
             and cutter.get("use_regex", True) and not cutter.get("add_prefix_space", True)
             and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"]
                         for t in config["added_tokens"]))
-        self.first, self.later = _Pieces(self._encode, ""), _Pieces(self._encode, " ")
+        # Byte-level tokens write a space as this letter.
+        spaced = [i for token, i in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]
+        self.begins_word = np.zeros(max(self.tokenizer.get_vocab().values(), default=0) + 1, bool)
+        self.begins_word[spaced] = True
+        self.first, self.later = _Pieces(self._encode_apart, False), _Pieces(self._encode_words, True)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_apart(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Number of tokens of each text, and all ids one behind the other."""
+        got = self._encode(texts)
+        return np.array([len(x) for x in got], np.int64), np.array([i for x in got for i in x], np.uint32)
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words that follow a single space; none may be empty or begin with white space.
+
+        Many words are encoded as one text, which takes less time than one by one.  Each begins
+        at the only one of its tokens that begins with a space.
+        """
+        got = self._encode([" " + " ".join(words[i:i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)])
+        ids = np.concatenate([np.zeros(0, np.uint32), *[np.array(x, np.uint32) for x in got]])
+        starts = np.flatnonzero(self.begins_word[ids])
+        if len(starts) != len(words):  # a vocabulary without a token for the space
+            return self._encode_apart([" " + word for word in words])
+        return np.diff(starts, append=len(ids)), ids
+
     def encode(self, texts: list[str], with_ids: bool = True) -> tuple[np.ndarray, np.ndarray]:
         """Number of tokens of each text, and all ids one behind the other (or none)."""
         if not self.splits_at_spaces:
-            got = self._encode(texts)
-            return (np.array([len(x) for x in got], np.int64),
-                    np.array([i for x in got for i in x] if with_ids else [], np.uint32))
+            counts, ids = self._encode_apart(texts)
+            return counts, ids if with_ids else np.zeros(0, np.uint32)
         split = [t.split(" ") for t in texts]
         heads = self.first.numbers([p[0] for p in split])
         rest = self.later.numbers([x for p in split for x in p[1:]])
