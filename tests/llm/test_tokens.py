@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from texts import documents, empty
+from texts import documents, empty, peak_memory
 from tokenizers import Tokenizer
 
 from transitlake.llm import token_blocks, token_counts
@@ -21,6 +21,13 @@ def test_blocks_keep_ids(ids):
     assert (token_blocks.unpack_ids(*token_blocks.pack_ids(ids), len(ids)) == ids).all()
 
 
+def test_packing_takes_little_more_memory_than_the_ids():
+    ids = np.random.default_rng(1).integers(0, 50_000, 1_000_000).astype(np.uint32)
+    assert peak_memory(lambda: token_blocks.pack_ids(ids)) < 12 * ids.nbytes
+    blocks = token_blocks.pack_ids(ids)
+    assert peak_memory(lambda: token_blocks.unpack_ids(*blocks, len(ids))) < 5 * ids.nbytes
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_give_the_ids_of_whole_texts(name):
     path = default_tokenizer(name)

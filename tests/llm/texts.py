@@ -1,6 +1,7 @@
 """Small made-up documents with the odd rows that real tables hold."""
 
 import random
+import tracemalloc
 
 WORDS = [a + b for a in ("ba", "ke", "li", "mo", "nu", "ra", "so", "ti") for b in ("n", "r", "s", "lo", "mi", "ta")]
 
@@ -28,3 +29,13 @@ def documents(spark, rows=None):
 
 def empty(spark):
     return documents(spark, [])
+
+
+def peak_memory(run):
+    """Most bytes that Python and numpy hold at once for a call."""
+    tracemalloc.start()
+    try:
+        run()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()

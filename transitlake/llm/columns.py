@@ -66,7 +66,6 @@ def batch_columns(df: DataFrame, compute: Callable[[pa.RecordBatch], dict[str, o
     An added column replaces one of the same name.  ``drop`` names columns that only
     ``compute`` needs.
     """
-    use_small_batches(df)
     kept = [f for f in df.schema.fields if f.name not in added and f.name not in drop]
     schema = T.StructType(kept + [T.StructField(n, t) for n, t in added.items()])
     names = [f.name for f in kept]
@@ -78,7 +77,7 @@ def batch_columns(df: DataFrame, compute: Callable[[pa.RecordBatch], dict[str, o
             arrays += [x if isinstance(x := new[n], pa.Array) else pa.array(x) for n in added]
             yield pa.RecordBatch.from_arrays(arrays, names + list(added))
 
-    return df.mapInArrow(run, schema)
+    return map_batches(df, run, schema)
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.llm import words as w
-from transitlake.llm.columns import ranges, use_small_batches, written
+from transitlake.llm.columns import map_batches, ranges, use_small_batches, written
 
 #: So many consecutive words of an item make a match; a shorter item has to match whole.
 WINDOW = 10
@@ -209,7 +209,8 @@ def verbatim_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                         pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(got["longest"].astype(np.int64))]),
                     ], ["doc_id", "n_words", "item_id", "start", "length", "longest"])
 
-        part = docs.select("doc_id", "text").mapInArrow(
+        part = map_batches(
+            docs.select("doc_id", "text"),
             run, "doc_id long, n_words long, item_id string, start long, length long, longest long")
         result = part if result is None else result.union(part)
     return result
@@ -263,5 +264,5 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     clean[low + got["row"]] = False
                 yield batch.filter(pa.array(clean))
 
-        kept = (written(kept, "uncontaminated") if k else kept).mapInArrow(run, docs.schema)
+        kept = map_batches(written(kept, "uncontaminated") if k else kept, run, docs.schema)
     return kept

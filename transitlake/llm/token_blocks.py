@@ -30,13 +30,23 @@ BLOCK = 512
 FITTING = 0.9
 #: A segment ends with the document that brings it to this many tokens.
 SEGMENT_TOKENS = 500_000
-TEXT_CHARS = 2_000_000
+TEXT_CHARS = 1_000_000
 _HEADER = 7
+#: Blocks whose bits are taken apart at once: each bit of a value takes some bytes meanwhile.
+BLOCKS_AT_ONCE = 256
 
 SEGMENTS = ("shard int, segment int, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
             "block_starts array<long>, blocks binary")
 
 
+def _equally_wide(width: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each width above zero in bits, with the numbers of some of the blocks that have it."""
+    for bits in np.unique(width[width > 0]).tolist():
+        at = np.flatnonzero(width == bits)
+        for low in range(0, len(at), BLOCKS_AT_ONCE):
+            yield bits, at[low:low + BLOCKS_AT_ONCE]
+
+
 def pack_ids(ids: np.ndarray) -> tuple[bytes, np.ndarray]:
     """Pack ids into blocks; returns the bytes and the start of each block."""
     if not len(ids):
@@ -60,8 +70,7 @@ def pack_ids(ids: np.ndarray) -> tuple[bytes, np.ndarray]:
     header[:, 4] = width
     header[:, 5:] = exceptions.astype("<u2").view(np.uint8).reshape(count, 2)
     out[starts[:, None] + np.arange(_HEADER)] = header
-    for bits in np.unique(width[width > 0]):
-        at = np.flatnonzero(width == bits)
+    for bits, at in _equally_wide(width):
         flags = (rest[at][:, :, None] >> np.arange(bits, dtype=np.uint32)) & np.uint32(1)
         packed = np.packbits(flags.astype(np.uint8).reshape(len(at), -1), axis=1, bitorder="little")
         out[starts[at][:, None] + _HEADER + np.arange(packed.shape[1])] = packed
@@ -86,12 +95,11 @@ def unpack_ids(blocks: bytes, starts: np.ndarray, count: int) -> np.ndarray:
     least, width = number(starts, 4), raw[starts + 4]
     exceptions = number(starts + 5, 2).astype(np.int64)
     table = np.zeros((len(starts), BLOCK), np.uint32)
-    for bits in np.unique(width[width > 0]):
-        at = np.flatnonzero(width == bits)
-        packed = raw[starts[at][:, None] + _HEADER + np.arange(BLOCK // 8 * int(bits))]
-        flags = np.unpackbits(packed, axis=1, bitorder="little").reshape(len(at), BLOCK, int(bits))
+    for bits, at in _equally_wide(width):
+        packed = raw[starts[at][:, None] + _HEADER + np.arange(BLOCK // 8 * bits)]
+        flags = np.unpackbits(packed, axis=1, bitorder="little").reshape(len(at), BLOCK, bits)
         value = np.zeros((len(at), BLOCK), np.uint32)
-        for k in range(int(bits)):
+        for k in range(bits):
             value |= flags[:, :, k].astype(np.uint32) << np.uint32(k)
         table[at] = value
     block = np.repeat(np.arange(len(starts)), exceptions)

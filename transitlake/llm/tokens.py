@@ -11,18 +11,30 @@ from __future__ import annotations
 import functools
 import json
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
 from transitlake.llm.columns import ranges
 
 #: Bytes of pieces that a worker remembers; later ones are encoded anew when they return.
-REMEMBERED = 150_000_000
+REMEMBERED = 60_000_000
 #: What a piece takes besides its characters.
 _PIECE_BYTES = 150
 #: New words that are encoded as one text.
 WORDS_AT_ONCE = 100
+#: Characters that the library encodes at once; it takes some hundred bytes for a token meanwhile.
+CHARS_AT_ONCE = 200_000
+
+
+def text_parts(texts: list[str], chars: int) -> Iterator[list[str]]:
+    """The texts in lists that each end with the text that brings them to so many characters."""
+    low = size = 0
+    for end, text in enumerate(texts, 1):
+        size += len(text)
+        if size >= chars or end == len(texts):
+            yield texts[low:end]
+            low, size = end, 0
 
 
 class _Pieces(dict):
@@ -97,7 +109,10 @@ class TextEncoder:
         self.first, self.later = _Pieces(self._encode_apart, False), _Pieces(self._encode_words, True)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        found = []
+        for part in text_parts(texts, CHARS_AT_ONCE):
+            found += [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+        return found
 
     def _encode_apart(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Number of tokens of each text, and all ids one behind the other."""
