@@ -4,7 +4,7 @@ import math
 
 import pytest
 from pyspark.sql import functions as F
-from texts import documents, empty, sentence
+from texts import documents, empty, peak_memory, sentence
 
 from transitlake.llm import language_model, mixing, quality, url_filter
 from transitlake.llm.ngram_trie import DEQUANTISED, EliasFano, NgramTrie, quantise
@@ -97,3 +97,14 @@ def test_model_beats_single_words_on_held_out_texts(spark, monkeypatch):
     for r in language_model.score_texts(docs).collect():
         assert r.score == pytest.approx(whole[r.doc_id].score) and r.n_known == whole[r.doc_id].n_known
     assert language_model.score_texts(empty(spark)).count() == 0
+
+
+def test_pairs_of_a_chunk_take_little_memory():
+    random = np.random.default_rng(1)
+    words = np.unique(np.append(random.integers(0, 1 << 63, 50_000).astype(np.uint64), language_model._END))
+    ids = random.integers(0, len(words), 1_000_000).astype(np.uint32)
+    sizes = np.full(1000, 1000)
+    assert peak_memory(lambda: language_model._pairs(ids, sizes, words)) < 45_000_000
+    context, successor, pair = language_model._pairs(ids, sizes, words)
+    assert (successor[pair] == ids).all() and (context[pair][1:1000] == ids[:999]).all()
+    assert (words[context[pair][::1000]] == language_model._END).all()

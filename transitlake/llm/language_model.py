@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.llm import words as w
-from transitlake.llm.columns import written
+from transitlake.llm.columns import free_memory, map_batches, written
 from transitlake.llm.ngram_trie import DEQUANTISED, NgramTrie
 from transitlake.llm.token_blocks import pack_ids, unpack_ids
 
@@ -34,7 +34,7 @@ HOLD_OUT = 10
 PRIOR = 0.1
 #: Weight of the single-word probability in that of a pair, in occurrences of the context.
 BACKING = 20.0
-CHUNK_TOKENS = 3_000_000
+CHUNK_TOKENS = 2_000_000
 SHARD_TOKENS = 3_000_000
 #: Contexts with more than this share of all tokens are split over the shards.
 FREQUENT = 1e-4
@@ -63,6 +63,20 @@ def _numbers(data: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(data, kind)
 
 
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values, sorted, and the number of each value among them.
+
+    ``np.unique`` does the same in twice the memory.
+    """
+    order = np.argsort(values)
+    values = values[order]
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    numbers = np.empty(len(values), np.uint32)
+    numbers[order] = np.cumsum(new, dtype=np.uint32) - np.uint32(1)
+    return values[new], numbers
+
+
 def _chunks(docs: DataFrame) -> DataFrame:
     """Texts in chunks of limited size, as numbers of the chunk's distinct words."""
 
@@ -76,9 +90,11 @@ def _chunks(docs: DataFrame) -> DataFrame:
         def packed() -> pa.RecordBatch:
             counts = np.concatenate(sizes)
             out = np.array([zlib.crc32(b"" if n is None else str(n).encode()) % HOLD_OUT == 0 for n in names])
-            distinct, ids = np.unique(np.concatenate(held), return_inverse=True)
+            hashes = np.concatenate(held)
+            held.clear()
+            distinct, ids = _numbered(hashes)
             train = np.bincount(ids[~np.repeat(out, counts)], minlength=len(distinct))
-            blocks, starts = pack_ids(ids.astype(np.uint32))
+            blocks, starts = pack_ids(ids)
             return _batch(CHUNKS, [f"{task}-{made}"], [names], [counts], [out], [distinct.tobytes()],
                           [train.astype(np.uint32).tobytes()], [starts.tobytes()], [blocks],
                           [int(train.sum())], [len(ids)])
@@ -97,7 +113,7 @@ def _chunks(docs: DataFrame) -> DataFrame:
         if names:
             yield packed()
 
-    return docs.select("doc_id", "text").mapInArrow(run, CHUNKS)
+    return map_batches(docs.select("doc_id", "text"), run, CHUNKS)
 
 
 def _frequent(chunks: DataFrame, tokens: int) -> tuple[np.ndarray, np.ndarray]:
@@ -111,7 +127,7 @@ def _frequent(chunks: DataFrame, tokens: int) -> tuple[np.ndarray, np.ndarray]:
                     use = counts > FREQUENT * row["train_tokens"] if chosen is None else np.isin(words, chosen)
                     yield _batch("word long, count long", words[use].view(np.int64), counts[use].astype(np.int64))
 
-        found = (chunks.select("words", "counts", "train_tokens").mapInArrow(run, "word long, count long")
+        found = (map_batches(chunks.select("words", "counts", "train_tokens"), run, "word long, count long")
                  .groupBy("word").agg(F.sum("count").alias("count"))
                  .filter(F.col("count") > (FREQUENT * tokens if chosen is None else 0)).toArrow())
         return found["word"].to_numpy().view(np.uint64), found["count"].to_numpy()
@@ -125,10 +141,12 @@ def _frequent(chunks: DataFrame, tokens: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _pairs(ids: np.ndarray, sizes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct pairs of a chunk as word numbers (context, successor), and the pair of each token."""
-    before = np.roll(ids, 1)
-    before[np.cumsum(sizes) - sizes] = np.searchsorted(words, _END)
-    key, pair = np.unique((before.astype(np.uint64) << np.uint64(32)) | ids.astype(np.uint64), return_inverse=True)
-    return (key >> np.uint64(32)).astype(np.int64), (key & np.uint64(0xFFFFFFFF)).astype(np.int64), pair
+    keys = np.roll(ids, 1).astype(np.uint64)
+    keys[np.cumsum(sizes) - sizes] = np.searchsorted(words, _END)
+    keys <<= np.uint64(32)
+    keys |= ids
+    keys, pair = _numbered(keys)
+    return (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64), pair
 
 
 def _shards(words: np.ndarray, context: np.ndarray, successor: np.ndarray, frequent: np.ndarray,
@@ -166,8 +184,8 @@ def _requests(chunks: DataFrame, frequent: np.ndarray, shards: int) -> DataFrame
                                  [np.diff(heads, append=len(pairs)).astype(np.uint32).tobytes()],
                                  [short[successor[pairs]].tobytes()], [pair_counts[pairs].tobytes()])
 
-    return chunks.select("chunk", "doc_tokens", "held_out", "words", "counts", "starts", "ids", "tokens"
-                         ).mapInArrow(run, REQUESTS)
+    return map_batches(chunks.select(
+        "chunk", "doc_tokens", "held_out", "words", "counts", "starts", "ids", "tokens"), run, REQUESTS)
 
 
 def _added(keys: list[np.ndarray], counts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
@@ -248,16 +266,24 @@ def score_texts(docs: DataFrame) -> DataFrame:
     unknown ones together, add up to one but for rounding.  If nothing is left for training,
     every token is unknown.
     """
+    def answer(requests: pa.Table) -> pa.Table:
+        found = _answer(requests, frequent, counts)
+        free_memory()
+        return found
+
+    def score(chunk: pa.Table, found: pa.Table) -> pa.Table:
+        scores = _score(chunk, found, frequent, shards, train, vocabulary)
+        free_memory()
+        return scores
+
     chunks = written(_chunks(docs), "model-chunks")
     train, every = chunks.agg(F.coalesce(F.sum("train_tokens"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
     shards = max(1, -(-every // SHARD_TOKENS))
     frequent, counts = _frequent(chunks, train)
     answers = written(
-        _requests(chunks, frequent, shards).groupBy("shard")
-        .applyInArrow(lambda table: _answer(table, frequent, counts), ANSWERS), "model-answers")
+        _requests(chunks, frequent, shards).groupBy("shard").applyInArrow(answer, ANSWERS), "model-answers")
     vocabulary = answers.agg(F.coalesce(F.sum("vocabulary"), F.lit(0))).first()[0]
     texts = chunks.select("chunk", "doc_ids", "doc_tokens", "held_out", "words", "starts", "ids", "tokens")
-    scored = (texts.groupBy("chunk").cogroup(answers.groupBy("chunk"))
-              .applyInArrow(lambda chunk, found: _score(chunk, found, frequent, shards, train, vocabulary), SCORES))
+    scored = texts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, SCORES)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(train).cast("long").alias("train_tokens"),
                          "base_score", "score")

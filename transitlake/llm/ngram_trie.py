@@ -37,11 +37,13 @@ class EliasFano:
         n = len(values)
         span = int(values[-1]) + 1 if n else 1
         width = max(0, (span // max(n, 1)).bit_length() - 1)
-        flags = (values[:, None] >> np.arange(width, dtype=np.uint64)) & np.uint64(1)
+        flags = np.zeros((n, width), np.uint8)
+        for k in range(width):
+            flags[:, k] = (values >> np.uint64(k)) & np.uint64(1)
         high = (values >> np.uint64(width)).astype(np.int64)
         bits = np.zeros(int(high[-1]) + n + 1 if n else 0, np.uint8)
         bits[high + np.arange(n)] = 1
-        return cls(n, width, np.packbits(flags.astype(np.uint8).ravel()), np.packbits(bits))
+        return cls(n, width, np.packbits(flags.ravel()), np.packbits(bits))
 
     def decode(self) -> np.ndarray:
         high = np.flatnonzero(np.unpackbits(self.high))[:self.count] - np.arange(self.count)
