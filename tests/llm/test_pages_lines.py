@@ -127,6 +127,42 @@ def test_variants_of_a_sentence_rarely_meet(spark, monkeypatch):
     assert sum(met) < 10 * len(variants)
 
 
+def test_many_slight_variants_of_a_line_rarely_meet(spark, monkeypatch):
+    # Made-up variants: four capitals are put in, each time elsewhere, so that none are near.
+    rng = random.Random(7)
+    line = "".join(rng.choices(string.ascii_lowercase, k=600))
+    variants = [line[:i] + "".join(rng.choices(string.ascii_uppercase, k=4)) + line[i:] for i in range(600)]
+    met = []
+    near = line_dedup._near
+    monkeypatch.setattr(line_dedup, "_near", lambda pairs, texts: met.append(pairs.count()) or near(pairs, texts))
+    docs = documents(spark, [(i, text, None, None, None) for i, text in enumerate(variants)])
+    assert {r.n_removed for r in line_dedup.remove_repeated_lines(docs).collect()} == {0}
+    assert sum(met) < 10 * len(variants)
+
+
+def test_divided_groups_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "LARGE", 4)
+    rng = random.Random(11)
+    lines = []
+    for length in (24, 39, 41, 60):
+        base = "".join(rng.choices("abcd ", k=length - 1)) + "e"
+        for _ in range(40):
+            text = base
+            for _ in range(rng.randint(1, 4)):
+                at = rng.randrange(len(text))
+                text = text[:at] + rng.choice(("", "x", "y" + text[at], "aa")) + text[at + 1:]
+            lines.append(text)
+    group = list(range(len(lines)))
+    for a in range(len(lines)):
+        for b in range(a):
+            if distance(lines[a], lines[b]) <= min(2, len(lines[a]) // 20, len(lines[b]) // 20):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    docs = documents(spark, [(i, text, None, None, None) for i, text in enumerate(lines)])
+    got = {r.doc_id: r.n_removed for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert got == {i: int(g != i or lines[i] in lines[:i]) for i, g in enumerate(group)}
+
+
 def test_short_lines_are_removed_only_if_equal(spark):
     texts = ["Read more\n\none\n \nRead more", "Read mode\n\n \nRead more\ntwo", "one\ntwo\n\u00a0\n\u00a0"]
     docs = documents(spark, [(i, text, None, None, None) for i, text in enumerate(texts)])
