@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from texts import documents, empty, peak_memory
+from texts import documents, empty, peak_memory, sentence
 from tokenizers import Tokenizer
 
 from transitlake.llm import token_blocks, token_counts
@@ -78,3 +78,24 @@ def test_new_words_are_encoded_together(monkeypatch):
     _, ids = encoder.encode([text])
     assert ids.tolist() == encode([text])[0]
     assert len(given_texts) < 20
+
+
+def test_repeated_words_take_no_object_each():
+    encoder, plain = TextEncoder(default_tokenizer()), Tokenizer.from_file(default_tokenizer())
+    texts = [sentence(seed, 1000) for seed in range(300)]
+    want = [len(plain.encode(t, add_special_tokens=False).ids) for t in texts]
+    encoder.encode(texts[:1])
+    counts = []
+    # A Python string takes over 40 bytes, and its place in a list 8.
+    assert peak_memory(lambda: counts.extend(encoder.encode(texts, with_ids=False)[0].tolist())) < 45 * 300 * 1000
+    assert counts == want
+
+
+def test_pieces_beyond_the_memory_are_encoded_anew(monkeypatch):
+    monkeypatch.setattr("transitlake.llm.tokens.REMEMBERED", 2000)
+    encoder, plain = TextEncoder(default_tokenizer()), Tokenizer.from_file(default_tokenizer())
+    for seed in (1, 2, 1, 3):
+        texts = [sentence(seed, 30) + f" new{seed}.  two", None, sentence(seed + 1, 200)]
+        want = [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+        counts, ids = encoder.encode(texts)
+        assert (counts.tolist(), ids.tolist()) == ([len(x) for x in want], sum(want, []))

@@ -27,7 +27,7 @@ from transitlake.llm.tokens import text_encoder
 CAPACITY = 2048
 #: A cut has to save more padding than this, in tokens.
 CUT_COST = 16
-#: Characters that are encoded at once.
+#: Characters of the texts that are packed at once.
 TEXT_CHARS = 1_000_000
 
 SEQUENCES = ("sequence_id long, n_tokens int, token_ids binary, pieces array<struct<"
@@ -173,17 +173,9 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int
             texts, names = batch.column("text"), batch.column("doc_id")
             missing = np.asarray(names.is_null())
             names = np.asarray(names.fill_null(0))
-            low = 0
-            while low < len(texts):
-                part, chars = [], 0
-                while low + len(part) < len(texts) and (not part or chars < TEXT_CHARS):
-                    part.append(texts[low + len(part)].as_py() or "")
-                    chars += len(part[-1])
-                counts, ids = encoder.encode(part)
+            for rows, counts, ids in encoder.encode_parts(texts, TEXT_CHARS):
                 ids = np.insert(ids, np.cumsum(counts), np.uint32(end_id))
-                here = slice(low, low + len(part))
-                yield from packer.add(names[here], missing[here], counts + 1, ids)
-                low += len(part)
+                yield from packer.add(names[rows], missing[rows], counts + 1, ids)
         yield from packer.rest()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, SEQUENCES)

@@ -71,8 +71,8 @@ def pack_ids(ids: np.ndarray) -> tuple[bytes, np.ndarray]:
     header[:, 5:] = exceptions.astype("<u2").view(np.uint8).reshape(count, 2)
     out[starts[:, None] + np.arange(_HEADER)] = header
     for bits, at in _equally_wide(width):
-        flags = (rest[at][:, :, None] >> np.arange(bits, dtype=np.uint32)) & np.uint32(1)
-        packed = np.packbits(flags.astype(np.uint8).reshape(len(at), -1), axis=1, bitorder="little")
+        flags = np.unpackbits(rest[at].astype("<u4").view(np.uint8), bitorder="little").reshape(-1, 32)
+        packed = np.packbits(flags[:, :bits].reshape(len(at), -1), axis=1, bitorder="little")
         out[starts[at][:, None] + _HEADER + np.arange(packed.shape[1])] = packed
     if len(block):
         rank = np.arange(len(block)) - (np.cumsum(exceptions) - exceptions)[block]
@@ -97,11 +97,9 @@ def unpack_ids(blocks: bytes, starts: np.ndarray, count: int) -> np.ndarray:
     table = np.zeros((len(starts), BLOCK), np.uint32)
     for bits, at in _equally_wide(width):
         packed = raw[starts[at][:, None] + _HEADER + np.arange(BLOCK // 8 * bits)]
-        flags = np.unpackbits(packed, axis=1, bitorder="little").reshape(len(at), BLOCK, bits)
-        value = np.zeros((len(at), BLOCK), np.uint32)
-        for k in range(bits):
-            value |= flags[:, :, k].astype(np.uint32) << np.uint32(k)
-        table[at] = value
+        flags = np.zeros((len(at) * BLOCK, 32), np.uint8)
+        flags[:, :bits] = np.unpackbits(packed, bitorder="little").reshape(-1, bits)
+        table[at] = np.packbits(flags, bitorder="little").view("<u4").reshape(len(at), BLOCK)
     block = np.repeat(np.arange(len(starts)), exceptions)
     if len(block):
         rank = np.arange(len(block)) - (np.cumsum(exceptions) - exceptions)[block]
@@ -135,22 +133,14 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                 ["shard", "segment", "n_tokens", "doc_ids", "doc_tokens", "block_starts", "blocks"])
 
         for batch in batches:
-            ids, texts = batch.column("doc_id").to_pylist(), batch.column("text")
-            low = 0
-            while low < len(ids):
-                part, chars = [], 0
-                while low + len(part) < len(ids) and (not part or chars < TEXT_CHARS):
-                    part.append(texts[low + len(part)].as_py() or "")
-                    chars += len(part[-1])
-                counts, tokens = encoder.encode(part)
-                ends = np.cumsum(counts)
+            ids = batch.column("doc_id").to_pylist()
+            for rows, counts, tokens in encoder.encode_parts(batch.column("text"), TEXT_CHARS):
                 # One end id behind each document.
-                tokens = np.insert(tokens, ends, np.uint32(end_id))
-                names += ids[low:low + len(part)]
+                tokens = np.insert(tokens, np.cumsum(counts), np.uint32(end_id))
+                names += ids[rows]
                 sizes += (counts + 1).tolist()
                 held.append(tokens)
                 total += len(tokens)
-                low += len(part)
                 if total >= SEGMENT_TOKENS:
                     yield packed()
                     segment += 1

@@ -15,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitlake.llm.columns import map_batches
 from transitlake.llm.tokens import text_encoder
 
 CACHE = "content binary, tokenizer string, n_tokens long"
 TOKEN_LIMIT = 1024
-TEXT_CHARS = 2_000_000
 
 
 def tokenizer_digest(path: str) -> str:
@@ -47,19 +47,12 @@ def _encoded(texts: DataFrame, tokenizer: str, version: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer)
         for batch in batches:
-            column, low = batch.column("text"), 0
-            while low < len(column):
-                part, chars = [], 0
-                while low + len(part) < len(column) and (not part or chars < TEXT_CHARS):
-                    part.append(column[low + len(part)].as_py())
-                    chars += len(part[-1])
-                counts, _ = encoder.encode(part, with_ids=False)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("content").slice(low, len(part)), pa.array([version] * len(part)),
-                     pa.array(counts)], ["content", "tokenizer", "n_tokens"])
-                low += len(part)
-
-    return texts.mapInArrow(run, CACHE)
+            counts, _ = encoder.encode(batch.column("text"), with_ids=False)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("content"), pa.array([version] * len(counts)), pa.array(counts)],
+                ["content", "tokenizer", "n_tokens"])
+
+    return map_batches(texts, run, CACHE)
 
 
 def fill_cache(docs: DataFrame, cache_path: str, tokenizer: str) -> DataFrame:

@@ -9,75 +9,73 @@ whole run, and the library encodes the whole text.
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import os
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from transitlake.llm.columns import ranges
 
 #: Bytes of pieces that a worker remembers; later ones are encoded anew when they return.
 REMEMBERED = 60_000_000
-#: What a piece takes besides its characters.
-_PIECE_BYTES = 150
+#: What a piece takes besides its characters: its ids and its place in a hash table.
+_PIECE_BYTES = 80
 #: New words that are encoded as one text.
 WORDS_AT_ONCE = 100
 #: Characters that the library encodes at once; it takes some hundred bytes for a token meanwhile.
 CHARS_AT_ONCE = 200_000
+#: Pieces whose ids are looked up at once: each id takes some dozen bytes meanwhile.
+PIECES_AT_ONCE = 100_000
 
 
-def text_parts(texts: list[str], chars: int) -> Iterator[list[str]]:
-    """The texts in lists that each end with the text that brings them to so many characters."""
-    low = size = 0
-    for end, text in enumerate(texts, 1):
-        size += len(text)
-        if size >= chars or end == len(texts):
-            yield texts[low:end]
-            low, size = end, 0
+def row_parts(sizes: np.ndarray, most: int) -> Iterator[slice]:
+    """Rows in stretches that each end with the row that brings them to a total size of ``most``."""
+    ends, low = np.cumsum(sizes), 0
+    while low < len(ends):
+        high = int(np.searchsorted(ends, ends[low] - sizes[low] + most)) + 1
+        yield slice(low, min(high, len(ends)))
+        low = high
 
 
-class _Pieces(dict):
-    """Numbers of the pieces seen so far, with the token ids of each."""
+class _Pieces:
+    """The pieces seen so far, with the token ids of each."""
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], after_space: bool):
-        super().__init__()
+    def __init__(self, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], after_space: bool):
         self.encode, self.after_space = encode, after_space
-        self.waiting: list[str] = []
-        self.held = 0
+        #: Of the first pieces, which are remembered.
+        self.known, self.held = pa.array([], pa.large_string()), 0
         self.ids = np.zeros(0, np.uint32)
         self.lengths = np.zeros(0, np.int64)
         self.odd = np.zeros(0, bool)
-        self.extra: list[str] = []
 
-    def __missing__(self, piece: str) -> int:
-        self[piece] = number = len(self)
-        self.waiting.append(piece)
-        return number
-
-    def numbers(self, pieces: list[str]) -> np.ndarray:
+    def numbers(self, pieces: pa.Array) -> np.ndarray:
         """Number of each piece, good until the next call."""
-        if self.extra:
-            for piece in self.extra:
-                del self[piece]
-            self.lengths, self.odd, self.extra = self.lengths[:len(self)], self.odd[:len(self)], []
-            self.ids = self.ids[:self.lengths.sum()]
-        found = np.fromiter(map(self.__getitem__, pieces), np.int64, len(pieces))
-        if self.waiting:
-            odd = np.array([self.after_space and (not p or p[0].isspace()) for p in self.waiting], bool)
+        count = len(self.known)
+        self.lengths, self.odd = self.lengths[:count], self.odd[:count]
+        self.ids = self.ids[:self.lengths.sum()]
+        # Distinct values are numbered as they first occur, so known pieces keep their numbers.
+        found = pa.concat_arrays([self.known, pieces]).dictionary_encode()
+        fresh = found.dictionary.slice(count)
+        if len(fresh):
+            odd = np.zeros(len(fresh), bool)
+            if self.after_space:
+                odd = pc.or_(pc.equal(fresh, ""), pc.utf8_is_space(pc.utf8_slice_codeunits(fresh, 0, 1))
+                             ).to_numpy(zero_copy_only=False)
             # Texts with odd pieces are encoded as a whole, so these need no ids of their own.
-            lengths = np.zeros(len(odd), np.int64)
-            lengths[~odd], ids = self.encode([p for p, o in zip(self.waiting, odd.tolist()) if not o])
+            lengths = np.zeros(len(fresh), np.int64)
+            lengths[~odd], ids = self.encode(fresh.filter(pa.array(~odd)))
             self.ids = np.concatenate([self.ids, ids])
             self.lengths = np.concatenate([self.lengths, lengths])
             self.odd = np.concatenate([self.odd, odd])
-            size = sum(map(len, self.waiting)) + _PIECE_BYTES * len(self.waiting)
-            if self.held + size > REMEMBERED:
-                self.extra = self.waiting
-            else:
-                self.held += size
-            self.waiting = []
-        return found
+            sizes = self.held + np.cumsum(pc.binary_length(fresh).to_numpy() + _PIECE_BYTES)
+            kept = int(np.searchsorted(sizes, REMEMBERED, "right"))
+            if kept:
+                self.known, self.held = pa.concat_arrays([self.known, fresh.slice(0, kept)]), int(sizes[kept - 1])
+        return found.indices.to_numpy()[count:]
 
 
 class TextEncoder:
@@ -109,66 +107,85 @@ class TextEncoder:
         self.first, self.later = _Pieces(self._encode_apart, False), _Pieces(self._encode_words, True)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
-        found = []
-        for part in text_parts(texts, CHARS_AT_ONCE):
-            found += [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-        return found
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_apart(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_apart(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Number of tokens of each text, and all ids one behind the other."""
-        got = self._encode(texts)
-        return np.array([len(x) for x in got], np.int64), np.array([i for x in got for i in x], np.uint32)
-
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        lengths, ids = [], [np.zeros(0, np.uint32)]
+        for rows in row_parts(pc.utf8_length(texts).to_numpy(), CHARS_AT_ONCE):
+            got = self._encode(texts[rows].to_pylist())
+            lengths += [len(x) for x in got]
+            ids.append(np.fromiter(itertools.chain.from_iterable(got), np.uint32))
+        return np.array(lengths, np.int64), np.concatenate(ids)
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The same for words that follow a single space; none may be empty or begin with white space.
 
         Many words are encoded as one text, which takes less time than one by one.  Each begins
         at the only one of its tokens that begins with a space.
         """
-        got = self._encode([" " + " ".join(words[i:i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)])
-        ids = np.concatenate([np.zeros(0, np.uint32), *[np.array(x, np.uint32) for x in got]])
+        edges = pa.array(np.append(np.arange(0, len(words), WORDS_AT_ONCE), len(words)), pa.int32())
+        texts = pc.binary_join(pa.ListArray.from_arrays(edges, words), pa.scalar(" ", words.type))
+        _, ids = self._encode_apart(_after_space(texts))
         starts = np.flatnonzero(self.begins_word[ids])
         if len(starts) != len(words):  # a vocabulary without a token for the space
-            return self._encode_apart([" " + word for word in words])
+            return self._encode_apart(_after_space(words))
         return np.diff(starts, append=len(ids)), ids
 
-    def encode(self, texts: list[str], with_ids: bool = True) -> tuple[np.ndarray, np.ndarray]:
-        """Number of tokens of each text, and all ids one behind the other (or none)."""
+    def encode(self, texts: pa.Array | list[str | None], with_ids: bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """Number of tokens of each text, and all ids one behind the other (or none).
+
+        A null text counts as empty.  Each call looks through all pieces remembered, so many
+        texts at once take less time.
+        """
+        texts = pc.fill_null(pa.array(texts, pa.large_string()) if isinstance(texts, list)
+                             else texts.cast(pa.large_string()), "")
         if not self.splits_at_spaces:
             counts, ids = self._encode_apart(texts)
             return counts, ids if with_ids else np.zeros(0, np.uint32)
-        split = [t.split(" ") for t in texts]
-        heads = self.first.numbers([p[0] for p in split])
-        rest = self.later.numbers([x for p in split for x in p[1:]])
-        per_text = np.array([len(p) - 1 for p in split], np.int64)
-        ends = np.cumsum(per_text)
-        sums = np.concatenate([[0], np.cumsum(self.later.lengths[rest])])
-        odd = np.concatenate([[0], np.cumsum(self.later.odd[rest])])
-        counts = self.first.lengths[heads] + sums[ends] - sums[ends - per_text]
-        whole = np.flatnonzero(odd[ends] > odd[ends - per_text])
-        encoded = dict(zip(whole.tolist(), self._encode([texts[i] for i in whole])))
-        if not with_ids:
-            counts[whole] = [len(encoded[i]) for i in whole.tolist()]
-            return counts, np.zeros(0, np.uint32)
-        head_ids, later_ids = _gather(self.first, heads), _gather(self.later, rest)
-        head_ends = np.cumsum(self.first.lengths[heads])
-        parts = []
-        for i in range(len(texts)):
-            if i in encoded:
-                parts.append(np.array(encoded[i], np.uint32))
-                counts[i] = len(encoded[i])
-            else:
-                parts.append(head_ids[head_ends[i] - self.first.lengths[heads[i]]:head_ends[i]])
-                parts.append(later_ids[sums[ends[i] - per_text[i]]:sums[ends[i]]])
-        return counts, np.concatenate([np.zeros(0, np.uint32), *parts])
-
-
-def _gather(pieces: _Pieces, numbers: np.ndarray) -> np.ndarray:
+        split = pc.split_pattern(texts, " ")
+        pieces, edges = split.flatten(), split.offsets.to_numpy()
+        is_head = np.zeros(len(pieces), bool)
+        is_head[edges[:-1]] = True
+        numbers = np.zeros(len(pieces), np.int64)
+        numbers[is_head] = self.first.numbers(pieces.filter(pa.array(is_head)))
+        numbers[~is_head] = self.later.numbers(pieces.filter(pa.array(~is_head))) + len(self.first.lengths)
+        lengths, odd = (np.concatenate([getattr(p, name) for p in (self.first, self.later)]) for name in ("lengths", "odd"))
+        sums = np.concatenate([[0], np.cumsum(lengths[numbers])])
+        counts = np.diff(sums[edges])
+        whole = np.unique(np.searchsorted(edges, np.flatnonzero(odd[numbers]), "right") - 1)
+        whole_counts, whole_ids = self._encode_apart(texts.take(pa.array(whole)))
+        ids = np.zeros(0, np.uint32)
+        if with_ids:
+            ids = _gather(np.concatenate([self.first.ids, self.later.ids]), lengths, numbers)
+        if with_ids and len(whole):
+            per_text = np.split(ids, sums[edges[1:-1]])
+            for i, found in zip(whole.tolist(), np.split(whole_ids, np.cumsum(whole_counts)[:-1])):
+                per_text[i] = found
+            ids = np.concatenate(per_text)
+        counts[whole] = whole_counts
+        return counts, ids
+
+    def encode_parts(self, texts: pa.Array, chars: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """The same for stretches of rows that each end with the text that brings them to so many characters."""
+        counts, ids = self.encode(texts)
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        for rows in row_parts(pc.fill_null(pc.utf8_length(texts), 0).to_numpy(), chars):
+            yield rows, counts[rows], ids[ends[rows.start]:ends[rows.stop]]
+
+
+def _after_space(texts: pa.Array) -> pa.Array:
+    """The texts with a space in front."""
+    return pc.binary_join_element_wise(pa.scalar(" ", texts.type), texts, pa.scalar("", texts.type))
+
+
+def _gather(ids: np.ndarray, lengths: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     """The ids of numbered pieces, one behind the other."""
-    if not len(numbers):
-        return np.zeros(0, np.uint32)
-    starts = (np.cumsum(pieces.lengths) - pieces.lengths)[numbers]
-    return pieces.ids[ranges(starts, pieces.lengths[numbers])]
+    starts, parts = np.cumsum(lengths) - lengths, [np.zeros(0, np.uint32)]
+    for low in range(0, len(numbers), PIECES_AT_ONCE):
+        part = numbers[low:low + PIECES_AT_ONCE]
+        parts.append(ids[ranges(starts[part], lengths[part])])
+    return np.concatenate(parts)
 
 
 @functools.lru_cache(maxsize=2)
