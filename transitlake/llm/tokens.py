@@ -21,13 +21,15 @@ import pyarrow.compute as pc
 from transitlake.llm.columns import ranges
 
 #: Bytes of pieces that a worker remembers; later ones are encoded anew when they return.
-REMEMBERED = 60_000_000
+REMEMBERED = 40_000_000
 #: What a piece takes besides its characters: its ids and its place in a hash table.
 _PIECE_BYTES = 80
 #: New words that are encoded as one text.
 WORDS_AT_ONCE = 100
 #: Characters that the library encodes at once; it takes some hundred bytes for a token meanwhile.
 CHARS_AT_ONCE = 200_000
+#: Characters whose pieces are looked up at once.  Each time all remembered pieces are gone through.
+TEXT_CHARS = 4_000_000
 #: Pieces whose ids are looked up at once: each id takes some dozen bytes meanwhile.
 PIECES_AT_ONCE = 100_000
 
@@ -135,14 +137,20 @@ class TextEncoder:
     def encode(self, texts: pa.Array | list[str | None], with_ids: bool = True) -> tuple[np.ndarray, np.ndarray]:
         """Number of tokens of each text, and all ids one behind the other (or none).
 
-        A null text counts as empty.  Each call looks through all pieces remembered, so many
-        texts at once take less time.
+        A null text counts as empty.  Many texts at once take less time.
         """
         texts = pc.fill_null(pa.array(texts, pa.large_string()) if isinstance(texts, list)
                              else texts.cast(pa.large_string()), "")
         if not self.splits_at_spaces:
             counts, ids = self._encode_apart(texts)
             return counts, ids if with_ids else np.zeros(0, np.uint32)
+        found = [self._encode_pieces(texts[rows], with_ids)
+                 for rows in row_parts(pc.utf8_length(texts).to_numpy(), TEXT_CHARS)]
+        return (np.concatenate([np.zeros(0, np.int64), *(counts for counts, _ in found)]),
+                np.concatenate([np.zeros(0, np.uint32), *(ids for _, ids in found)]))
+
+    def _encode_pieces(self, texts: pa.Array, with_ids: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The same for texts that may be taken apart at their spaces."""
         split = pc.split_pattern(texts, " ")
         pieces, edges = split.flatten(), split.offsets.to_numpy()
         is_head = np.zeros(len(pieces), bool)
